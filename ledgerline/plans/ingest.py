@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from ledgerline.functions.fiscal import FISCAL_START_MONTH, fiscal_month, fiscal_quarter, fiscal_year
-from ledgerline.operators.current import SALES_KEY, current_sales
+from ledgerline.operators.current import SALES_KEY, current_sales, latest_versions
 from ledgerline.operators.quality import normalize_code, sales_rejection_reason, tidy_name
 from ledgerline.plans.storage import ensure_checkpoint_dir, read_if_exists, replace_partitions, replace_table
 from ledgerline.sources.schemas import DIM_CUSTOMER, DIM_PRODUCT, FACT_FORECAST_MONTHLY, FACT_SALES_MONTHLY
@@ -97,14 +97,8 @@ def merge_versions(existing: DataFrame | None, batch: DataFrame, columns: list[s
         # a semi-join on the partition column lets Spark prune the untouched months
         touched = existing.join(months, "date", "left_semi").select(*columns)
         merged = touched.unionByName(batch.select(*columns))
-    winners = merged.groupBy(*SALES_KEY).agg(F.max(F.struct("loaded_at", "sold_quantity")).alias("v"))
-    extra = [c for c in columns if c not in (*SALES_KEY, "loaded_at", "sold_quantity")]
-    out = winners.select(
-        *SALES_KEY,
-        F.col("v.sold_quantity").alias("sold_quantity"),
-        F.col("v.loaded_at").alias("loaded_at"),
-    )
-    if "fiscal_year" in extra:
+    out = latest_versions(merged, SALES_KEY)
+    if "fiscal_year" in columns:
         out = out.withColumn("fiscal_year", fiscal_year("date"))
     return out.select(*columns)
 
