@@ -114,7 +114,7 @@ def price_elasticity_by_segment(t: StarTables, start_month: int = FISCAL_START_M
     )
 
 
-FORECAST_FEATURES = ["same_month_1y", "same_month_2y", "mean_month_1y", "mean_month_2y"]
+FORECAST_FEATURES = ["same_month_1y", "same_month_2y", "mean_month_1y", "mean_month_2y", "active_months_1y"]
 
 
 def _monthly_series(t: StarTables, start_month: int) -> DataFrame:
@@ -132,8 +132,11 @@ def demand_features(series: DataFrame, target_year: int) -> DataFrame:
     """Rows for every (product, customer, fiscal month) of ``target_year``, for pairs sold in the two years before.
 
     Features: the quantity of the same fiscal month one and two years earlier,
-    and the monthly mean of each of those years; ``label`` is the actual
-    quantity of the target month (0 when nothing was sold).
+    the monthly mean of each of those years, and how many months of the last
+    year had a sale; ``label`` is the actual quantity of the target month (0
+    when nothing was sold). Monthly demand per pair is sparse, so the model
+    estimates the mean: it is meant for squared error and for totals over
+    months or pairs, not for guessing which single months will sell.
     """
     pair = ["product_code", "customer_code"]
     history = series.where(F.col("fiscal_year").between(target_year - 2, target_year - 1))
@@ -146,6 +149,9 @@ def demand_features(series: DataFrame, target_year: int) -> DataFrame:
     means = history.groupBy(*pair).agg(
         (F.sum(F.when(F.col("fiscal_year") == target_year - 1, F.col("quantity"))) / 12).alias("mean_month_1y"),
         (F.sum(F.when(F.col("fiscal_year") == target_year - 2, F.col("quantity"))) / 12).alias("mean_month_2y"),
+        F.countDistinct(F.when(F.col("fiscal_year") == target_year - 1, F.col("fiscal_month"))).cast("double").alias(
+            "active_months_1y"
+        ),
     )
     keys = [*pair, "fiscal_month"]
     rows = (
