@@ -331,3 +331,54 @@ def market_profitability(t: StarTables, *, where: Column | None = None, start_mo
     return out.withColumn(
         "margin", (F.col("net_sales") - F.col("cogs") - F.col("freight_cost") - F.col("other_cost")).cast(TOTAL_AMOUNT)
     )
+
+
+def _net_per(t: StarTables, fiscal_year: int, keys: list[str], start_month: int) -> DataFrame:
+    where = in_fiscal_period("date", fiscal_year, start_month=start_month)
+    lines = net_lines(t, customer_columns=["customer", "market"], where=where, start_month=start_month)
+    return lines.groupBy("fiscal_year", *keys).agg(sum_amount("net").alias("net_sales_amount"))
+
+
+def top_markets_by_net_sales(
+    t: StarTables, fiscal_year: int, n: int = 5, start_month: int = FISCAL_START_MONTH
+) -> DataFrame:
+    """Markets ranked by net sales (revenue after both deduction steps) in millions, ties kept.
+
+    Lines are those of :func:`gross_to_net_waterfall`: a missing deduction row
+    or rate counts as 0. Returns market, net_sales_million, share_of_total
+    (of all markets' net sales that year) and drnk.
+    """
+    from ledgerline.functions.money import to_millions
+    from ledgerline.operators.windows import top_n_overall
+
+    per_market = _net_per(t, fiscal_year, ["market"], start_month)
+    totals = per_market.groupBy("fiscal_year").agg(F.sum("net_sales_amount").alias("_total"))
+    shared = per_market.join(totals, "fiscal_year").select(
+        "market",
+        to_millions("net_sales_amount").alias("net_sales_million"),
+        F.when(F.col("_total") == 0, F.lit(None))
+        .otherwise(F.col("net_sales_amount").cast("double") / F.col("_total").cast("double"))
+        .alias("share_of_total"),
+    )
+    return top_n_overall(shared, "net_sales_million", n, "drnk").select(
+        "market", "net_sales_million", "share_of_total", "drnk"
+    )
+
+
+def top_customers_by_net_sales(
+    t: StarTables, fiscal_year: int, n: int = 5, start_month: int = FISCAL_START_MONTH
+) -> DataFrame:
+    """Customers ranked by net sales amount over all markets, ties kept, with their share of the year's total."""
+    from ledgerline.operators.windows import top_n_overall
+
+    per_customer = _net_per(t, fiscal_year, ["customer_code", "customer", "market"], start_month)
+    totals = per_customer.groupBy("fiscal_year").agg(F.sum("net_sales_amount").alias("_total"))
+    shared = per_customer.join(totals, "fiscal_year").withColumn(
+        "share_of_total",
+        F.when(F.col("_total") == 0, F.lit(None)).otherwise(
+            F.col("net_sales_amount").cast("double") / F.col("_total").cast("double")
+        ),
+    )
+    return top_n_overall(shared, "net_sales_amount", n, "drnk").select(
+        "customer_code", "customer", "market", "net_sales_amount", "share_of_total", "drnk"
+    )

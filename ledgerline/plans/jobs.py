@@ -84,6 +84,14 @@ def run_market_profitability(spark: SparkSession, root: str) -> DataFrame:
     return revenue.market_profitability(_tables(spark, root))
 
 
+def run_top_markets_by_net_sales(spark: SparkSession, root: str) -> DataFrame:
+    return revenue.top_markets_by_net_sales(_tables(spark, root), DEFAULT_YEAR, 5)
+
+
+def run_top_customers_by_net_sales(spark: SparkSession, root: str) -> DataFrame:
+    return revenue.top_customers_by_net_sales(_tables(spark, root), DEFAULT_YEAR, 5)
+
+
 # Rankings and shares
 
 
@@ -136,7 +144,7 @@ def run_actuals_forecast(spark: SparkSession, root: str) -> DataFrame:
     rows = actuals_forecast(t.fact_sales_monthly, t.fact_forecast_monthly).select(
         "date", "fiscal_year", "product_code", "customer_code", "sold_quantity", "forecast_quantity"
     )
-    path = f"{job_dir(spark, 'actuals_forecast')}/table"
+    path = f"{job_dir(spark, 'actuals_forecast', root)}/table"
     replace_table(rows, path, ["fiscal_year"])
     return spark.read.parquet(path).select(
         "date", F.col("fiscal_year").cast("int"), "product_code", "customer_code", "sold_quantity", "forecast_quantity"
@@ -252,7 +260,7 @@ def run_stratified_sales_sample(spark: SparkSession, root: str) -> DataFrame:
 def run_validate_sales_rows(spark: SparkSession, root: str) -> DataFrame:
     """Rejected raw sales rows, written to the quarantine table and returned from it."""
     rejected = quality.validate_sales_rows(_tables(spark, root))
-    path = f"{job_dir(spark, 'validate_sales_rows')}/quarantine"
+    path = f"{job_dir(spark, 'validate_sales_rows', root)}/quarantine"
     replace_table(rejected, path)
     return spark.read.schema(ingest.SALES_QUARANTINE_SCHEMA).parquet(path)
 
@@ -285,27 +293,27 @@ def run_late_arrival_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_ingest_sales_monthly(spark: SparkSession, root: str) -> DataFrame:
-    base = job_dir(spark, "ingest_sales_monthly")
+    base = job_dir(spark, "ingest_sales_monthly", root)
     return ingest.ingest_sales_monthly(spark, _tables(spark, root), f"{base}/table", f"{base}/quarantine")
 
 
 def run_ingest_forecast_monthly(spark: SparkSession, root: str) -> DataFrame:
-    base = job_dir(spark, "ingest_forecast_monthly")
+    base = job_dir(spark, "ingest_forecast_monthly", root)
     return ingest.ingest_forecast_monthly(spark, _tables(spark, root), f"{base}/table", f"{base}/quarantine")
 
 
 def run_load_dim_customer(spark: SparkSession, root: str) -> DataFrame:
-    return ingest.load_dim_customer(spark, _tables(spark, root), f"{job_dir(spark, 'load_dim_customer')}/table")
+    return ingest.load_dim_customer(spark, _tables(spark, root), f"{job_dir(spark, 'load_dim_customer', root)}/table")
 
 
 def run_load_dim_product(spark: SparkSession, root: str) -> DataFrame:
-    return ingest.load_dim_product(spark, _tables(spark, root), f"{job_dir(spark, 'load_dim_product')}/table")
+    return ingest.load_dim_product(spark, _tables(spark, root), f"{job_dir(spark, 'load_dim_product', root)}/table")
 
 
 def run_upsert_sales_corrections(spark: SparkSession, root: str) -> DataFrame:
     """Load the rows delivered before the cutoff, then merge those delivered from it on."""
     t = _tables(spark, root)
-    base = job_dir(spark, "upsert_sales_corrections")
+    base = job_dir(spark, "upsert_sales_corrections", root)
     cutoff = F.lit(DEFAULT_CUTOFF).cast("timestamp")
     before = t.replace(fact_sales_monthly=t.fact_sales_monthly.where(F.col("loaded_at") < cutoff))
     ingest.ingest_sales_monthly(spark, before, f"{base}/table", f"{base}/quarantine")
@@ -321,7 +329,7 @@ def run_add_fiscal_columns(spark: SparkSession, root: str) -> DataFrame:
 
 def run_build_date_dimension(spark: SparkSession, root: str) -> DataFrame:
     return ingest.build_date_dimension(
-        spark, _tables(spark, root).fact_sales_monthly, f"{job_dir(spark, 'build_date_dimension')}/table"
+        spark, _tables(spark, root).fact_sales_monthly, f"{job_dir(spark, 'build_date_dimension', root)}/table"
     )
 
 
@@ -364,7 +372,7 @@ FEED_FILES = "fact_sales_monthly*.parquet"
 
 def run_stream_sales_ingest(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
-    base = job_dir(spark, "stream_sales_ingest")
+    base = job_dir(spark, "stream_sales_ingest", root)
     query = sales_stream.stream_sales_ingest(
         spark, t, root, f"{base}/table", f"{base}/quarantine", f"{base}/checkpoint", file_pattern=FEED_FILES
     )
@@ -373,7 +381,7 @@ def run_stream_sales_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_stream_late_arrivals(spark: SparkSession, root: str) -> DataFrame:
-    base = job_dir(spark, "stream_late_arrivals")
+    base = job_dir(spark, "stream_late_arrivals", root)
     query = sales_stream.stream_late_arrivals(
         spark, root, f"{base}/alerts", f"{base}/checkpoint", late_after_days=DEFAULT_LATE_DAYS, file_pattern=FEED_FILES
     )
@@ -385,7 +393,7 @@ def run_stream_late_arrivals(spark: SparkSession, root: str) -> DataFrame:
 
 def run_stream_monthly_gross_sales(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
-    base = job_dir(spark, "stream_monthly_gross_sales")
+    base = job_dir(spark, "stream_monthly_gross_sales", root)
     query = sales_stream.stream_monthly_gross_sales(
         spark, t.fact_gross_price, root, f"{base}/versions", f"{base}/totals", f"{base}/checkpoint",
         file_pattern=FEED_FILES,

@@ -7,6 +7,7 @@ executor never takes a written table with it.
 
 from __future__ import annotations
 
+import hashlib
 import re
 
 from pyspark.errors import AnalysisException
@@ -24,11 +25,16 @@ def shared_dir(spark: SparkSession) -> str:
     return configured.rstrip("/")
 
 
-def job_dir(spark: SparkSession, name: str) -> str:
-    """A folder for one job's tables, unique to this application."""
+def job_dir(spark: SparkSession, name: str, source: str = "") -> str:
+    """A folder for one job's tables over one source folder, unique to this application.
+
+    Rerunning the job over the same source reuses the folder (and, for streams,
+    resumes from its checkpoint); another source gets its own folder.
+    """
     safe = re.sub(r"[^A-Za-z0-9_.-]", "_", name)
     app = re.sub(r"[^A-Za-z0-9_.-]", "_", spark.sparkContext.applicationId)
-    return f"{shared_dir(spark)}/ledgerline/{app}/{safe}"
+    digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
+    return f"{shared_dir(spark)}/ledgerline/{app}/{safe}-{digest}"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
