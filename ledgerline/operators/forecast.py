@@ -86,13 +86,23 @@ def forecast_accuracy_drop(
     missing a year, or with a NULL accuracy in either, drop out.
     """
     rows = _rows_in_years(t, [from_year, to_year], start_month)
-    per_year = _error_sums(rows, ["customer_code", "fiscal_year"]).withColumn(
-        "accuracy", floored_accuracy(ratio_percent("abs_error", "total_forecast_quantity", 2))
-    )
     a, b = accuracy_column(from_year), accuracy_column(to_year)
-    paired = per_year.groupBy("customer_code").agg(
-        F.max(F.when(F.col("fiscal_year") == from_year, F.col("accuracy"))).alias(a),
-        F.max(F.when(F.col("fiscal_year") == to_year, F.col("accuracy"))).alias(b),
+
+    def year_sum(year: int, value) -> F.Column:
+        return F.sum(F.when(F.col("fiscal_year") == year, value))
+
+    f, s = F.col("forecast_quantity"), F.col("sold_quantity")
+    sums = rows.groupBy("customer_code").agg(
+        year_sum(from_year, F.abs(f - s)).alias("abs_a"),
+        year_sum(from_year, f).alias("forecast_a"),
+        year_sum(to_year, F.abs(f - s)).alias("abs_b"),
+        year_sum(to_year, f).alias("forecast_b"),
+    )
+    # a customer without rows in a year has NULL sums there, and so a NULL accuracy
+    paired = sums.select(
+        "customer_code",
+        floored_accuracy(ratio_percent("abs_a", "forecast_a", 2)).alias(a),
+        floored_accuracy(ratio_percent("abs_b", "forecast_b", 2)).alias(b),
     )
     dropped = paired.where(F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col(b) < F.col(a)))
     customers = t.dim_customer.select("customer_code", F.col("customer").alias("customer_name"), "market")

@@ -59,11 +59,11 @@ def clean_sales(
     return IngestResult(table=table, quarantine=quarantine)
 
 
-def _month_files(df: DataFrame, files_per_month: int) -> DataFrame:
-    # spread each month over a fixed number of writer tasks: bounded file count,
-    # and no month is funnelled into a single task
-    bucket = F.pmod(F.xxhash64("product_code", "customer_code"), F.lit(files_per_month))
-    return df.repartition("date", bucket)
+def _by_month(df: DataFrame) -> DataFrame:
+    # Write each task's rows month by month, straight from the partitioning of the
+    # version aggregate: no extra shuffle, one file per task and month, and file
+    # sizes that follow the task size rather than the size of a month.
+    return df.sortWithinPartitions("date")
 
 
 def ingest_sales_monthly(
@@ -71,7 +71,6 @@ def ingest_sales_monthly(
     t: StarTables,
     table_path: str,
     quarantine_path: str,
-    files_per_month: int = 4,
     start_month: int = FISCAL_START_MONTH,
 ) -> DataFrame:
     """Build the clean sales table and its quarantine from the whole raw feed, replacing both.
@@ -80,7 +79,7 @@ def ingest_sales_monthly(
     """
     result = clean_sales(t, start_month=start_month)
     replace_table(result.quarantine, quarantine_path)
-    replace_table(_month_files(result.table, files_per_month), table_path, SALES_PARTITIONS)
+    replace_table(_by_month(result.table), table_path, SALES_PARTITIONS)
     return spark.read.schema(CLEAN_SALES_SCHEMA).parquet(table_path).select(*CLEAN_SALES_COLUMNS)
 
 
@@ -108,7 +107,6 @@ def upsert_versions(
     batch: DataFrame,
     table_path: str,
     schema: StructType,
-    files_per_month: int = 4,
 ) -> None:
     """Merge a batch of sales versions into the table at ``table_path``, rewriting only touched months.
 
@@ -119,7 +117,7 @@ def upsert_versions(
     existing = read_if_exists(spark, table_path, schema)
     merged = merge_versions(existing, batch, columns)
     ensure_checkpoint_dir(spark)
-    frozen = _month_files(merged, files_per_month).checkpoint(eager=True)
+    frozen = _by_month(merged).checkpoint(eager=True)
     replace_partitions(frozen, table_path, SALES_PARTITIONS if "fiscal_year" in columns else ["date"])
 
 
@@ -130,7 +128,6 @@ def upsert_sales_corrections(
     table_path: str,
     quarantine_path: str,
     batch_id: str,
-    files_per_month: int = 4,
 ) -> DataFrame:
     """Merge newly loaded raw sales rows into the clean sales table in place.
 
@@ -142,7 +139,7 @@ def upsert_sales_corrections(
     result = clean_sales(t, sales=batch)
     quarantine = result.quarantine.withColumn("batch_id", F.lit(str(batch_id)))
     replace_partitions(quarantine, quarantine_path, ["batch_id"])
-    upsert_versions(spark, result.table, table_path, CLEAN_SALES_SCHEMA, files_per_month)
+    upsert_versions(spark, result.table, table_path, CLEAN_SALES_SCHEMA)
     return spark.read.schema(CLEAN_SALES_SCHEMA).parquet(table_path).select(*CLEAN_SALES_COLUMNS)
 
 
@@ -181,13 +178,12 @@ def ingest_forecast_monthly(
     t: StarTables,
     table_path: str,
     quarantine_path: str,
-    files_per_month: int = 4,
     start_month: int = FISCAL_START_MONTH,
 ) -> DataFrame:
     """Build the clean forecast table and its quarantine, replacing both; returns the table read back."""
     result = clean_forecasts(t, start_month)
     replace_table(result.quarantine, quarantine_path)
-    replace_table(_month_files(result.table, files_per_month), table_path, SALES_PARTITIONS)
+    replace_table(_by_month(result.table), table_path, SALES_PARTITIONS)
     return spark.read.schema(CLEAN_FORECAST_SCHEMA).parquet(table_path).select(*CLEAN_FORECAST_COLUMNS)
 
 

@@ -63,7 +63,6 @@ def stream_sales_ingest(
     max_files_per_trigger: int | None = None,
     file_pattern: str | None = None,
     available_now: bool = True,
-    files_per_month: int = 4,
 ) -> StreamingQuery:
     """Upsert each micro-batch of the raw feed into the clean sales table.
 
@@ -77,7 +76,7 @@ def stream_sales_ingest(
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         result = clean_sales(t, sales=batch)
         replace_partitions(result.quarantine.withColumn("batch_id", F.lit(int(batch_id))), quarantine_path, ["batch_id"])
-        upsert_versions(spark, result.table, table_path, CLEAN_SALES_SCHEMA, files_per_month)
+        upsert_versions(spark, result.table, table_path, CLEAN_SALES_SCHEMA)
 
     feed = read_sales_feed(spark, feed_path, max_files_per_trigger, file_pattern)
     writer = feed.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint_path)
@@ -128,7 +127,6 @@ def stream_monthly_gross_sales(
     max_files_per_trigger: int | None = None,
     file_pattern: str | None = None,
     available_now: bool = True,
-    files_per_month: int = 4,
 ) -> StreamingQuery:
     """Keep monthly gross sales per customer current as the feed streams in.
 
@@ -146,7 +144,7 @@ def stream_monthly_gross_sales(
         rows = batch.where(
             F.col("product_code").isNotNull() & F.col("customer_code").isNotNull() & F.col("sold_quantity").isNotNull()
         ).select(*VERSION_COLUMNS)
-        upsert_versions(spark, rows, versions_path, VERSION_SCHEMA, files_per_month)
+        upsert_versions(spark, rows, versions_path, VERSION_SCHEMA)
         months = rows.select("date").distinct()
         state = spark.read.schema(VERSION_SCHEMA).parquet(versions_path)
         touched = state.join(months, "date", "left_semi").withColumn(
