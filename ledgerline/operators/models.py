@@ -7,6 +7,7 @@ and no rows pass through the driver.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -67,7 +68,8 @@ def customer_segments(
     inputs = ["log_units", "log_gross", "discount_rate", *share_names]
     assembled = VectorAssembler(inputCols=inputs, outputCol="raw_features").transform(features)
     scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True)
-    scaled = scaler.fit(assembled).transform(assembled).cache()
+    # one row per customer and year; kept for the restarts and for the returned assignment
+    scaled = scaler.fit(assembled).transform(assembled).persist(StorageLevel.MEMORY_AND_DISK)
     best = None
     for attempt in range(restarts):
         model = KMeans(k=k, seed=seed + attempt, featuresCol="features", predictionCol="segment").fit(scaled)
@@ -139,27 +141,26 @@ def demand_features(series: DataFrame, target_year: int) -> DataFrame:
     months or pairs, not for guessing which single months will sell.
     """
     pair = ["product_code", "customer_code"]
-    history = series.where(F.col("fiscal_year").between(target_year - 2, target_year - 1))
-    pairs = history.select(*pair).distinct()
-    grid = pairs.select(*pair, F.explode(F.sequence(F.lit(1), F.lit(12))).alias("fiscal_month"))
-
-    def same_month(year: int, name: str) -> DataFrame:
-        return series.where(F.col("fiscal_year") == year).select(*pair, "fiscal_month", F.col("quantity").alias(name))
-
-    means = history.groupBy(*pair).agg(
-        (F.sum(F.when(F.col("fiscal_year") == target_year - 1, F.col("quantity"))) / 12).alias("mean_month_1y"),
-        (F.sum(F.when(F.col("fiscal_year") == target_year - 2, F.col("quantity"))) / 12).alias("mean_month_2y"),
-        F.countDistinct(F.when(F.col("fiscal_year") == target_year - 1, F.col("fiscal_month"))).cast("double").alias(
-            "active_months_1y"
-        ),
-    )
     keys = [*pair, "fiscal_month"]
-    rows = (
-        grid.join(same_month(target_year - 1, "same_month_1y"), keys, "left")
-        .join(same_month(target_year - 2, "same_month_2y"), keys, "left")
-        .join(means, pair, "left")
-        .join(same_month(target_year, "label"), keys, "left")
+
+    def in_year(offset: int):
+        return F.sum(F.when(F.col("fiscal_year") == target_year - offset, F.col("quantity")))
+
+    # one pass over the series: a month's quantity in each of the three years (NULL: no sale row)
+    monthly = (
+        series.where(F.col("fiscal_year").between(target_year - 2, target_year))
+        .groupBy(*keys)
+        .agg(in_year(1).alias("same_month_1y"), in_year(2).alias("same_month_2y"), in_year(0).alias("label"))
+    )
+    per_pair = monthly.groupBy(*pair).agg(
+        (F.sum("same_month_1y") / 12).alias("mean_month_1y"),
+        (F.sum("same_month_2y") / 12).alias("mean_month_2y"),
+        F.count("same_month_1y").cast("double").alias("active_months_1y"),
+        F.count("same_month_2y").alias("_months_2y"),
     )
+    with_history = per_pair.where((F.col("active_months_1y") > 0) | (F.col("_months_2y") > 0)).drop("_months_2y")
+    grid = with_history.withColumn("fiscal_month", F.explode(F.sequence(F.lit(1), F.lit(12))))
+    rows = grid.join(monthly, keys, "left")
     return rows.fillna(0.0, subset=[*FORECAST_FEATURES, "label"]).withColumn("fiscal_year", F.lit(target_year))
 
 
@@ -167,7 +168,16 @@ def train_demand_model(t: StarTables, train_year: int, start_month: int = FISCAL
     """Fit a linear model of monthly demand on features of the two years before ``train_year``."""
     train = demand_features(_monthly_series(t, start_month), train_year)
     assembled = VectorAssembler(inputCols=FORECAST_FEATURES, outputCol="features").transform(train)
-    return LinearRegression(featuresCol="features", labelCol="label", regParam=0.01).fit(assembled)
+    # few features: the normal equations give the exact ridge solution from one
+    # distributed aggregate instead of one job per optimizer iteration; the rows
+    # are kept for the fit's passes (statistics, solve, summary) instead of being
+    # recomputed from the raw feed each time
+    rows = assembled.select("features", "label").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        regression = LinearRegression(featuresCol="features", labelCol="label", regParam=0.01, solver="normal")
+        return regression.fit(rows)
+    finally:
+        rows.unpersist()
 
 
 def demand_forecast_model(t: StarTables, target_year: int, start_month: int = FISCAL_START_MONTH) -> DataFrame:

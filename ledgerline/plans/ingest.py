@@ -60,10 +60,11 @@ def clean_sales(
 
 
 def _by_month(df: DataFrame) -> DataFrame:
-    # Write each task's rows month by month, straight from the partitioning of the
-    # version aggregate: no extra shuffle, one file per task and month, and file
-    # sizes that follow the task size rather than the size of a month.
-    return df.sortWithinPartitions("date")
+    # Range-partition on (month, key) before writing: each writer task holds a
+    # contiguous slice of months, so the file count stays near the task count,
+    # and a large month is split across several tasks by the sampled ranges
+    # instead of landing in one.
+    return df.repartitionByRange("date", "product_code", "customer_code")
 
 
 def ingest_sales_monthly(
