@@ -8,7 +8,7 @@ WITH checked AS (
     END AS reason
   FROM fact_sales_monthly r
 )
-SELECT date, product_code, customer_code, sold_quantity, CAST(year(date + INTERVAL 4 MONTH) AS INTEGER) AS fiscal_year, loaded_at
+SELECT date, product_code, customer_code, sold_quantity, CAST(year(date + INTERVAL 4 MONTH) AS INTEGER) AS fiscal_year, timezone('UTC', loaded_at) AS loaded_at
 FROM (
   SELECT date, upper(regexp_replace(product_code, '^\s+|\s+$', '', 'g')) AS product_code, customer_code, sold_quantity, loaded_at,
          row_number() OVER (PARTITION BY date, upper(regexp_replace(product_code, '^\s+|\s+$', '', 'g')), customer_code ORDER BY loaded_at DESC, sold_quantity DESC) AS rn

@@ -24,8 +24,7 @@ def duckdb_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:
 
 def _norm(value):
     if isinstance(value, dt.datetime):
-        if value.tzinfo is not None:
-            value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        assert value.tzinfo is None, "timestamps are compared as naive UTC values"
         return value
     if isinstance(value, float):
         if math.isnan(value):
