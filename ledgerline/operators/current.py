@@ -3,49 +3,31 @@
 The sales feed may deliver a (date, product_code, customer_code) key several
 times: whole files twice, and corrections with a later ``loaded_at``. The
 current version of a key is its row with the latest ``loaded_at``, ties going
-to the larger ``sold_quantity``. That rule is a plain keyed aggregate:
-``max_by`` of the quantity over :func:`version_order`, one exact number that
-orders versions by load instant, then quantity. Because the order is a single
-fixed-width value, Spark runs it as a hash aggregate with a partial aggregate
-on each input partition before the shuffle: repeated deliveries collapse
-map-side, so even a key delivered a huge number of times sends one row per
-task across the network, and no map-side sort is needed.
+to the larger ``sold_quantity``. That rule is a plain keyed aggregate: the
+maximum of the struct ``(loaded_at, sold_quantity)``, since structs compare
+field by field. Spark runs it with a partial aggregate on each input partition
+before the shuffle, so repeated deliveries collapse map-side and even a key
+delivered a huge number of times sends one row per task across the network;
+the sort-based aggregate spills to disk rather than running out of memory.
 """
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
 from ledgerline.functions.fiscal import FISCAL_START_MONTH, fiscal_year, in_fiscal_period
 from ledgerline.functions.money import line_total
 
 SALES_KEY = ["date", "product_code", "customer_code"]
 
-_MICROS_WEIGHT = Decimal(10**20)
-_QUANTITY_OFFSET = Decimal(2**63)
-
-
-def version_order(loaded_at: str = "loaded_at", quantity: str = "sold_quantity") -> Column:
-    """Exact DECIMAL(38,0) ordering versions by load instant, then by quantity.
-
-    ``unix_micros(loaded_at) * 10^20 + (quantity + 2^63)``: the shifted
-    quantity lies in [0, 2^64), below 10^20, so a later load always ranks
-    higher, and within one instant the larger quantity does.
-    """
-    whole = DecimalType(38, 0)
-    instant = F.unix_micros(F.col(loaded_at)).cast(whole) * F.lit(_MICROS_WEIGHT)
-    return instant + (F.col(quantity).cast(whole) + F.lit(_QUANTITY_OFFSET))
-
-
 def latest_versions(rows: DataFrame, key: list[str]) -> DataFrame:
-    """Per ``key``, the latest loaded_at and the sold_quantity of the winning version."""
-    return rows.groupBy(*key).agg(
-        F.max("loaded_at").alias("loaded_at"),
-        F.max_by("sold_quantity", version_order()).alias("sold_quantity"),
+    """Per ``key``, the loaded_at and sold_quantity of the latest version (ties to the larger quantity)."""
+    winners = rows.groupBy(*key).agg(F.max(F.struct("loaded_at", "sold_quantity")).alias("_version"))
+    return winners.select(
+        *key,
+        F.col("_version.loaded_at").alias("loaded_at"),
+        F.col("_version.sold_quantity").alias("sold_quantity"),
     )
 
 

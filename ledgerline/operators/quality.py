@@ -8,15 +8,13 @@ single aggregation.
 
 from __future__ import annotations
 
-from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
 from ledgerline.functions.fiscal import FISCAL_START_MONTH
-from ledgerline.operators.current import SALES_KEY, current_sales, version_order
+from ledgerline.operators.current import SALES_KEY, current_sales
 from ledgerline.sources.schemas import LOOKUP_KEYS
 from ledgerline.sources.tables import StarTables
 
@@ -205,22 +203,20 @@ def correction_audit(t: StarTables) -> DataFrame:
     raw = t.fact_sales_monthly.where(
         F.col("product_code").isNotNull() & F.col("customer_code").isNotNull() & F.col("sold_quantity").isNotNull()
     )
-    # earliest instant first, ties to the larger quantity: the version order with the instant negated
-    first_order = version_order() - F.unix_micros("loaded_at").cast(DecimalType(38, 0)) * F.lit(Decimal(2 * 10**20))
     per_key = raw.groupBy(*SALES_KEY).agg(
-        F.min("loaded_at").alias("first_loaded_at"),
-        F.max("loaded_at").alias("last_loaded_at"),
-        F.max_by("sold_quantity", first_order).alias("first_quantity"),
-        F.max_by("sold_quantity", version_order()).alias("current_quantity"),
+        # earliest instant, ties to the larger quantity: the smallest (loaded_at, -quantity)
+        F.min(F.struct("loaded_at", (-F.col("sold_quantity")).alias("neg_quantity"))).alias("first"),
+        F.max(F.struct("loaded_at", "sold_quantity")).alias("current"),
     )
-    corrected = per_key.where(F.col("first_loaded_at") < F.col("last_loaded_at"))
+    corrected = per_key.where(F.col("first.loaded_at") < F.col("current.loaded_at"))
+    first_quantity = (-F.col("first.neg_quantity")).cast("long")
     return corrected.select(
         *SALES_KEY,
-        "first_quantity",
-        "current_quantity",
-        (F.col("current_quantity") - F.col("first_quantity")).alias("change"),
-        "first_loaded_at",
-        "last_loaded_at",
+        first_quantity.alias("first_quantity"),
+        F.col("current.sold_quantity").alias("current_quantity"),
+        (F.col("current.sold_quantity") - first_quantity).alias("change"),
+        F.col("first.loaded_at").alias("first_loaded_at"),
+        F.col("current.loaded_at").alias("last_loaded_at"),
     )
 
 
