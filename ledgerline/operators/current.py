@@ -132,13 +132,3 @@ def priced_sales(current: DataFrame, prices: DataFrame) -> DataFrame:
     return current.join(price, ["product_code", "fiscal_year"], "inner").withColumn(
         "gross_price_total", line_total("sold_quantity", "gross_price")
     )
-
-
-def known_products(df: DataFrame, products: DataFrame, columns: list[str]) -> DataFrame:
-    """Inner join on product_code with the product dimension, keeping ``columns`` of it."""
-    return df.join(products.select("product_code", *columns), "product_code", "inner")
-
-
-def known_customers(df: DataFrame, customers: DataFrame, columns: list[str]) -> DataFrame:
-    """Inner join on customer_code with the customer dimension, keeping ``columns`` of it."""
-    return df.join(customers.select("customer_code", *columns), "customer_code", "inner")

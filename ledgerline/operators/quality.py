@@ -39,9 +39,6 @@ def _flag_known(df: DataFrame, column: str, dim_keys: DataFrame, dim_column: str
     return joined.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
-SALES_REJECT_REASONS = ["null_product", "null_customer", "null_quantity", "unknown_product", "unknown_customer"]
-
-
 def sales_rejection_reason(t: StarTables, sales: DataFrame | None = None) -> DataFrame:
     """Raw sales rows with ``reason``: the first validation rule each breaks, or NULL if none."""
     raw = sales if sales is not None else t.fact_sales_monthly
