@@ -66,10 +66,15 @@ def customer_segments(
     """
     features, share_names = customer_year_features(t, start_month)
     inputs = ["log_units", "log_gross", "discount_rate", *share_names]
-    assembled = VectorAssembler(inputCols=inputs, outputCol="raw_features").transform(features)
+    # one row per customer and year: computed once and kept for the scaler, the
+    # restarts and the returned assignment
+    assembled = (
+        VectorAssembler(inputCols=inputs, outputCol="raw_features")
+        .transform(features)
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
     scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True)
-    # one row per customer and year; kept for the restarts and for the returned assignment
-    scaled = scaler.fit(assembled).transform(assembled).persist(StorageLevel.MEMORY_AND_DISK)
+    scaled = scaler.fit(assembled).transform(assembled)
     best = None
     for attempt in range(restarts):
         model = KMeans(k=k, seed=seed + attempt, featuresCol="features", predictionCol="segment").fit(scaled)

@@ -18,7 +18,8 @@ from ledgerline.operators.current import actuals_forecast
 from ledgerline.functions.sql import register_fiscal_functions, register_report_functions
 from ledgerline.plans import ingest
 from ledgerline.plans.catalog import create_view
-from ledgerline.plans.storage import job_dir, replace_table
+from ledgerline.plans.storage import job_dir, read_if_exists, replace_table
+from ledgerline.sources.schemas import FACT_SALES_MONTHLY
 from ledgerline.sources.tables import StarTables
 from ledgerline.streaming import sales_stream
 
@@ -367,36 +368,55 @@ def run_sql_report_functions(spark: SparkSession, root: str) -> DataFrame:
 # Streams
 
 
-FEED_FILES = "fact_sales_monthly*.parquet"
+def _feed_source(spark: SparkSession, root: str) -> tuple[str, str | None]:
+    """Folder and file-name pattern from which to stream the sales table.
+
+    A table stored as a folder of files is streamed as that folder; a table
+    stored as a single file is streamed from its parent folder, filtered to
+    that file's name.
+    """
+    table = f"{root.rstrip('/')}/fact_sales_monthly.parquet"
+    files = spark.read.schema(FACT_SALES_MONTHLY).parquet(table).inputFiles()
+    if len(files) == 1 and files[0].rstrip("/").endswith("/fact_sales_monthly.parquet"):
+        return root, "fact_sales_monthly.parquet"
+    return table, None
 
 
 def run_stream_sales_ingest(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     base = job_dir(spark, "stream_sales_ingest", root)
+    feed, pattern = _feed_source(spark, root)
     query = sales_stream.stream_sales_ingest(
-        spark, t, root, f"{base}/table", f"{base}/quarantine", f"{base}/checkpoint", file_pattern=FEED_FILES
+        spark, t, feed, f"{base}/table", f"{base}/quarantine", f"{base}/checkpoint", file_pattern=pattern
     )
     query.awaitTermination()
-    return spark.read.schema(ingest.CLEAN_SALES_SCHEMA).parquet(f"{base}/table").select(*ingest.CLEAN_SALES_COLUMNS)
+    return _read_or_empty(spark, f"{base}/table", ingest.CLEAN_SALES_SCHEMA).select(*ingest.CLEAN_SALES_COLUMNS)
 
 
 def run_stream_late_arrivals(spark: SparkSession, root: str) -> DataFrame:
     base = job_dir(spark, "stream_late_arrivals", root)
+    feed, pattern = _feed_source(spark, root)
     query = sales_stream.stream_late_arrivals(
-        spark, root, f"{base}/alerts", f"{base}/checkpoint", late_after_days=DEFAULT_LATE_DAYS, file_pattern=FEED_FILES
+        spark, feed, f"{base}/alerts", f"{base}/checkpoint", late_after_days=DEFAULT_LATE_DAYS, file_pattern=pattern
     )
     query.awaitTermination()
-    return spark.read.parquet(f"{base}/alerts").select(
-        "date", "product_code", "customer_code", "sold_quantity", "fiscal_year", "loaded_at", "lag_days"
-    )
+    return _read_or_empty(spark, f"{base}/alerts", sales_stream.LATE_ROW_SCHEMA)
 
 
 def run_stream_monthly_gross_sales(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     base = job_dir(spark, "stream_monthly_gross_sales", root)
+    feed, pattern = _feed_source(spark, root)
     query = sales_stream.stream_monthly_gross_sales(
-        spark, t.fact_gross_price, root, f"{base}/versions", f"{base}/totals", f"{base}/checkpoint",
-        file_pattern=FEED_FILES,
+        spark, t.fact_gross_price, feed, f"{base}/versions", f"{base}/totals", f"{base}/checkpoint",
+        file_pattern=pattern,
     )
     query.awaitTermination()
-    return sales_stream.read_monthly_gross_sales(spark, f"{base}/totals")
+    return _read_or_empty(spark, f"{base}/totals", sales_stream.MONTHLY_GROSS_SCHEMA)
+
+
+def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The table at ``path``, or an empty one with ``schema`` when the stream has written nothing yet."""
+    found = read_if_exists(spark, path, schema)
+    table = found if found is not None else spark.createDataFrame([], schema)
+    return table.select(*schema.fieldNames())

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, DecimalType, IntegerType, LongType, StructField, StructType
 
 from ledgerline.functions.fiscal import fiscal_year
 from ledgerline.functions.money import line_total, sum_amount
@@ -24,6 +24,14 @@ from ledgerline.plans.storage import ensure_checkpoint_dir, replace_partitions
 from ledgerline.sources.schemas import FACT_SALES_MONTHLY
 from ledgerline.sources.tables import StarTables
 
+LATE_ROW_SCHEMA = StructType([*FACT_SALES_MONTHLY.fields, StructField("lag_days", IntegerType(), True)])
+MONTHLY_GROSS_SCHEMA = StructType(
+    [
+        StructField("date", DateType(), True),
+        StructField("customer_code", LongType(), True),
+        StructField("monthly_gross_sales_amount", DecimalType(28, 2), True),
+    ]
+)
 VERSION_COLUMNS = ["date", "product_code", "customer_code", "sold_quantity", "loaded_at"]
 VERSION_SCHEMA = StructType([f for name in VERSION_COLUMNS for f in FACT_SALES_MONTHLY.fields if f.name == name])
 
@@ -165,6 +173,6 @@ def stream_monthly_gross_sales(
 
 def read_monthly_gross_sales(spark: SparkSession, totals_path: str) -> DataFrame:
     """The totals table written by :func:`stream_monthly_gross_sales`."""
-    return spark.read.parquet(totals_path).select(
-        F.col("date").cast("date").alias("date"), "customer_code", "monthly_gross_sales_amount"
+    return spark.read.schema(MONTHLY_GROSS_SCHEMA).parquet(totals_path).select(
+        "date", "customer_code", "monthly_gross_sales_amount"
     )

@@ -87,3 +87,21 @@ def test_streamed_monthly_gross_sales_match_batch(spark, tmp_path):
     got = {(r.date, r.customer_code): r.monthly_gross_sales_amount for r in streamed.collect()}
     assert got == expected
     assert all(isinstance(d, dt.date) for d, _ in got)
+
+
+def test_stream_job_reads_a_table_stored_as_a_folder(spark, tmp_path):
+    from conftest import TABLES
+    from ledgerline.plans import jobs
+
+    source = data_dir("sf0.001")
+    root = tmp_path / "tables"
+    root.mkdir()
+    for name in TABLES:
+        if name != "fact_sales_monthly":
+            os.symlink(os.path.join(source, f"{name}.parquet"), root / f"{name}.parquet")
+    folder = root / "fact_sales_monthly.parquet"
+    folder.mkdir()
+    land_feed(source, folder, 3)
+    streamed = jobs.run_stream_sales_ingest(spark, str(root)).collect()
+    t = StarTables.from_path(spark, source)
+    assert sorted(map(tuple, streamed)) == sorted(map(tuple, ingest.clean_sales(t).table.collect()))
