@@ -106,3 +106,19 @@ def test_version_rule_aggregates_map_side_before_the_shuffle(t):
 def test_reports_run_no_python(t, build):
     plan = _plan(build(t))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan and "PythonUDF" not in plan
+
+
+def test_scale_settings_apply_to_a_running_session(spark):
+    from ledgerline.session import apply_settings, scale_settings
+
+    before = {k: spark.conf.get(k, None) for k in scale_settings()}
+    try:
+        apply_settings(spark, scale_settings(shuffle_partitions=64))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "64"
+        assert spark.conf.get("spark.sql.adaptive.skewJoin.enabled") == "true"
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
