@@ -14,7 +14,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.fiscal import FISCAL_START_MONTH, fiscal_month, in_fiscal_period
+from ledgerline.functions.fiscal import FISCAL_START_MONTH, fiscal_month, fiscal_year, in_fiscal_period
 from ledgerline.operators.current import current_sales, current_forecasts, priced_sales
 from ledgerline.sources.tables import StarTables
 
@@ -185,6 +185,11 @@ def train_demand_model(t: StarTables, train_year: int, start_month: int = FISCAL
         rows.unpersist()
 
 
+def latest_fiscal_year(t: StarTables, start_month: int = FISCAL_START_MONTH) -> int:
+    """The fiscal year of the latest month with a sales row (one global aggregate, one row)."""
+    return t.fact_sales_monthly.agg(F.max(fiscal_year("date", start_month)).alias("y")).first()["y"]
+
+
 def demand_forecast_model(t: StarTables, target_year: int, start_month: int = FISCAL_START_MONTH) -> DataFrame:
     """Forecast monthly demand of ``target_year`` per product and customer, beside the stored forecast.
 

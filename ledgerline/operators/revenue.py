@@ -29,9 +29,11 @@ from ledgerline.functions.money import (
     line_total,
     ratio_percent,
     sum_amount,
+    to_millions,
     zero_if_null,
 )
 from ledgerline.operators.current import current_sales, priced_sales
+from ledgerline.operators.windows import top_n_overall
 from ledgerline.sources.tables import StarTables
 
 GROSS_SALES_COLUMNS = [
@@ -348,9 +350,6 @@ def top_markets_by_net_sales(
     or rate counts as 0. Returns market, net_sales_million, share_of_total
     (of all markets' net sales that year) and drnk.
     """
-    from ledgerline.functions.money import to_millions
-    from ledgerline.operators.windows import top_n_overall
-
     per_market = _net_per(t, fiscal_year, ["market"], start_month)
     totals = per_market.groupBy("fiscal_year").agg(F.sum("net_sales_amount").alias("_total"))
     shared = per_market.join(totals, "fiscal_year").select(
@@ -369,8 +368,6 @@ def top_customers_by_net_sales(
     t: StarTables, fiscal_year: int, n: int = 5, start_month: int = FISCAL_START_MONTH
 ) -> DataFrame:
     """Customers ranked by net sales amount over all markets, ties kept, with their share of the year's total."""
-    from ledgerline.operators.windows import top_n_overall
-
     per_customer = _net_per(t, fiscal_year, ["customer_code", "customer", "market"], start_month)
     totals = per_customer.groupBy("fiscal_year").agg(F.sum("net_sales_amount").alias("_total"))
     shared = per_customer.join(totals, "fiscal_year").withColumn(

@@ -185,8 +185,9 @@ def run_forecast_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_demand_forecast_model(spark: SparkSession, root: str) -> DataFrame:
-    """Forecast the last complete fiscal year of the data from the years before it."""
-    return models.demand_forecast_model(_tables(spark, root), 2024)
+    """Forecast the latest fiscal year of the data from the years before it, beside the stored forecasts."""
+    t = _tables(spark, root)
+    return models.demand_forecast_model(t, models.latest_fiscal_year(t))
 
 
 # Trends and customer life cycle
