@@ -133,7 +133,7 @@ def validate_lookup_tables(t: StarTables) -> DataFrame:
     return reduce(DataFrame.unionByName, results)
 
 
-REFERENCE_CHECKS = [
+INTEGRITY_CHECKS = [
     ("fact_sales_monthly", "product_code"),
     ("fact_forecast_monthly", "product_code"),
     ("fact_post_invoice_deductions", "product_code"),
@@ -149,7 +149,7 @@ REFERENCE_CHECKS = [
 def referential_integrity_report(t: StarTables) -> DataFrame:
     """Per fact table and code column: rows, null codes, unknown codes and distinct unknown codes."""
     results = []
-    for table, column in REFERENCE_CHECKS:
+    for table, column in INTEGRITY_CHECKS:
         dim = t.dim_product if column == "product_code" else t.dim_customer
         df = _flag_known(getattr(t, table).select(column), column, dim, column, "_known")
         unknown = F.col(column).isNotNull() & ~F.col("_known")
