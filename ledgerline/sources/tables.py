@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, fields
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,37 +18,49 @@ def table_scan(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-@dataclass(frozen=True)
 class StarTables:
     """The nine base tables of the sales star schema, as DataFrames.
 
     Reports take one of these and read only the tables and columns they need.
-    Build it from a folder with :meth:`from_path`, or from DataFrames directly.
+    Built from a folder with :meth:`from_path`, a table is scanned (and its
+    files listed) only when a report first uses it; tables can also be given
+    directly as DataFrames by name.
     """
 
-    dim_customer: DataFrame
-    dim_product: DataFrame
-    fact_sales_monthly: DataFrame
-    fact_forecast_monthly: DataFrame
-    fact_gross_price: DataFrame
-    fact_manufacturing_cost: DataFrame
-    fact_pre_invoice_deductions: DataFrame
-    fact_post_invoice_deductions: DataFrame
-    fact_freight_cost: DataFrame
+    NAMES = tuple(TABLE_SCHEMAS)
+
+    def __init__(self, loader: Callable[[str], DataFrame] | None = None, **tables: DataFrame):
+        unknown = set(tables) - set(self.NAMES)
+        if unknown:
+            raise TypeError(f"unknown tables: {sorted(unknown)}")
+        self._tables = dict(tables)
+        self._loader = loader
 
     @classmethod
     def from_path(cls, spark: SparkSession, root: str) -> "StarTables":
-        return cls(**{f.name: table_scan(spark, root, f.name) for f in fields(cls)})
+        return cls(loader=lambda name: table_scan(spark, root, name))
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_") or name not in self.NAMES:
+            raise AttributeError(name)
+        if name not in self._tables:
+            if self._loader is None:
+                raise AttributeError(f"table {name} was not given")
+            self._tables[name] = self._loader(name)
+        return self._tables[name]
+
+    def __repr__(self) -> str:
+        loaded = ", ".join(sorted(self._tables)) or "none"
+        return f"StarTables(loaded: {loaded})"
 
     def replace(self, **tables: DataFrame) -> "StarTables":
-        current = {f.name: getattr(self, f.name) for f in fields(self)}
-        current.update(tables)
-        return StarTables(**current)
+        """A copy with some tables replaced; the others load as before."""
+        return StarTables(self._loader, **{**self._tables, **tables})
 
     def register_views(self) -> None:
         """Register every table as a temporary view under its own name."""
-        for f in fields(self):
-            getattr(self, f.name).createOrReplaceTempView(f.name)
+        for name in self.NAMES:
+            getattr(self, name).createOrReplaceTempView(name)
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
