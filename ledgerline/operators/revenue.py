@@ -6,7 +6,9 @@ then joins the lookups it needs. Dimension and price tables are joined with
 Spark's own choice of strategy: they are broadcast when their measured size is
 under ``spark.sql.autoBroadcastJoinThreshold`` and shuffled otherwise, and
 adaptive execution re-plans with real sizes. The post-invoice deduction table
-is as large as the sales feed, so that join stays a shuffle join on its key.
+grows like the sales feed and joins on the full sales key: beyond the broadcast
+limit Spark shuffles only that side, onto the hash partitioning the version
+aggregate already gave the sales lines.
 
 Rounding happens where each report specifies it, in exact decimal arithmetic:
 line totals round per line, some reports round only after summing.
@@ -201,8 +203,7 @@ def net_sales(t: StarTables, *, where: Column | None = None, start_month: int =
     """Net invoice sales less post-invoice deductions, per line.
 
     Lines need a post-invoice deduction row for (customer_code, product_code,
-    date); that table is as large as the sales feed, so this is a shuffle join
-    on the full sales key.
+    date), joined on the full sales key.
     """
     post = t.fact_post_invoice_deductions.select(
         "customer_code",
