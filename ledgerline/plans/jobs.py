@@ -9,6 +9,7 @@ return the written table read back.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,6 @@ from ledgerline.functions.sql import register_fiscal_functions, register_report_
 from ledgerline.plans import ingest
 from ledgerline.plans.catalog import create_view
 from ledgerline.plans.storage import job_dir, read_if_exists, replace_table
-from ledgerline.sources.schemas import FACT_SALES_MONTHLY
 from ledgerline.sources.tables import StarTables
 from ledgerline.streaming import sales_stream
 
@@ -369,16 +369,15 @@ def run_sql_report_functions(spark: SparkSession, root: str) -> DataFrame:
 # Streams
 
 
-def _feed_source(spark: SparkSession, root: str) -> tuple[str, str | None]:
+def _feed_source(root: str) -> tuple[str, str | None]:
     """Folder and file-name pattern from which to stream the sales table.
 
-    A table stored as a folder of files is streamed as that folder; a table
-    stored as a single file is streamed from its parent folder, filtered to
-    that file's name.
+    A table written by Spark is a folder and is streamed as such. A table kept
+    as a single local file is streamed from its parent folder, filtered to that
+    file's name.
     """
     table = f"{root.rstrip('/')}/fact_sales_monthly.parquet"
-    files = spark.read.schema(FACT_SALES_MONTHLY).parquet(table).inputFiles()
-    if len(files) == 1 and files[0].rstrip("/").endswith("/fact_sales_monthly.parquet"):
+    if os.path.isfile(table):
         return root, "fact_sales_monthly.parquet"
     return table, None
 
@@ -386,7 +385,7 @@ def _feed_source(spark: SparkSession, root: str) -> tuple[str, str | None]:
 def run_stream_sales_ingest(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     base = job_dir(spark, "stream_sales_ingest", root)
-    feed, pattern = _feed_source(spark, root)
+    feed, pattern = _feed_source(root)
     query = sales_stream.stream_sales_ingest(
         spark, t, feed, f"{base}/table", f"{base}/quarantine", f"{base}/checkpoint", file_pattern=pattern
     )
@@ -396,7 +395,7 @@ def run_stream_sales_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 def run_stream_late_arrivals(spark: SparkSession, root: str) -> DataFrame:
     base = job_dir(spark, "stream_late_arrivals", root)
-    feed, pattern = _feed_source(spark, root)
+    feed, pattern = _feed_source(root)
     query = sales_stream.stream_late_arrivals(
         spark, feed, f"{base}/alerts", f"{base}/checkpoint", late_after_days=DEFAULT_LATE_DAYS, file_pattern=pattern
     )
@@ -407,7 +406,7 @@ def run_stream_late_arrivals(spark: SparkSession, root: str) -> DataFrame:
 def run_stream_monthly_gross_sales(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     base = job_dir(spark, "stream_monthly_gross_sales", root)
-    feed, pattern = _feed_source(spark, root)
+    feed, pattern = _feed_source(root)
     query = sales_stream.stream_monthly_gross_sales(
         spark, t.fact_gross_price, feed, f"{base}/versions", f"{base}/totals", f"{base}/checkpoint",
         file_pattern=pattern,
