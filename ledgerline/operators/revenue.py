@@ -380,3 +380,20 @@ def top_customers_by_net_sales(
     return top_n_overall(shared, "net_sales_amount", n, "drnk").select(
         "customer_code", "customer", "market", "net_sales_amount", "share_of_total", "drnk"
     )
+
+
+def net_sales_by_channel(t: StarTables, start_month: int = FISCAL_START_MONTH) -> DataFrame:
+    """Gross-to-net walk per fiscal year, sales channel and platform of the customer.
+
+    Lines are those of :func:`gross_to_net_waterfall` (missing deduction rows
+    count 0). Also counts units and distinct customers.
+    """
+    lines = net_lines(t, customer_columns=["channel", "platform"], start_month=start_month)
+    return lines.groupBy("fiscal_year", "channel", "platform").agg(
+        F.sum("sold_quantity").cast("long").alias("sold_quantity"),
+        F.countDistinct("customer_code").cast("long").alias("customers"),
+        sum_amount("gross").alias("gross_sales_amount"),
+        sum_amount(F.col("gross") - F.col("net_invoice")).alias("pre_invoice_deductions"),
+        sum_amount(F.col("net_invoice") - F.col("net")).alias("post_invoice_deductions"),
+        sum_amount("net").alias("net_sales"),
+    )

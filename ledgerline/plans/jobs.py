@@ -93,6 +93,10 @@ def run_top_customers_by_net_sales(spark: SparkSession, root: str) -> DataFrame:
     return revenue.top_customers_by_net_sales(_tables(spark, root), DEFAULT_YEAR, 5)
 
 
+def run_net_sales_by_channel(spark: SparkSession, root: str) -> DataFrame:
+    return revenue.net_sales_by_channel(_tables(spark, root))
+
+
 # Rankings and shares
 
 
