@@ -122,3 +122,19 @@ def test_scale_settings_apply_to_a_running_session(spark):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def test_period_ranges_agree_with_fiscal_expressions_for_every_start_month(spark):
+    from ledgerline.functions.fiscal import in_fiscal_period
+
+    months = spark.createDataFrame([(dt.date(2019 + i // 12, i % 12 + 1, 1),) for i in range(48)], "d date")
+    for start in range(1, 13):
+        for quarter in (None, "Q1", "Q2", "Q3", "Q4"):
+            by_range = in_fiscal_period("d", 2021, quarter, start)
+            by_value = fiscal_year("d", start) == 2021
+            if quarter is not None:
+                by_value = by_value & (fiscal_quarter("d", start) == quarter)
+            mismatched = months.where(by_range != by_value).count()
+            assert mismatched == 0, (start, quarter)
+    rows = months.select(fiscal_year("d", 1).alias("y"), fiscal_month("d", 1).alias("m"), "d").collect()
+    assert all(r.y == r.d.year and r.m == r.d.month for r in rows)
