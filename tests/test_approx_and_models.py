@@ -124,3 +124,16 @@ def test_demand_model_beats_naive_forecasts_on_a_held_out_year(t):
     model_wape = (joined.predicted_quantity - joined.sold_quantity).abs().sum() / joined.sold_quantity.abs().sum()
     naive_wape = (joined.same_month_1y - joined.sold_quantity).abs().sum() / joined.sold_quantity.abs().sum()
     assert model_wape < naive_wape
+
+
+def test_every_large_stratum_is_sampled_at_the_fraction(t):
+    fraction = 0.25
+    sample = approx.stratified_sales_sample(t, fraction, seed=11)
+    current = current_sales(t.fact_sales_monthly).join(t.dim_customer.select("customer_code", "market"), "customer_code")
+    sizes = {(r.market, r.fiscal_year): r["count"] for r in current.groupBy("market", "fiscal_year").count().collect()}
+    taken = {(r.market, r.fiscal_year): r["count"] for r in sample.groupBy("market", "fiscal_year").count().collect()}
+    assert set(taken) <= set(sizes)
+    for stratum, n in sizes.items():
+        if n >= 400:
+            sigma = math.sqrt(n * fraction * (1 - fraction))
+            assert abs(taken.get(stratum, 0) - n * fraction) <= 5 * sigma, stratum
