@@ -29,22 +29,16 @@ def register_fiscal_functions(spark: SparkSession, start_month: int = FISCAL_STA
     )
 
 
-# Current sales versions with list prices, as the reports below read them.
-PRICED_CURRENT_SALES_VIEW = """
-SELECT s.date, s.product_code, s.customer_code, s.sold_quantity, s.fiscal_year,
-       p.gross_price,
-       CAST(round(CAST(s.sold_quantity AS DECIMAL(20,0)) * p.gross_price, 2) AS DECIMAL(18,2)) AS gross_price_total
-FROM current_sales s
-JOIN fact_gross_price p ON p.product_code = s.product_code AND p.fiscal_year = s.fiscal_year
-"""
-
+# The range in front of the membership test reaches the Parquet scan; the test itself can't.
 MONTHLY_GROSS_SALES_FUNCTION = """
 CREATE OR REPLACE TEMPORARY FUNCTION monthly_gross_sales_of(customer_codes STRING)
 RETURNS TABLE (date DATE, customer_code BIGINT, monthly_gross_sales_amount DECIMAL(28,2))
 RETURN
   SELECT date, customer_code, CAST(sum(gross_price_total) AS DECIMAL(28,2)) AS monthly_gross_sales_amount
   FROM priced_current_sales
-  WHERE find_in_set(CAST(customer_code AS STRING), customer_codes) > 0
+  WHERE customer_code BETWEEN array_min(transform(split(customer_codes, ','), c -> try_cast(c AS BIGINT)))
+                          AND array_max(transform(split(customer_codes, ','), c -> try_cast(c AS BIGINT)))
+    AND find_in_set(CAST(customer_code AS STRING), customer_codes) > 0
   GROUP BY date, customer_code
 """
 
@@ -52,29 +46,25 @@ TOP_PRODUCTS_FUNCTION = """
 CREATE OR REPLACE TEMPORARY FUNCTION top_products_per_division_of(year INT, n INT)
 RETURNS TABLE (division STRING, product_name STRING, total_quantity BIGINT, dense_rnk INT)
 RETURN
-  WITH per_name AS (
-    SELECT p.division, p.product AS product_name, CAST(sum(s.sold_quantity) AS BIGINT) AS total_quantity
-    FROM current_sales s JOIN dim_product p ON p.product_code = s.product_code
-    WHERE s.fiscal_year = year
-    GROUP BY p.division, p.product
-  ), ranked AS (
-    SELECT *, CAST(dense_rank() OVER (PARTITION BY division ORDER BY total_quantity DESC) AS INT) AS dense_rnk
-    FROM per_name
-  )
-  SELECT division, product_name, total_quantity, dense_rnk FROM ranked WHERE dense_rnk <= n
+  SELECT division, product_name, total_quantity, dense_rnk
+  FROM ranked_product_quantities
+  WHERE fiscal_year = year AND dense_rnk <= n
 """
 
 
 def register_report_functions(spark: SparkSession, t, start_month: int = FISCAL_START_MONTH) -> None:
-    """Publish the base tables and current sales as views, and define the report table functions.
+    """Publish the base tables and the operators' results as views, and define the report table functions.
 
     ``monthly_gross_sales_of('c1,c2,...')`` and ``top_products_per_division_of(year, n)``
     return the same rows as the DataFrame reports of the same name.
     """
-    from ledgerline.operators.current import current_sales
+    from ledgerline.operators.current import current_sales, priced_sales
+    from ledgerline.operators.ranking import ranked_product_quantities
 
     t.register_views()
-    current_sales(t.fact_sales_monthly, start_month=start_month).createOrReplaceTempView("current_sales")
-    spark.sql(PRICED_CURRENT_SALES_VIEW).createOrReplaceTempView("priced_current_sales")
+    current = current_sales(t.fact_sales_monthly, start_month=start_month)
+    current.createOrReplaceTempView("current_sales")
+    priced_sales(current, t.fact_gross_price).createOrReplaceTempView("priced_current_sales")
+    ranked_product_quantities(t, start_month).createOrReplaceTempView("ranked_product_quantities")
     spark.sql(MONTHLY_GROSS_SALES_FUNCTION)
     spark.sql(TOP_PRODUCTS_FUNCTION)

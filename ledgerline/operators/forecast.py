@@ -9,10 +9,11 @@ joined to a dimension: the joins see aggregates, never feed rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.fiscal import FISCAL_START_MONTH, in_fiscal_period
+from ledgerline.functions.fiscal import fiscal_year as fiscal_year_of
 from ledgerline.functions.money import floored_accuracy, ratio_percent
 from ledgerline.operators.current import actuals_forecast
 from ledgerline.sources.tables import StarTables
@@ -135,6 +136,38 @@ def forecast_accuracy_by_division(t: StarTables, start_month: int = FISCAL_START
     return _accuracy_by(t, t.dim_product, "product_code", "division", start_month)
 
 
+def forecast_accuracy_by_month(
+    t: StarTables, actuals: DataFrame | None = None, start_month: int = FISCAL_START_MONTH
+) -> DataFrame:
+    """Monthly and rolling three-month forecast accuracy per market.
+
+    ``actuals`` is the written table of actuals beside forecasts; without it
+    the rows are built from the feeds. The rolling figure covers the month and
+    the two calendar months before it, across fiscal years; months without
+    rows add nothing.
+    """
+    rows = actuals
+    if rows is None:
+        rows = actuals_forecast(t.fact_sales_monthly, t.fact_forecast_monthly, start_month=start_month)
+    per_customer = _error_sums(rows, ["customer_code", "date"])
+    monthly = per_customer.join(t.dim_customer.select("customer_code", "market"), "customer_code").groupBy(
+        "market", "date"
+    ).agg(*[F.sum(c).cast("long").alias(c) for c in ("total_sold_quantity", "total_forecast_quantity", "abs_error")])
+    month = F.year("date") * 12 + F.month("date")
+    last_three = Window.partitionBy("market").orderBy(month).rangeBetween(-2, 0)
+    rolling = ratio_percent(F.sum("abs_error").over(last_three), F.sum("total_forecast_quantity").over(last_three), 2)
+    return monthly.select(
+        "market",
+        "date",
+        fiscal_year_of("date", start_month).alias("fiscal_year"),
+        "total_sold_quantity",
+        "total_forecast_quantity",
+        "abs_error",
+        floored_accuracy(ratio_percent("abs_error", "total_forecast_quantity", 2)).alias("forecast_accuracy"),
+        floored_accuracy(rolling).alias("rolling_accuracy"),
+    )
+
+
 def forecast_bias_by_month(t: StarTables, start_month: int = FISCAL_START_MONTH) -> DataFrame:
     """Company-wide over- (positive) or under-forecasting per month."""
     rows = actuals_forecast(t.fact_sales_monthly, t.fact_forecast_monthly, start_month=start_month)

@@ -14,7 +14,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.fiscal import FISCAL_START_MONTH, fiscal_month, fiscal_year, in_fiscal_period
+from ledgerline.functions.fiscal import FISCAL_START_MONTH, fiscal_month, fiscal_year, fiscal_year_start, in_fiscal_period
 from ledgerline.operators.current import current_sales, current_forecasts, priced_sales
 from ledgerline.sources.tables import StarTables
 
@@ -26,9 +26,7 @@ def customer_year_features(t: StarTables, start_month: int = FISCAL_START_MONTH)
     division list is read from the product dimension: one value per division.
     """
     lines = priced_sales(current_sales(t.fact_sales_monthly, start_month=start_month), t.fact_gross_price)
-    lines = lines.join(t.dim_product.select("product_code", "division"), "product_code").join(
-        t.dim_customer.select("customer_code"), "customer_code"
-    )
+    lines = lines.join(t.dim_product.select("product_code", "division"), "product_code")
     divisions = sorted(r[0] for r in t.dim_product.select("division").distinct().collect())
     share_names = [f"share_{i}" for i in range(len(divisions))]
     yearly = lines.groupBy("customer_code", "fiscal_year").pivot("division", divisions).agg(
@@ -38,7 +36,12 @@ def customer_year_features(t: StarTables, start_month: int = FISCAL_START_MONTH)
         F.sum("sold_quantity").alias("units"), F.sum("gross_price_total").alias("gross")
     )
     rates = t.fact_pre_invoice_deductions.select("customer_code", "fiscal_year", "pre_invoice_discount_pct")
-    joined = totals.join(yearly, ["customer_code", "fiscal_year"]).join(rates, ["customer_code", "fiscal_year"], "left")
+    # only sums meet the customer table: a customer with much of all sales is summed by many tasks first
+    joined = (
+        totals.join(t.dim_customer.select("customer_code"), "customer_code", "left_semi")
+        .join(yearly, ["customer_code", "fiscal_year"])
+        .join(rates, ["customer_code", "fiscal_year"], "left")
+    )
     gross = F.col("gross").cast("double")
     shares = [
         F.when(gross == 0, F.lit(0.0)).otherwise(F.coalesce(F.col(f"`{d}`").cast("double"), F.lit(0.0)) / gross).alias(name)
@@ -81,6 +84,8 @@ def customer_segments(
         cost = model.summary.trainingCost
         if best is None or cost < best[0]:
             best = (cost, model)
+    # the result is computed from the features again, so the kept copy can go
+    assembled.unpersist()
     assigned = best[1].transform(scaled)
     return assigned.select("customer_code", "fiscal_year", F.col("segment").cast("int").alias("segment"), *inputs)
 
@@ -107,7 +112,7 @@ def price_elasticity_by_segment(t: StarTables, start_month: int = FISCAL_START_M
         F.col("units").alias("prior_units"),
         F.col("gross_price").alias("prior_price"),
     )
-    points = yearly.join(prior, ["product_code", "fiscal_year"]).where(F.col("prior_price") > 0).select(
+    points = yearly.join(prior, ["product_code", "fiscal_year"]).where((F.col("prior_price") > 0) & (F.col("gross_price") > 0)).select(
         "segment",
         (F.log(F.col("units").cast("double")) - F.log(F.col("prior_units").cast("double"))).alias("dlog_units"),
         (F.log(F.col("gross_price").cast("double")) - F.log(F.col("prior_price").cast("double"))).alias("dlog_price"),
@@ -121,57 +126,86 @@ def price_elasticity_by_segment(t: StarTables, start_month: int = FISCAL_START_M
     )
 
 
-FORECAST_FEATURES = ["same_month_1y", "same_month_2y", "mean_month_1y", "mean_month_2y", "active_months_1y"]
+FORECAST_FEATURES = [
+    "same_month_1y",
+    "same_month_2y",
+    "mean_month_1y",
+    "mean_month_2y",
+    "active_months_1y",
+    "product_mean_1y",
+    "customer_mean_1y",
+]
+PAIR = ["product_code", "customer_code"]
 
 
-def _monthly_series(t: StarTables, start_month: int) -> DataFrame:
-    current = current_sales(t.fact_sales_monthly, start_month=start_month)
+def _monthly_series(t: StarTables, target_year: int, start_month: int) -> DataFrame:
+    """Sales of ``target_year`` and the two years before it, per month and pair."""
+    first, last = fiscal_year_start(target_year - 2, start_month), fiscal_year_start(target_year + 1, start_month)
+    current = current_sales(
+        t.fact_sales_monthly, where=(F.col("date") >= F.lit(first)) & (F.col("date") < F.lit(last)), start_month=start_month
+    )
     return current.select(
-        "product_code",
-        "customer_code",
+        *PAIR,
         "fiscal_year",
         fiscal_month("date", start_month).alias("fiscal_month"),
         F.col("sold_quantity").cast("double").alias("quantity"),
     )
 
 
-def demand_features(series: DataFrame, target_year: int) -> DataFrame:
-    """Rows for every (product, customer, fiscal month) of ``target_year``, for pairs sold in the two years before.
+def _stored_forecasts(t: StarTables, year: int, start_month: int) -> DataFrame:
+    return current_forecasts(
+        t.fact_forecast_monthly, where=in_fiscal_period("date", year, start_month=start_month), start_month=start_month
+    ).select("date", *PAIR, "forecast_quantity")
+
+
+def demand_features(series: DataFrame, target_year: int, planned: DataFrame) -> DataFrame:
+    """Rows for every (product, customer, fiscal month) of ``target_year`` for all pairs known by its end.
 
-    Features: the quantity of the same fiscal month one and two years earlier,
-    the monthly mean of each of those years, and how many months of the last
-    year had a sale; ``label`` is the actual quantity of the target month (0
-    when nothing was sold). Monthly demand per pair is sparse, so the model
-    estimates the mean: it is meant for squared error and for totals over
-    months or pairs, not for guessing which single months will sell.
+    Those are pairs sold in the two years before, pairs in ``planned`` (those
+    with a stored forecast) and pairs first sold in the target year, for which
+    ``foreseen`` is false. Features: the quantity of the same fiscal month one
+    and two years earlier, the monthly mean of each of those years, how many
+    months of the last year had a sale, and what a pair of the same product and
+    of the same customer sold a month on average last year, which speaks for
+    pairs without history. ``label`` is the actual quantity of the target month
+    (0 when nothing was sold) and never enters a feature. Monthly demand per
+    pair is sparse, so the model estimates the mean: it is meant for squared
+    error and for totals over months or pairs, not for guessing which single
+    months will sell.
     """
-    pair = ["product_code", "customer_code"]
-    keys = [*pair, "fiscal_month"]
+    keys = [*PAIR, "fiscal_month"]
 
     def in_year(offset: int):
         return F.sum(F.when(F.col("fiscal_year") == target_year - offset, F.col("quantity")))
 
     # one pass over the series: a month's quantity in each of the three years (NULL: no sale row)
-    monthly = (
-        series.where(F.col("fiscal_year").between(target_year - 2, target_year))
-        .groupBy(*keys)
-        .agg(in_year(1).alias("same_month_1y"), in_year(2).alias("same_month_2y"), in_year(0).alias("label"))
+    monthly = series.groupBy(*keys).agg(
+        in_year(1).alias("same_month_1y"), in_year(2).alias("same_month_2y"), in_year(0).alias("label")
     )
-    per_pair = monthly.groupBy(*pair).agg(
+    sold = monthly.groupBy(*PAIR).agg(
         (F.sum("same_month_1y") / 12).alias("mean_month_1y"),
         (F.sum("same_month_2y") / 12).alias("mean_month_2y"),
         F.count("same_month_1y").cast("double").alias("active_months_1y"),
-        F.count("same_month_2y").alias("_months_2y"),
+        (F.count("same_month_1y") + F.count("same_month_2y") > 0).alias("_history"),
+    )
+    pairs = sold.join(planned.select(*PAIR, F.lit(True).alias("_planned")).distinct(), PAIR, "full_outer")
+    per_product = sold.groupBy("product_code").agg(F.avg("mean_month_1y").alias("product_mean_1y"))
+    per_customer = sold.groupBy("customer_code").agg(F.avg("mean_month_1y").alias("customer_mean_1y"))
+    grid = (
+        pairs.join(per_product, "product_code", "left")
+        .join(per_customer, "customer_code", "left")
+        .withColumn("foreseen", F.coalesce(F.col("_history"), F.lit(False)) | F.col("_planned").isNotNull())
+        .withColumn("fiscal_month", F.explode(F.sequence(F.lit(1), F.lit(12))))
+        .drop("_history", "_planned")
     )
-    with_history = per_pair.where((F.col("active_months_1y") > 0) | (F.col("_months_2y") > 0)).drop("_months_2y")
-    grid = with_history.withColumn("fiscal_month", F.explode(F.sequence(F.lit(1), F.lit(12))))
     rows = grid.join(monthly, keys, "left")
     return rows.fillna(0.0, subset=[*FORECAST_FEATURES, "label"]).withColumn("fiscal_year", F.lit(target_year))
 
 
 def train_demand_model(t: StarTables, train_year: int, start_month: int = FISCAL_START_MONTH):
-    """Fit a linear model of monthly demand on features of the two years before ``train_year``."""
-    train = demand_features(_monthly_series(t, start_month), train_year)
+    """Fit a linear model of monthly demand on what was known before ``train_year``."""
+    series, planned = _monthly_series(t, train_year, start_month), _stored_forecasts(t, train_year, start_month)
+    train = demand_features(series, train_year, planned).where("foreseen")
     assembled = VectorAssembler(inputCols=FORECAST_FEATURES, outputCol="features").transform(train)
     # few features: the normal equations give the exact ridge solution from one
     # distributed aggregate instead of one job per optimizer iteration; the rows
@@ -194,23 +228,22 @@ def demand_forecast_model(t: StarTables, target_year: int, start_month: int = FI
     """Forecast monthly demand of ``target_year`` per product and customer, beside the stored forecast.
 
     The model is trained on ``target_year - 1`` (its features come from the
-    two years before it) and applied to ``target_year``. Returns date,
-    product_code, customer_code, predicted_quantity, the stored forecast
-    (current forecasts, 0 when absent) and the actual quantity sold.
+    two years before it) and applied to ``target_year``, for every pair with
+    history, a stored forecast or a sale in it. Returns date, product_code,
+    customer_code, predicted_quantity, the stored forecast (current forecasts,
+    0 when absent) and the actual quantity sold, whose totals are those of all
+    current forecasts and sales of the year.
     """
-    series = _monthly_series(t, start_month)
     model = train_demand_model(t, target_year - 1, start_month)
+    stored = _stored_forecasts(t, target_year, start_month)
     scoring = VectorAssembler(inputCols=FORECAST_FEATURES, outputCol="features").transform(
-        demand_features(series, target_year)
+        demand_features(_monthly_series(t, target_year, start_month), target_year, stored)
     )
     predicted = model.transform(scoring).withColumn("predicted_quantity", F.greatest(F.col("prediction"), F.lit(0.0)))
     shift = (13 - start_month) % 12
     dated = predicted.withColumn(
         "date", F.add_months(F.make_date(F.lit(target_year), F.lit(1), F.lit(1)), F.col("fiscal_month") - 1 - shift)
     )
-    stored = current_forecasts(
-        t.fact_forecast_monthly, where=in_fiscal_period("date", target_year, start_month=start_month), start_month=start_month
-    ).select("date", "product_code", "customer_code", "forecast_quantity")
     out = dated.join(stored, ["date", "product_code", "customer_code"], "left")
     return out.select(
         "date",

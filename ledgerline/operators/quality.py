@@ -2,8 +2,8 @@
 
 Code checks are left joins against the dimension keys carrying a marker
 column; the dimension side is small and broadcast when its measured size
-allows. Each report reads a table once and computes all its counts in that
-single aggregation.
+allows. Rows are counted per key before their codes are looked up, so a code
+with very many rows is counted by many tasks.
 """
 
 from __future__ import annotations
@@ -87,30 +87,23 @@ def validate_lookup_tables(t: StarTables) -> DataFrame:
     results = []
     for name, key in LOOKUP_KEYS.items():
         df = getattr(t, name)
-        unknown_checks = []
-        if "product_code" in df.columns:
-            df = _flag_known(df, "product_code", t.dim_product, "product_code", "_known_product")
-            unknown_checks.append(~F.col("_known_product"))
-        if "customer_code" in df.columns:
-            df = _flag_known(df, "customer_code", t.dim_customer, "customer_code", "_known_customer")
-            unknown_checks.append(~F.col("_known_customer"))
-        if name == "fact_freight_cost":
-            df = _flag_known(df, "market", markets, "market", "_known_market")
-            unknown_checks.append(~F.col("_known_market"))
-        unknown = reduce(lambda a, b: a | b, unknown_checks)
-        base = getattr(t, name)
         per_key = (
-            df.withColumn("_null", _any_null(base))
+            df.withColumn("_null", _any_null(df))
             .withColumn("_range", F.coalesce(_out_of_range(name), F.lit(False)))
-            .withColumn("_unknown", unknown)
             .groupBy(*key)
             .agg(
                 F.count("*").alias("_rows"),
                 F.count(F.when(F.col("_null"), 1)).alias("_nulls"),
                 F.count(F.when(F.col("_range"), 1)).alias("_ranges"),
-                F.count(F.when(F.col("_unknown"), 1)).alias("_unknowns"),
             )
         )
+        unknown_checks = []
+        for column, dim in (("product_code", t.dim_product), ("customer_code", t.dim_customer), ("market", markets)):
+            if column in key:
+                per_key = _flag_known(per_key, column, dim, column, f"_known_{column}")
+                unknown_checks.append(~F.col(f"_known_{column}"))
+        unknown = reduce(lambda a, b: a | b, unknown_checks)
+        per_key = per_key.withColumn("_unknowns", F.when(unknown, F.col("_rows")).otherwise(F.lit(0)))
         totals = per_key.agg(
             F.sum(F.col("_rows") - 1).alias("duplicate_key"),
             F.sum("_nulls").alias("null_value"),

@@ -56,8 +56,10 @@ GROSS_SALES_COLUMNS = [
 def parse_customer_codes(codes: str | int | Iterable[int | str]) -> list[int]:
     """Customer codes from a list or a comma-separated text, each once, in first-seen order.
 
-    In a text, only tokens that are exactly the digits of a code count, as with
-    a membership test in a comma-separated list; other tokens match nothing.
+    In a comma-separated text, only tokens that are exactly the digits of a code
+    count, as with a membership test in such a list; other tokens match nothing.
+    A list may hold whole numbers of any type and texts of digits; anything else
+    in it raises ValueError.
     """
     if isinstance(codes, int):
         items: list[int | str] = [codes]
@@ -67,10 +69,11 @@ def parse_customer_codes(codes: str | int | Iterable[int | str]) -> list[int]:
         items = list(codes)
     seen: dict[int, None] = {}
     for item in items:
-        if isinstance(item, int):
-            seen.setdefault(item, None)
-        elif isinstance(item, str) and item.isdigit() and item.isascii() and str(int(item)) == item:
-            seen.setdefault(int(item), None)
+        digits = str(item) if not isinstance(item, bool) else ""
+        if digits.isdigit() and digits.isascii() and str(int(digits)) == digits:
+            seen.setdefault(int(digits), None)
+        elif not isinstance(codes, str):
+            raise ValueError(f"not a customer code: {item!r}")
     return list(seen)
 
 
@@ -94,6 +97,19 @@ def gross_sales(t: StarTables, *, where: Column | None = None, start_month: int
     )
 
 
+def priced_product_lines(
+    t: StarTables, product_columns: list[str], *, where: Column | None = None, start_month: int = FISCAL_START_MONTH
+) -> DataFrame:
+    """Priced current sales lines of known products, whoever the customer.
+
+    For reports that sum per customer: they join the customer table to the sums.
+    """
+    current = current_sales(t.fact_sales_monthly, where=where, start_month=start_month)
+    return priced_sales(current, t.fact_gross_price).join(
+        t.dim_product.select("product_code", *product_columns), "product_code"
+    )
+
+
 def gross_sales_with(
     t: StarTables,
     customer_columns: list[str],
@@ -107,11 +123,8 @@ def gross_sales_with(
     The ranking and mix reports need other attributes (region, division, ...)
     than :func:`gross_sales` shows; this keeps the same row set.
     """
-    current = current_sales(t.fact_sales_monthly, where=where, start_month=start_month)
-    return (
-        priced_sales(current, t.fact_gross_price)
-        .join(t.dim_product.select("product_code", *product_columns), "product_code")
-        .join(t.dim_customer.select("customer_code", *customer_columns), "customer_code")
+    return priced_product_lines(t, product_columns, where=where, start_month=start_month).join(
+        t.dim_customer.select("customer_code", *customer_columns), "customer_code"
     )
 
 
@@ -120,14 +133,9 @@ def customer_transactions(
     customer_code: int,
     fiscal_year: int,
     quarter: str,
-    limit: int | None = None,
     start_month: int = FISCAL_START_MONTH,
 ) -> DataFrame:
-    """Priced sales lines of one customer in one fiscal quarter.
-
-    ``limit`` optionally caps the listing; the cap is applied after ordering by
-    the line key so that it is repeatable.
-    """
+    """Priced sales lines of one customer in one fiscal quarter."""
     where = (F.col("customer_code") == F.lit(int(customer_code))) & in_fiscal_period(
         "date", fiscal_year, quarter, start_month
     )
@@ -135,12 +143,9 @@ def customer_transactions(
     lines = priced_sales(current, t.fact_gross_price).join(
         t.dim_product.select("product_code", "product", "variant"), "product_code"
     )
-    out = lines.select(
+    return lines.select(
         "date", "product_code", "product", "variant", "sold_quantity", "gross_price", "gross_price_total"
     )
-    if limit is not None:
-        out = out.orderBy("date", "product_code").limit(int(limit))
-    return out
 
 
 def yearly_gross_sales(t: StarTables, customer_code: int, start_month: int = FISCAL_START_MONTH) -> DataFrame:
@@ -336,6 +341,24 @@ def market_profitability(t: StarTables, *, where: Column | None = None, start_mo
     )
 
 
+def freight_cost_by_market(t: StarTables, start_month: int = FISCAL_START_MONTH) -> DataFrame:
+    """Freight and other costs per market and fiscal year: yearly rates times net sales, and their share of it.
+
+    Costs are NULL for a market and year without rates.
+    """
+    lines = net_lines(t, customer_columns=["market"], start_month=start_month)
+    per_market = lines.groupBy("market", "fiscal_year").agg(sum_amount("net").alias("net_sales"))
+    rates = t.fact_freight_cost.select("market", "fiscal_year", "freight_pct", "other_cost_pct")
+    cost = lambda rate: F.round(F.col("net_sales") * F.col(rate), 2).cast(TOTAL_AMOUNT)
+    costs = per_market.join(rates, ["market", "fiscal_year"], "left").select(
+        "market", "fiscal_year", "net_sales", cost("freight_pct").alias("freight_cost"), cost("other_cost_pct").alias("other_cost")
+    )
+    total = (F.col("freight_cost") + F.col("other_cost")).cast(TOTAL_AMOUNT)
+    return costs.withColumn("total_cost", total).withColumn(
+        "cost_share", F.try_divide(F.col("total_cost").cast("double"), F.col("net_sales").cast("double"))
+    )
+
+
 def _net_per(t: StarTables, fiscal_year: int, keys: list[str], start_month: int) -> DataFrame:
     where = in_fiscal_period("date", fiscal_year, start_month=start_month)
     lines = net_lines(t, customer_columns=["customer", "market"], where=where, start_month=start_month)

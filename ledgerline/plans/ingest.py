@@ -17,7 +17,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from ledgerline.functions.fiscal import FISCAL_START_MONTH, fiscal_month, fiscal_quarter, fiscal_year
 from ledgerline.operators.current import SALES_KEY, current_sales, latest_versions
 from ledgerline.operators.quality import normalize_code, sales_rejection_reason, tidy_name
-from ledgerline.plans.storage import ensure_checkpoint_dir, read_if_exists, replace_partitions, replace_table
+from ledgerline.plans.storage import read_if_exists, replace_partitions, replace_table, written_out
 from ledgerline.sources.schemas import DIM_CUSTOMER, DIM_PRODUCT, FACT_FORECAST_MONTHLY, FACT_SALES_MONTHLY
 from ledgerline.sources.tables import StarTables
 
@@ -42,6 +42,13 @@ class IngestResult:
     quarantine: DataFrame
 
 
+def _known_codes(t: StarTables, rows: DataFrame) -> DataFrame:
+    """Rows whose product and customer are in the dimensions."""
+    return rows.join(t.dim_product.select("product_code"), "product_code", "left_semi").join(
+        t.dim_customer.select("customer_code"), "customer_code", "left_semi"
+    )
+
+
 def clean_sales(
     t: StarTables, sales: DataFrame | None = None, start_month: int = FISCAL_START_MONTH
 ) -> IngestResult:
@@ -50,12 +57,15 @@ def clean_sales(
     product_code is trimmed and upper-cased; rows with a null code or quantity,
     or a code missing from its dimension, go to quarantine with their reason.
     Among valid rows the latest loaded_at wins, ties to the larger quantity.
+    Whether a code is known depends on the key alone, so versions are settled
+    first and only the winners are looked up in the dimensions.
     """
     checked = sales_rejection_reason(t, sales)
     raw_columns = FACT_SALES_MONTHLY.fieldNames()
     quarantine = checked.where(F.col("reason").isNotNull()).select(*raw_columns, "reason")
-    valid = checked.where(F.col("reason").isNull()).withColumn("product_code", F.col("_code"))
-    table = current_sales(valid, start_month=start_month).select(*CLEAN_SALES_COLUMNS)
+    raw = sales if sales is not None else t.fact_sales_monthly
+    coded = raw.withColumn("product_code", normalize_code("product_code"))
+    table = _known_codes(t, current_sales(coded, start_month=start_month)).select(*CLEAN_SALES_COLUMNS)
     return IngestResult(table=table, quarantine=quarantine)
 
 
@@ -84,7 +94,9 @@ def ingest_sales_monthly(
     return spark.read.schema(CLEAN_SALES_SCHEMA).parquet(table_path).select(*CLEAN_SALES_COLUMNS)
 
 
-def merge_versions(existing: DataFrame | None, batch: DataFrame, columns: list[str]) -> DataFrame:
+def merge_versions(
+    existing: DataFrame | None, batch: DataFrame, columns: list[str], start_month: int = FISCAL_START_MONTH
+) -> DataFrame:
     """Union a batch of versions with the existing rows of the same months and keep the winners.
 
     The winner per key has the latest loaded_at, ties to the larger quantity,
@@ -99,7 +111,7 @@ def merge_versions(existing: DataFrame | None, batch: DataFrame, columns: list[s
         merged = touched.unionByName(batch.select(*columns))
     out = latest_versions(merged, SALES_KEY)
     if "fiscal_year" in columns:
-        out = out.withColumn("fiscal_year", fiscal_year("date"))
+        out = out.withColumn("fiscal_year", fiscal_year("date", start_month))
     return out.select(*columns)
 
 
@@ -108,18 +120,22 @@ def upsert_versions(
     batch: DataFrame,
     table_path: str,
     schema: StructType,
+    start_month: int = FISCAL_START_MONTH,
 ) -> None:
     """Merge a batch of sales versions into the table at ``table_path``, rewriting only touched months.
 
-    The merged months are checkpointed to the shared folder before the
-    overwrite, so the write never reads the files it replaces.
+    The merged months are written to the shared folder before the overwrite,
+    so the write never reads the files it replaces. ``start_month`` must be the
+    one that the table was built with.
     """
     columns = schema.fieldNames()
     existing = read_if_exists(spark, table_path, schema)
-    merged = merge_versions(existing, batch, columns)
-    ensure_checkpoint_dir(spark)
-    frozen = _by_month(merged).checkpoint(eager=True)
-    replace_partitions(frozen, table_path, SALES_PARTITIONS if "fiscal_year" in columns else ["date"])
+    kept = batch.persist()
+    try:
+        with written_out(merge_versions(existing, kept, columns, start_month)) as merged:
+            replace_partitions(_by_month(merged), table_path, SALES_PARTITIONS if "fiscal_year" in columns else ["date"])
+    finally:
+        kept.unpersist()
 
 
 def upsert_sales_corrections(
@@ -129,6 +145,7 @@ def upsert_sales_corrections(
     table_path: str,
     quarantine_path: str,
     batch_id: str,
+    start_month: int = FISCAL_START_MONTH,
 ) -> DataFrame:
     """Merge newly loaded raw sales rows into the clean sales table in place.
 
@@ -137,10 +154,10 @@ def upsert_sales_corrections(
     batch), and each key keeps its latest version across table and batch.
     Applying the same batch again changes nothing. Returns the table read back.
     """
-    result = clean_sales(t, sales=batch)
+    result = clean_sales(t, sales=batch, start_month=start_month)
     quarantine = result.quarantine.withColumn("batch_id", F.lit(str(batch_id)))
     replace_partitions(quarantine, quarantine_path, ["batch_id"])
-    upsert_versions(spark, result.table, table_path, CLEAN_SALES_SCHEMA)
+    upsert_versions(spark, result.table, table_path, CLEAN_SALES_SCHEMA, start_month)
     return spark.read.schema(CLEAN_SALES_SCHEMA).parquet(table_path).select(*CLEAN_SALES_COLUMNS)
 
 
@@ -163,14 +180,16 @@ def clean_forecasts(t: StarTables, start_month: int = FISCAL_START_MONTH) -> Ing
     checked = flagged.withColumn("reason", reason)
     raw_columns = FACT_FORECAST_MONTHLY.fieldNames()
     quarantine = checked.where(F.col("reason").isNotNull()).select(*raw_columns, "reason")
-    valid = checked.where(F.col("reason").isNull()).withColumn("product_code", F.col("_code")).select(*raw_columns)
-    table = (
-        valid.distinct()
+    valid = t.fact_forecast_monthly.where(F.col("forecast_quantity").isNotNull())
+    sums = (
+        valid.withColumn("product_code", normalize_code("product_code"))
+        .select(*raw_columns)
+        .distinct()
         .groupBy(*SALES_KEY)
         .agg(F.sum("forecast_quantity").cast("long").alias("forecast_quantity"))
         .withColumn("fiscal_year", fiscal_year("date", start_month))
-        .select(*CLEAN_FORECAST_COLUMNS)
     )
+    table = _known_codes(t, sums).select(*CLEAN_FORECAST_COLUMNS)
     return IngestResult(table=table, quarantine=quarantine)
 
 

@@ -9,7 +9,6 @@ return the written table read back.
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,6 +80,10 @@ def run_gross_margin_by_product(spark: SparkSession, root: str) -> DataFrame:
     return revenue.gross_margin_by_product(_tables(spark, root))
 
 
+def run_freight_cost_by_market(spark: SparkSession, root: str) -> DataFrame:
+    return revenue.freight_cost_by_market(_tables(spark, root))
+
+
 def run_market_profitability(spark: SparkSession, root: str) -> DataFrame:
     return revenue.market_profitability(_tables(spark, root))
 
@@ -176,6 +179,11 @@ def run_forecast_accuracy_by_division(spark: SparkSession, root: str) -> DataFra
     return forecast.forecast_accuracy_by_division(_tables(spark, root))
 
 
+def run_forecast_accuracy_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Accuracy per market and month, computed from the written table of actuals beside forecasts."""
+    return forecast.forecast_accuracy_by_month(_tables(spark, root), run_actuals_forecast(spark, root))
+
+
 def run_forecast_bias_by_month(spark: SparkSession, root: str) -> DataFrame:
     return forecast.forecast_bias_by_month(_tables(spark, root))
 
@@ -364,24 +372,28 @@ def run_sql_fiscal_functions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_sql_report_functions(spark: SparkSession, root: str) -> DataFrame:
-    """Monthly gross sales of the default customers, called as a SQL table function."""
+    """Both report functions called from SQL: monthly gross sales of customers, and each division's top products."""
     register_report_functions(spark, _tables(spark, root))
     codes = ",".join(str(c) for c in DEFAULT_CUSTOMERS)
-    return spark.sql(f"SELECT * FROM monthly_gross_sales_of('{codes}')")
+    monthly = spark.sql(f"SELECT 'monthly_gross_sales' AS report, * FROM monthly_gross_sales_of('{codes}')")
+    top = spark.sql(f"SELECT 'top_products' AS report, * FROM top_products_per_division_of({DEFAULT_YEAR}, 3)")
+    return monthly.unionByName(top, allowMissingColumns=True)
 
 
 # Streams
 
 
-def _feed_source(root: str) -> tuple[str, str | None]:
+def _feed_source(spark: SparkSession, root: str) -> tuple[str, str | None]:
     """Folder and file-name pattern from which to stream the sales table.
 
     A table written by Spark is a folder and is streamed as such. A table kept
-    as a single local file is streamed from its parent folder, filtered to that
-    file's name.
+    as a single file is streamed from its parent folder, filtered to that
+    file's name. The table's own file system is asked which of the two it is.
     """
     table = f"{root.rstrip('/')}/fact_sales_monthly.parquet"
-    if os.path.isfile(table):
+    path = spark._jvm.org.apache.hadoop.fs.Path(table)
+    files = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    if files.getFileStatus(path).isFile():
         return root, "fact_sales_monthly.parquet"
     return table, None
 
@@ -389,7 +401,7 @@ def _feed_source(root: str) -> tuple[str, str | None]:
 def run_stream_sales_ingest(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     base = job_dir(spark, "stream_sales_ingest", root)
-    feed, pattern = _feed_source(root)
+    feed, pattern = _feed_source(spark, root)
     query = sales_stream.stream_sales_ingest(
         spark, t, feed, f"{base}/table", f"{base}/quarantine", f"{base}/checkpoint", file_pattern=pattern
     )
@@ -399,7 +411,7 @@ def run_stream_sales_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 def run_stream_late_arrivals(spark: SparkSession, root: str) -> DataFrame:
     base = job_dir(spark, "stream_late_arrivals", root)
-    feed, pattern = _feed_source(root)
+    feed, pattern = _feed_source(spark, root)
     query = sales_stream.stream_late_arrivals(
         spark, feed, f"{base}/alerts", f"{base}/checkpoint", late_after_days=DEFAULT_LATE_DAYS, file_pattern=pattern
     )
@@ -410,7 +422,7 @@ def run_stream_late_arrivals(spark: SparkSession, root: str) -> DataFrame:
 def run_stream_monthly_gross_sales(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     base = job_dir(spark, "stream_monthly_gross_sales", root)
-    feed, pattern = _feed_source(root)
+    feed, pattern = _feed_source(spark, root)
     query = sales_stream.stream_monthly_gross_sales(
         spark, t.fact_gross_price, feed, f"{base}/versions", f"{base}/totals", f"{base}/checkpoint",
         file_pattern=pattern,

@@ -9,6 +9,9 @@ from __future__ import annotations
 
 import hashlib
 import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -26,15 +29,28 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def job_dir(spark: SparkSession, name: str, source: str = "") -> str:
-    """A folder for one job's tables over one source folder, unique to this application.
+    """A lasting folder for one job's tables over one source folder.
 
-    Rerunning the job over the same source reuses the folder (and, for streams,
-    resumes from its checkpoint); another source gets its own folder.
+    A later run of the job over the same source, in this or another process,
+    finds the folder again, so a stream resumes from its checkpoint; another
+    source gets its own folder.
     """
     safe = re.sub(r"[^A-Za-z0-9_.-]", "_", name)
-    app = re.sub(r"[^A-Za-z0-9_.-]", "_", spark.sparkContext.applicationId)
-    digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
-    return f"{shared_dir(spark)}/ledgerline/{app}/{safe}-{digest}"
+    digest = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return f"{shared_dir(spark)}/ledgerline/{safe}-{digest}"
+
+
+@contextmanager
+def written_out(df: DataFrame) -> Iterator[DataFrame]:
+    """``df`` as a table written to a new folder under the shared one, which is deleted when the block ends."""
+    spark = df.sparkSession
+    folder = f"{shared_dir(spark)}/ledgerline/staging-{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    try:
+        yield spark.read.schema(df.schema).parquet(folder)
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
@@ -62,9 +78,7 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> Non
 def read_if_exists(spark: SparkSession, path: str, schema) -> DataFrame | None:
     """Read the Parquet table at ``path`` with ``schema``, or None if nothing was written there yet."""
     try:
-        df = spark.read.schema(schema).parquet(path)
-        df.inputFiles()
-        return df
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
             return None

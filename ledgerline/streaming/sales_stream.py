@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, DecimalType, IntegerType, LongType, StructField, StructType
 
-from ledgerline.functions.fiscal import fiscal_year
+from ledgerline.functions.fiscal import FISCAL_START_MONTH, fiscal_year
 from ledgerline.functions.money import line_total, sum_amount
 from ledgerline.operators.quality import MICROS_PER_DAY, lag_micros, whole_days
 from ledgerline.plans.ingest import CLEAN_SALES_SCHEMA, clean_sales, upsert_versions
-from ledgerline.plans.storage import ensure_checkpoint_dir, replace_partitions
+from ledgerline.plans.storage import replace_partitions
 from ledgerline.sources.schemas import FACT_SALES_MONTHLY
 from ledgerline.sources.tables import StarTables
 
@@ -71,6 +71,7 @@ def stream_sales_ingest(
     max_files_per_trigger: int | None = None,
     file_pattern: str | None = None,
     available_now: bool = True,
+    start_month: int = FISCAL_START_MONTH,
 ) -> StreamingQuery:
     """Upsert each micro-batch of the raw feed into the clean sales table.
 
@@ -79,12 +80,10 @@ def stream_sales_ingest(
     Invalid rows go to the quarantine, one partition per micro-batch id, which
     a replay of the batch overwrites rather than duplicates.
     """
-    ensure_checkpoint_dir(spark)
-
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        result = clean_sales(t, sales=batch)
+        result = clean_sales(t, sales=batch, start_month=start_month)
         replace_partitions(result.quarantine.withColumn("batch_id", F.lit(int(batch_id))), quarantine_path, ["batch_id"])
-        upsert_versions(spark, result.table, table_path, CLEAN_SALES_SCHEMA)
+        upsert_versions(spark, result.table, table_path, CLEAN_SALES_SCHEMA, start_month)
 
     feed = read_sales_feed(spark, feed_path, max_files_per_trigger, file_pattern)
     writer = feed.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint_path)
@@ -145,7 +144,6 @@ def stream_monthly_gross_sales(
     replaces the older one's contribution however late it arrives, and a
     replayed batch rewrites the same totals.
     """
-    ensure_checkpoint_dir(spark)
     price = prices.select("product_code", "fiscal_year", "gross_price")
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
@@ -164,7 +162,7 @@ def stream_monthly_gross_sales(
             .groupBy("date", "customer_code")
             .agg(sum_amount("line_total").alias("monthly_gross_sales_amount"))
         )
-        replace_partitions(totals.checkpoint(eager=True), totals_path, ["date"])
+        replace_partitions(totals, totals_path, ["date"])
 
     feed = read_sales_feed(spark, feed_path, max_files_per_trigger, file_pattern)
     writer = feed.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint_path)

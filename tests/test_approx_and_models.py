@@ -111,7 +111,7 @@ def test_demand_model_beats_naive_forecasts_on_a_held_out_year(t):
     out = models.demand_forecast_model(t, 2024).toPandas()
     assert (out.predicted_quantity >= 0).all()
     assert out.groupby(["product_code", "customer_code"]).size().eq(12).all()
-    history = models.demand_features(models._monthly_series(t, 9), 2024).toPandas()
+    history = models.demand_features(models._monthly_series(t, 2024, 9), 2024, models._stored_forecasts(t, 2024, 9)).toPandas()
     actual = out.sold_quantity.astype(float)
 
     def rmse(pred):

@@ -30,9 +30,10 @@ def test_customer_transactions_quarter_boundary(t):
     assert revenue.customer_transactions(t, 2, 2021, "q4").count() == 0
 
 
-def test_customer_transactions_limit_is_repeatable(t):
-    rows = revenue.customer_transactions(t, 1, 2021, "Q4", limit=1).collect()
-    assert [r.product_code for r in rows] == ["P1"]
+def test_a_list_of_codes_may_not_hold_anything_else():
+    assert revenue.parse_customer_codes([1, "2", Decimal(3), 1]) == [1, 2, 3]
+    with pytest.raises(ValueError):
+        revenue.parse_customer_codes([1, "x"])
 
 
 def test_yearly_gross_sales_sums_then_rounds(t):
