@@ -104,7 +104,7 @@ def with_next(docs: DataFrame, order_col: str, value: Column, name: str, *, rows
     splits = [-math.inf, *sorted(set(bounds)), math.inf]
     if len(splits) == 2:
         splits.insert(1, 0.0)
-    order = F.col(order_col).cast("double")
+    order = F.coalesce(F.col(order_col).cast("double"), F.lit(math.nan))
     ranged = Bucketizer(splits=splits, inputCol="_order", outputCol="_range", handleInvalid="keep").transform(
         docs.withColumn("_value", value).withColumn("_order", order).withColumn("_tie", F.xxhash64("_value"))
     ).drop("_order")

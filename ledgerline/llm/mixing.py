@@ -48,19 +48,21 @@ def source_targets(totals: DataFrame, weights: tuple[float, ...], share: float,
 def fit_lengths(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
     """How many documents of each length to take, at most ``counts``, for a sum as near below ``budget`` as there is.
 
-    Each length first gives its even share. The words that rounding leaves,
-    cut down to a few documents' worth, are filled by bounded knapsack: a
-    dynamic program over reachable sums that remembers how each was reached.
+    Each length first gives its even share of all but a few documents' worth.
+    The rest is filled by bounded knapsack: a dynamic program over reachable
+    sums that remembers how each was reached.
     """
     total = int(lengths @ counts)
     if budget >= total:
         return counts.copy()
-    taken = (counts * (budget / total)).astype(np.int64) if total else np.zeros_like(counts)
+    slack = 4 * int(lengths.max())
+    share = max(budget - slack, 0) / total
+    taken = (counts * share).astype(np.int64)
     left = budget - int(lengths @ taken)
     mixed_up = np.random.default_rng(len(lengths)).random(len(lengths))
-    order = np.lexsort((mixed_up, taken - counts * (budget / max(total, 1))))
+    order = np.lexsort((mixed_up, taken - counts * share))
     order = order[taken[order] < counts[order]]
-    more = order[np.cumsum(lengths[order]) <= left - 2 * int(lengths.max(initial=0))]
+    more = order[np.cumsum(lengths[order]) <= left - slack]
     taken[more] += 1
     left -= int(lengths[more].sum())
     # bounded knapsack over what is left: bundles of 1, 2, 4, ... documents of a length

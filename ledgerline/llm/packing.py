@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -25,6 +26,9 @@ from ledgerline.llm.words import whole_text
 #: Pieces packed together in one task: enough to fill sequences well, few enough for a task's memory.
 PACK_PIECES = 20_000
 
+#: Bins tried as givers in one step of the local search, and documents of a bin that may leave in pairs.
+SOURCES, PAIRED = 8, 32
+
 
 def tokenized_pieces(
     docs: DataFrame,
@@ -105,46 +109,53 @@ def best_fit(lengths: np.ndarray, capacity: int) -> list[list[int]]:
     return bins
 
 
+def _best_exchange(source, targets, bins, fills, lengths, capacity) -> tuple[int, tuple | None]:
+    """The exchange that moves most tokens from ``source`` into one of ``targets``: (tokens, (out, back, target))."""
+    room = capacity - fills[targets]
+    items = np.array([i for b in targets for i in bins[b]], np.int64)
+    holder = np.repeat(targets, [len(bins[b]) for b in targets])
+    own = sorted(bins[source], key=lambda i: -lengths[i])
+    best: tuple[int, tuple | None] = (0, None)
+    for out in [(i,) for i in own] + list(combinations(own[:PAIRED], 2)):
+        n = int(lengths[list(out)].sum())
+        if n <= best[0]:
+            continue
+        if len(out) == 1 and (fits := np.flatnonzero(room >= n)).size:
+            best = (n, (out, None, int(targets[fits[np.argmin(room[fits])]])))
+            continue
+        gain = n - lengths[items]
+        gain[gain > capacity - fills[holder]] = 0
+        if gain.max() > best[0]:
+            k = int(np.argmax(gain))
+            best = (int(gain[k]), (out, int(items[k]), int(holder[k])))
+    return best
+
+
 def empty_by_swaps(bins: list[list[int]], lengths: np.ndarray, capacity: int) -> list[list[int]]:
     """Fewer bins by local search among the underfull ones.
 
-    The emptiest bin gives its documents away: one moves into a bin with room
-    for it, or one or two change places with a single shorter document there.
-    Each exchange makes the fuller bin fuller, so the sum of squared fills
-    rises and the search ends; it stops early at the fewest bins possible.
+    One of the emptiest bins gives tokens to a fuller one: a document moves
+    there, or one or two documents change places with a single shorter one.
+    Each exchange raises the sum of squared fills, so the search ends; it stops
+    early at the fewest bins possible, or when the others have no room left for
+    what the emptiest holds.
     """
     least = -(-int(lengths.sum()) // capacity)
+    bins = [list(b) for b in bins]
     fills = np.array([int(lengths[b].sum()) for b in bins], np.int64)
     live = len(bins)
     while live > least:
-        open_bins = np.flatnonzero((fills < capacity) & (fills > 0))
-        if len(open_bins) < 2:
+        underfull = np.flatnonzero((fills < capacity) & (fills > 0))
+        underfull = underfull[np.argsort(fills[underfull], kind="stable")]
+        if len(underfull) < 2 or (capacity - fills[underfull[1:]]).sum() < fills[underfull[0]]:
             break
-        source = int(open_bins[np.argmin(fills[open_bins])])
-        others = open_bins[open_bins != source]
-        room = capacity - fills[others]
-        if room.sum() < fills[source]:
-            break  # the others can't take what it holds
-        items = np.array([i for b in others for i in bins[b]], np.int64)
-        holder = np.repeat(others, [len(bins[b]) for b in others])
-        own = sorted(bins[source], key=lambda i: -lengths[i])
-        best = (0, None)
-        given = [(i,) for i in own] + [(i, j) for k, i in enumerate(own[:64]) for j in own[k + 1 : 64]]
-        for out in given:
-            n = int(lengths[list(out)].sum())
-            if n <= best[0]:
-                continue
-            if len(out) == 1 and (fits := others[room >= n]).size:
-                best = (n, (out, None, int(fits[np.argmin(capacity - fills[fits])])))
-                continue
-            gain = n - lengths[items]
-            gain[(gain <= 0) | (gain > capacity - fills[holder])] = 0
-            if len(gain) and gain.max() > best[0]:
-                k = int(np.argmax(gain))
-                best = (int(gain[k]), (out, int(items[k]), int(holder[k])))
-        if not best[1]:
+        for k, source in enumerate(underfull[: min(SOURCES, len(underfull) - 1)].tolist()):
+            gain, exchange = _best_exchange(source, underfull[k + 1 :], bins, fills, lengths, capacity)
+            if exchange:
+                break
+        else:
             break
-        gain, (out, back, to) = best
+        out, back, to = exchange
         bins[source] = [i for i in bins[source] if i not in out] + ([] if back is None else [back])
         bins[to] = [i for i in bins[to] if i != back] + list(out)
         fills[source] -= gain
