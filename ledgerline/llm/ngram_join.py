@@ -138,13 +138,12 @@ def _search_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
     def search(rows: pa.Table) -> list[tuple[int, int]]:
         keys = rows["block"].to_numpy()
-        docs, raw = rows["doc"].to_numpy(), rows["shingles"].to_pylist()
+        docs, texts = rows["doc"].to_numpy(), rows["body"].to_pylist()
         edges = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist(), len(keys)]
         links = []
         for a, b in zip(edges, edges[1:]):
             if b - a > 1:
-                sizes = np.array([len(r) // 8 for r in raw[a:b]], np.int64)
-                links += links_in_block(docs[a:b], np.frombuffer(b"".join(raw[a:b]), np.uint64), sizes)
+                links += links_in_block(docs[a:b], *shingle_sets(texts[a:b]))
         return links
 
     waiting: list[pa.Table] = []
@@ -192,19 +191,22 @@ def near_duplicate_groups(docs: DataFrame, *, id_col: str = "doc_id", text_col:
                 order = np.lexsort((shingles, often[(shingles >> np.uint64(64 - bits)).astype(np.int64)], row))
                 looked_at = sizes - -(-sizes * LEAST_PERCENT // 100) + 1
                 order = order[np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes) < looked_at[row]]
+                row = row[order]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(shingles[order].view(np.int64)), pa.array(docs[block][row[order]])], names=["shingle", "doc"]
+                    [pa.array(shingles[order].view(np.int64)), pa.array(docs[block][row]), pa.array(sizes[row], pa.int32())],
+                    names=["shingle", "doc", "size"],
                 )
 
-    # a block is named after the smallest document that has one of the shingles in question
-    holders = Window.partitionBy("shingle").orderBy("doc")
-    smallest = F.first("doc").over(holders.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    # A block takes its name from one of the documents that share a shingle. Sets that overlap enough are of similar
+    # size, so a document whose neighbours in order of size are too small and too large has no partner here.
+    holders = Window.partitionBy("shingle").orderBy("size", "doc")
+    smaller, larger = F.lag("size").over(holders), F.lead("size").over(holders)
     met = (
         bodies.select("doc", "body")
-        .mapInArrow(rarest, "shingle long, doc long")
-        .withColumn("block", smallest)
-        .withColumn("_next", F.lead("doc").over(holders))
-        .where((F.col("block") < F.col("doc")) | (F.col("_next") > F.col("doc")))
+        .mapInArrow(rarest, "shingle long, doc long, size int")
+        .withColumn("block", F.first("doc").over(holders.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        .withColumn("_near", (100 * smaller >= LEAST_PERCENT * F.col("size")) | (100 * F.col("size") >= LEAST_PERCENT * larger))
+        .where("_near")
         .select("doc", "block")
         .distinct()
     )
@@ -219,27 +221,9 @@ def near_duplicate_groups(docs: DataFrame, *, id_col: str = "doc_id", text_col:
         .agg(F.collect_list(F.xxhash64("block", F.least("_own", "_other"), F.greatest("_own", "_other"))).alias("blocks"))
     )
 
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            docs, blocks = batch.column(0).to_numpy(), batch.column(2).to_pylist()
-            for block, shingles, sizes in _sets(batch, 1):
-                ends = np.cumsum(sizes).tolist()
-                doc, key, held = [], [], []
-                for i, end in enumerate(ends):
-                    own = shingles[end - sizes[i] : end].tobytes()
-                    for b in blocks[block.start + i]:
-                        doc.append(docs[block.start + i])
-                        key.append(b)
-                        held.append(own)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(key, pa.int64()), pa.array(doc, pa.int64()), pa.array(held, pa.binary())],
-                    names=["block", "doc", "shingles"],
-                )
-
     links = (
         bodies.join(tiles, "doc")
-        .select("doc", "body", "blocks")
-        .mapInArrow(sets, "block long, doc long, shingles binary")
+        .select(F.explode("blocks").alias("block"), "doc", "body")
         .repartition("block")
         .sortWithinPartitions("block", "doc")
         .mapInArrow(_search_blocks, "a long, b long")
