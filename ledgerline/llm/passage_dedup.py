@@ -82,7 +82,7 @@ def _send_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             at, hashes = _anchors(units, row, place, lengths)
             own = shared.slice(block.start, len(lengths))
             # a shared hash counts only in the documents that were told of it, but telling others apart is not needed
-            at = at[np.isin(hashes, own.flatten().to_numpy(zero_copy_only=False).view(np.uint64))]
+            at = at[np.isin(repeats.short(hashes), own.flatten().to_numpy(zero_copy_only=False).view(np.uint64))]
             near = np.zeros(len(units) + PERIOD, bool)
             for back in range(PERIOD):
                 near[np.maximum(at - back, 0)] = True
@@ -112,7 +112,7 @@ def _send_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             )
 
 
-def _cut(body: str, spans: list[dict] | None) -> tuple[int, int, int, str]:
+def _cut(body: str, spans: list[dict]) -> tuple[int, int, int, str]:
     if not spans:
         return 0, 0, 0, body
     words = _WORD.findall(body)

@@ -63,12 +63,18 @@ def blocks_of(lengths: np.ndarray, most: int) -> list[slice]:
     return [slice(a, b) for a, b in zip(edges, edges[1:]) if b > a]
 
 
+def short(hashes: np.ndarray) -> np.ndarray:
+    """Anchor hashes cut to 48 bits, which take less room; a chance match only means a place looked at in vain."""
+    return hashes >> np.uint64(16)
+
+
 def anchor_rows(hashes: np.ndarray, docs: np.ndarray) -> pa.RecordBatch:
     """What a block of documents tells others about its anchors (``ANCHOR_SCHEMA``).
 
     Of the documents here that share an anchor, the smallest asks on behalf of
     all; the others already know, and travel under keys of their own.
     """
+    hashes = short(hashes)
     order = np.lexsort((docs, hashes))
     hashes, docs = hashes[order], docs[order]
     fresh = np.ones(len(hashes), bool)
@@ -122,17 +128,17 @@ def runs(breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def repeated_spans(spans: DataFrame) -> DataFrame:
-    """Per (doc, tie): spans, the (start, length) pairs that repeat a document with a smaller id."""
+    """Per doc: spans, the places (tie, start, length) that repeat a document with a smaller id."""
     group = Window.partitionBy("key").orderBy("doc").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     repeats = F.col("known") | (F.first("doc").over(group) < F.col("doc"))
     return collected_spans(spans.withColumn("_repeats", repeats).where("_repeats"))
 
 
 def collected_spans(spans: DataFrame) -> DataFrame:
-    return spans.groupBy("doc", "tie").agg(F.collect_list(F.struct("start", "length")).alias("spans"))
+    return spans.groupBy("doc").agg(F.collect_list(F.struct("tie", "start", "length")).alias("spans"))
 
 
-def removed_mask(spans: list[dict] | None, n: int) -> np.ndarray:
+def removed_mask(spans: list[dict], n: int) -> np.ndarray:
     """Which of a document's ``n`` units lie in any of the spans."""
     edge = np.zeros(n + 1, np.int64)
     if spans:
@@ -149,7 +155,9 @@ def without_spans(bodies: DataFrame, spans: DataFrame, id_kind: str, cut) -> Dat
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             docs, bodies, spans = (batch.column(k).to_pylist() for k in (0, 2, 3))
-            made = [cut(b, s) for b, s in zip(bodies, spans)]
+            ties = batch.column(1).to_pylist()
+            own = [[s for s in found or () if s["tie"] == tie] for found, tie in zip(spans, ties)]
+            made = [cut(b, s) for b, s in zip(bodies, own)]
             counts = [pa.array([m[k] for m in made], pa.int64()) for k in range(3)]
             yield pa.RecordBatch.from_arrays(
                 [
@@ -161,6 +169,7 @@ def without_spans(bodies: DataFrame, spans: DataFrame, id_kind: str, cut) -> Dat
                 names=["doc", "tie", "n_units", "n_removed", "n_spans", "kept"],
             )
 
-    joined = bodies.join(spans, ["doc", "tie"], "left").select("doc", "tie", "body", "spans")
+    # by doc alone, like the join before it, so that the texts move once for both
+    joined = bodies.join(spans, "doc", "left").select("doc", "tie", "body", "spans")
     cleaned = joined.mapInArrow(remove, f"doc long, tie int, n_units long, n_removed long, n_spans long, kept {kind}")
     return cleaned.withColumn("doc", F.col("doc").cast(id_kind))

@@ -73,7 +73,7 @@ def _send_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         docs, ties, shared = batch.column(0).to_numpy(), batch.column(1).to_numpy(), batch.column(3)
         for block, raw, at, files, row in _blocks(batch, 2):
             own = shared.slice(block.start, block.stop - block.start)
-            some = np.isin(files, own.flatten().to_numpy(zero_copy_only=False).view(np.uint64))
+            some = np.isin(repeats.short(files), own.flatten().to_numpy(zero_copy_only=False).view(np.uint64))
             at, files, row = at[some], files[some], row[some]
             if not len(at):
                 continue
@@ -108,7 +108,32 @@ def _send_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def repeated_in_shard(pieces: list[bytes], docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of windows that a smaller document in the shard has too: piece number, first window, number of windows."""
+    """Runs of windows that a smaller document in the shard has too: piece number, first window, number of windows.
+
+    Equal pieces enter the suffix array once, for the smallest document that
+    has them, and what is found holds for all of them.
+    """
+    number: dict[bytes, int] = {}
+    same_as = np.array([number.setdefault(p, len(number)) for p in pieces])
+    owner = np.full(len(number), repeats.NO_ID)
+    np.minimum.at(owner, same_as, docs)
+    piece, first, count = _repeated_windows(list(number), owner)
+    # the owner of a piece keeps what only it has; its other holders repeat the owner from end to end
+    copies = np.flatnonzero(docs > owner[same_as])
+    whole = np.array([len(pieces[i]) - WINDOW + 1 for i in copies.tolist()], np.int64)
+    holders = np.flatnonzero(docs == owner[same_as])
+    holders = holders[np.argsort(same_as[holders], kind="stable")]
+    begin, end = (np.searchsorted(same_as[holders], piece, side) for side in ("left", "right"))
+    times = end - begin
+    at = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times) + np.repeat(begin, times)
+    return (
+        np.concatenate([copies, holders[at]]),
+        np.concatenate([np.zeros(len(copies), np.int64), np.repeat(first, times)]),
+        np.concatenate([whole, np.repeat(count, times)]),
+    )
+
+
+def _repeated_windows(pieces: list[bytes], docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     lengths = np.array([len(p) for p in pieces], np.int64)
     text = b"\0".join(pieces) + b"\0"
     ends = np.cumsum(lengths + 1) - 1  # where the separators stand
@@ -187,7 +212,7 @@ def remove_repeated_substrings(docs: DataFrame, *, id_col: str = "doc_id", text_
     )
 
 
-def _cut(body: bytes, spans: list[dict] | None) -> tuple[int, int, int, bytes]:
+def _cut(body: bytes, spans: list[dict]) -> tuple[int, int, int, bytes]:
     if not spans:
         return len(body), 0, 0, body
     gone = repeats.removed_mask(spans, len(body))
