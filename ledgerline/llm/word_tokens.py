@@ -9,6 +9,7 @@ word-start mark of a piece vocabulary inside the text) are encoded whole.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Sequence
@@ -20,6 +21,9 @@ import numpy as np
 MEMO_WORDS = 1_000_000
 MEMO_CHARS = 48
 
+#: How byte-level vocabularies of this family split a text before merging.
+BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 _SPACES_AND_WORD = re.compile(r"[ \t-\r]*[^ \t-\r]+|[ \t-\r]+")
 _SPACE_RUN = re.compile(r"[ \t-\r]{2}|[\t\x0b-\r\0]")
 # Characters that only some libraries count as white space; the second form is such a one next to ordinary space.
@@ -28,6 +32,31 @@ _UNSURE_RUN = re.compile("[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202
 _BLANKS_AND_WORD = re.compile(r" *[^ ]+| +")
 
 
+def _same_ranks(tokenizer):
+    """A tiktoken encoder with the vocabulary of a byte-level BPE tokenizer, or None if that would not be the same.
+
+    It is the same if ids follow the order of merges and the text is split by
+    the usual byte-level pattern, without a normalizer.
+    """
+    import tiktoken
+
+    spec = json.loads(tokenizer.to_str())
+    split, model = spec["pre_tokenizer"] or {}, spec["model"]
+    if spec["normalizer"] or split.get("type") != "ByteLevel" or not split["use_regex"] or split["add_prefix_space"]:
+        return None
+    merges = ["".join(m) if isinstance(m, list) else m.replace(" ", "") for m in model["merges"]]
+    vocabulary = model["vocab"]
+    if model["type"] != "BPE" or any(vocabulary.get(m) != 256 + i for i, m in enumerate(merges)):
+        return None
+    # printable bytes stand for themselves in the vocabulary, the others for characters from 256 on
+    printable = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
+    others = [b for b in range(256) if b not in set(printable)]
+    byte = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+    special = {t.content for t in tokenizer.get_added_tokens_decoder().values()}
+    ranks = {bytes(byte[c] for c in word): i for word, i in vocabulary.items() if word not in special}
+    return tiktoken.Encoding("words", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
 class WordTokens:
     """Token ids of texts by a tokenizer file: ``.json`` (tokenizers) or ``.model`` (sentencepiece).
 
@@ -60,6 +89,8 @@ class WordTokens:
                 "a", add_special_tokens=False
             ).ids
             self.split = self._bare_words if drops else self._spaced_words
+            self.fast = None if drops else _same_ranks(self.model)
+            self.special = [t.content for t in self.model.get_added_tokens_decoder().values()]
         self._forget()
 
     def _forget(self) -> None:
@@ -73,6 +104,15 @@ class WordTokens:
             return self.model.encode(texts, num_threads=1)
         return [e.ids for e in self.model.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _encode_new(self, words: list[str]) -> list[list[int]]:
+        """Ids of words not met before; the same as ``_encode``, faster for byte-level vocabularies."""
+        if self.pieces or self.fast is None:
+            return self._encode(words)
+        plain = [not any(s in w for s in self.special) for w in words]
+        others = iter(self._encode([w for w, p in zip(words, plain) if not p]))
+        encode = self.fast.encode_ordinary
+        return [encode(w) if p else next(others) for w, p in zip(words, plain)]
+
     @staticmethod
     def _bare_words(text: str) -> list[str] | None:
         return None if _UNSURE.search(text) else text.split()
@@ -116,7 +156,7 @@ class WordTokens:
         missing = list({p for p, code in zip(parts, found) if code is None}) if None in found else []
         passing = [p for p in missing if len(p) > MEMO_CHARS or p in whole]
         if missing:
-            ids = self._encode(missing)
+            ids = self._encode_new(missing)
             lengths = np.fromiter(map(len, ids), np.int64, len(ids))
             new = np.fromiter((i for x in ids for i in x), np.uint32, int(lengths.sum()))
             self.codes.update(zip(missing, range(len(self.lengths), len(self.lengths) + len(missing))))
