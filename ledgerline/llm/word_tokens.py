@@ -14,6 +14,7 @@ import os
 import re
 from collections.abc import Sequence
 from functools import lru_cache
+from itertools import chain, compress
 
 import numpy as np
 
@@ -30,9 +31,27 @@ _SPACE_RUN = re.compile(r"[ \t-\r]{2}|[\t\x0b-\r\0]")
 _UNSURE = re.compile("[\x1c-\x1f]")
 _UNSURE_RUN = re.compile("[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000][ \t-\r]")
 _BLANKS_AND_WORD = re.compile(r" *[^ ]+| +")
+_PLAIN_WORD = re.compile(r" ?\S+")
+# Western European letters up to an unaccented one, then punctuation: every tokenizer splits such a word in these two.
+_LETTERS_AND_MARKS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]*[A-Za-z])([!-/:-@\[-`{-~]*)")
 
 
-def _same_ranks(tokenizer):
+def _vocabulary_bytes(spec: dict, first_merge: int) -> dict[str, bytes] | None:
+    """Each entry of a byte-level BPE vocabulary as the bytes it stands for, or None if ids do not follow the merges."""
+    model = spec["model"]
+    merges = ["".join(m) if isinstance(m, list) else m.replace(" ", "") for m in model["merges"]]
+    if model["type"] != "BPE" or any(model["vocab"].get(m) != first_merge + i for i, m in enumerate(merges)):
+        return None
+    # printable bytes stand for themselves in the vocabulary, the others for characters from 256 on
+    printable = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
+    others = [b for b in range(256) if b not in set(printable)]
+    byte = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+    special = {t["content"] for t in spec["added_tokens"]}
+    suffix = model["end_of_word_suffix"] or ""
+    return {w: bytes(byte[c] for c in w.removesuffix(suffix)) for w in model["vocab"] if w not in special}
+
+
+def _same_ranks(spec: dict):
     """A tiktoken encoder with the vocabulary of a byte-level BPE tokenizer, or None if that would not be the same.
 
     It is the same if ids follow the order of merges and the text is split by
@@ -40,23 +59,54 @@ def _same_ranks(tokenizer):
     """
     import tiktoken
 
-    spec = json.loads(tokenizer.to_str())
-    split, model = spec["pre_tokenizer"] or {}, spec["model"]
+    split = spec["pre_tokenizer"] or {}
     if spec["normalizer"] or split.get("type") != "ByteLevel" or not split["use_regex"] or split["add_prefix_space"]:
         return None
-    merges = ["".join(m) if isinstance(m, list) else m.replace(" ", "") for m in model["merges"]]
-    vocabulary = model["vocab"]
-    if model["type"] != "BPE" or any(vocabulary.get(m) != 256 + i for i, m in enumerate(merges)):
+    if (stands_for := _vocabulary_bytes(spec, 256)) is None:
         return None
-    # printable bytes stand for themselves in the vocabulary, the others for characters from 256 on
-    printable = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
-    others = [b for b in range(256) if b not in set(printable)]
-    byte = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
-    special = {t.content for t in tokenizer.get_added_tokens_decoder().values()}
-    ranks = {bytes(byte[c] for c in word): i for word, i in vocabulary.items() if word not in special}
+    ranks = {raw: spec["model"]["vocab"][w] for w, raw in stands_for.items()}
     return tiktoken.Encoding("words", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+def _lower_case_ranks(spec: dict):
+    """A tiktoken encoder for single words of a lower-case BPE vocabulary with word ends, or None if it has no such.
+
+    Capitals are free in such a vocabulary, so one marks the end of a word:
+    "the" is encoded as "thE", and the entry "he</w>" is known as "hE".
+    """
+    import tiktoken
+
+    suffix = spec["model"].get("end_of_word_suffix")
+    steps = (spec["normalizer"] or {}).get("normalizers", [])
+    if not suffix or {"type": "Lowercase"} not in steps or (stands_for := _vocabulary_bytes(spec, 512)) is None:
+        return None
+    ranks = {}
+    for word, raw in stands_for.items():
+        if word.endswith(suffix):
+            if raw[-1:].isalpha() and raw == raw.lower():
+                ranks[raw[:-1] + raw[-1:].upper()] = spec["model"]["vocab"][word]
+        elif raw == raw.lower():
+            ranks[raw] = spec["model"]["vocab"][word]
+    return tiktoken.Encoding("lower-case words", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
+def _encode_joined(encoder, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of many words in one call, and the number of ids of each.
+
+    Line ends keep the words apart: these split off as tokens of their own,
+    since no word is empty or has white space but for one blank before it.
+    """
+    ids = encoder.encode_to_numpy("\n".join([*words, ""]))
+    ends = np.flatnonzero(ids == encoder.encode_single_token("\n"))
+    return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+
+
+def _stretches(pool: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The given stretches of ``pool``, one after another."""
+    before = np.cumsum(lengths) - lengths
+    return pool[np.repeat(starts - before, lengths) + np.arange(lengths.sum())]
+
+
 class WordTokens:
     """Token ids of texts by a tokenizer file: ``.json`` (tokenizers) or ``.model`` (sentencepiece).
 
@@ -71,6 +121,7 @@ class WordTokens:
             import sentencepiece
 
             self.model = sentencepiece.SentencePieceProcessor(model_file=path)
+            self.fast = self.lower = None
             vocabulary = (self.model.id_to_piece(i) for i in range(self.model.get_piece_size()))
             # "a  b" must keep both blanks, and no piece may run on into the next word
             self.by_word = not any("▁" in p.lstrip("▁") for p in vocabulary) and len(
@@ -89,7 +140,9 @@ class WordTokens:
                 "a", add_special_tokens=False
             ).ids
             self.split = self._bare_words if drops else self._spaced_words
-            self.fast = None if drops else _same_ranks(self.model)
+            spec = json.loads(self.model.to_str())
+            self.fast = None if drops else _same_ranks(spec)
+            self.lower = _lower_case_ranks(spec) if drops else None
             self.special = [t.content for t in self.model.get_added_tokens_decoder().values()]
         self._forget()
 
@@ -104,14 +157,40 @@ class WordTokens:
             return self.model.encode(texts, num_threads=1)
         return [e.ids for e in self.model.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _encode_new(self, words: list[str]) -> list[list[int]]:
-        """Ids of words not met before; the same as ``_encode``, faster for byte-level vocabularies."""
-        if self.pieces or self.fast is None:
-            return self._encode(words)
-        plain = [not any(s in w for s in self.special) for w in words]
-        others = iter(self._encode([w for w, p in zip(words, plain) if not p]))
-        encode = self.fast.encode_ordinary
-        return [encode(w) if p else next(others) for w, p in zip(words, plain)]
+    def _encode_new(self, words: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """Words not met before, in the order encoded, all their ids, and the number of ids of each.
+
+        The same as ``_encode``, faster for byte-level vocabularies.
+        """
+        done, others = [], words
+        ids, lengths = np.zeros(0, np.uint32), np.zeros(0, np.int64)
+        if self.fast is not None:
+            easy = [bool(_PLAIN_WORD.fullmatch(w)) and not any(s in w for s in self.special) for w in words]
+            done, others = list(compress(words, easy)), [w for w, e in zip(words, easy) if not e]
+            ids, lengths = _encode_joined(self.fast, done)
+        elif self.lower is not None:
+            split = list(map(_LETTERS_AND_MARKS.fullmatch, words))
+            done, others = list(compress(words, split)), [w for w, s in zip(words, split) if not s]
+            ids, lengths = self._encode_lower([s.groups() for s in split if s])
+        rest = self._encode(others)
+        return (
+            [*done, *others],
+            np.concatenate([ids, np.fromiter(chain.from_iterable(rest), np.uint32)]),
+            np.concatenate([lengths, np.fromiter(map(len, rest), np.int64, len(rest))]),
+        )
+
+    def _encode_lower(self, words: list[tuple[str, str]]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and their numbers for (letters, punctuation) by a lower-case vocabulary; each punctuation is encoded once."""
+        ids, lengths = _encode_joined(self.lower, [w[:-1].lower() + w[-1].upper() for w, _ in words])
+        number: dict[str, int] = {}
+        marks = np.array([number.setdefault(m, len(number)) for _, m in words], np.int64)
+        known = self._encode(list(number))
+        sizes = np.fromiter(map(len, known), np.int64, len(known))
+        pool = np.concatenate([ids, np.fromiter(chain.from_iterable(known), np.uint32)])
+        # every word is two stretches of the pool: its letters and its punctuation
+        starts = np.stack([np.cumsum(lengths) - lengths, len(ids) + (np.cumsum(sizes) - sizes)[marks]], 1)
+        both = np.stack([lengths, sizes[marks]], 1)
+        return _stretches(pool, starts.ravel(), both.ravel()), both.sum(1)
 
     @staticmethod
     def _bare_words(text: str) -> list[str] | None:
@@ -156,9 +235,7 @@ class WordTokens:
         missing = list({p for p, code in zip(parts, found) if code is None}) if None in found else []
         passing = [p for p in missing if len(p) > MEMO_CHARS or p in whole]
         if missing:
-            ids = self._encode_new(missing)
-            lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-            new = np.fromiter((i for x in ids for i in x), np.uint32, int(lengths.sum()))
+            missing, new, lengths = self._encode_new(missing)
             self.codes.update(zip(missing, range(len(self.lengths), len(self.lengths) + len(missing))))
             self.starts = np.concatenate([self.starts, len(self.pool) + np.cumsum(lengths) - lengths])
             self.lengths = np.concatenate([self.lengths, lengths])
@@ -169,7 +246,7 @@ class WordTokens:
             del self.codes[p]
         lengths = self.lengths[codes]
         ahead = np.concatenate([[0], np.cumsum(lengths)])
-        ids = self.pool[np.repeat(self.starts[codes] - ahead[:-1], lengths) + np.arange(ahead[-1])]
+        ids = _stretches(self.pool, self.starts[codes], lengths)
         if sum(map(len, passing)) > 1_000_000:
             self._forget()
         upto = ahead[ends]
