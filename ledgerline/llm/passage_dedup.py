@@ -116,6 +116,8 @@ def _cut(body: str, spans: list[dict]) -> tuple[int, int, int, str]:
     if not spans:
         return 0, 0, 0, body
     words = _WORD.findall(body)
+    if len(words) < WINDOW:  # a copy, but too short to count as a repeat
+        return len(words), 0, 0, body
     gone = repeats.removed_mask(spans, len(words))
     n_spans = int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())
     return len(words), int(gone.sum()), n_spans, " ".join([w for w, g in zip(words, gone.tolist()) if not g])
@@ -134,11 +136,14 @@ def remove_repeated_passages(docs: DataFrame, *, id_col: str = "doc_id", text_co
     apart by 64-bit hashes.
     """
     bodies = repeats.keyed_bodies(docs, id_col, whole_text(text_col))
-    anchors = bodies.select("doc", _word_hashes("body")).mapInArrow(_send_anchors, repeats.ANCHOR_SCHEMA)
-    told = bodies.join(repeats.shared_anchors(anchors), "doc")
+    # an exact copy goes as a whole, and what else it repeats or is repeated by, its first copy shows as well
+    copies = repeats.exact_copies(bodies)
+    others = repeats.without_copies(bodies, copies)
+    anchors = others.select("doc", _word_hashes("body")).mapInArrow(_send_anchors, repeats.ANCHOR_SCHEMA)
+    told = others.join(repeats.shared_anchors(anchors), "doc")
     windows = told.select("doc", "tie", _word_hashes("body"), "hashes").mapInArrow(_send_windows, repeats.SPAN_SCHEMA)
     kind = docs.schema[id_col].dataType.simpleString()
-    return repeats.without_spans(bodies, repeats.repeated_spans(windows), kind, _cut).select(
+    return repeats.without_spans(bodies, repeats.repeated_spans(windows).union(copies), kind, _cut).select(
         F.col("doc").alias(id_col),
         F.col("tie").alias("text_hash"),
         "n_removed",

@@ -6,6 +6,9 @@ around those are compared in full, and every document learns which of its
 windows also start in a document with a smaller id. In each round a task first
 settles what it can among its own documents: a passage in a million documents
 then sends one row per task, not one per document.
+
+Texts that repeat as a whole are found by their digest before all that, and
+only the first of each takes part.
 """
 
 from __future__ import annotations
@@ -23,6 +26,12 @@ NO_ID = (1 << 63) - 1
 ANCHOR_SCHEMA = "key long, doc long, hash long, known boolean"
 SPAN_SCHEMA = "key long, doc long, tie int, start long, length long, known boolean"
 
+#: Length of a span that covers its text whatever its length.
+WHOLE = 1 << 40
+
+#: Tasks that share the copies of one text.
+SALTS = 32
+
 _ODD = np.random.default_rng(20).integers(1, 1 << 63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -40,6 +49,26 @@ def keyed_bodies(docs: DataFrame, id_col: str, body: Column) -> DataFrame:
     )
 
 
+def exact_copies(bodies: DataFrame) -> DataFrame:
+    """Texts that a document with a smaller id has as a whole, as spans: doc, tie, start, length.
+
+    The copies of one text are spread over several tasks, however many there are.
+    """
+    texts = bodies.select("doc", "tie", F.sha2(F.col("body").cast("binary"), 256).alias("_text"))
+    first = texts.groupBy("_text").agg(F.min("doc").alias("_first"), F.max("doc").alias("_last")).where("_first < _last")
+    first = first.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salted = texts.withColumn("_salt", F.pmod(F.xxhash64("doc"), F.lit(SALTS)).cast("int"))
+    copies = salted.join(first, ["_text", "_salt"]).where("_first < doc")
+    return copies.select("doc", "tie", F.lit(0).cast("long").alias("start"), F.lit(WHOLE).cast("long").alias("length"))
+
+
+def without_copies(bodies: DataFrame, copies: DataFrame) -> DataFrame:
+    """Rows of ``bodies`` that are not among ``copies``."""
+    copied = copies.groupBy("doc").agg(F.collect_set("tie").alias("_copied"))
+    is_copy = F.coalesce(F.array_contains("_copied", F.col("tie")), F.lit(False))
+    return bodies.join(copied, "doc", "left").where(~is_copy).drop("_copied")
+
+
 def mixed(values: np.ndarray) -> np.ndarray:
     """Spread every bit of unsigned 64-bit values over all others."""
     values = (values ^ (values >> np.uint64(32))) * _ODD[0]
@@ -128,14 +157,10 @@ def runs(breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def repeated_spans(spans: DataFrame) -> DataFrame:
-    """Per doc: spans, the places (tie, start, length) that repeat a document with a smaller id."""
+    """The places (doc, tie, start, length) that repeat a document with a smaller id."""
     group = Window.partitionBy("key").orderBy("doc").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     repeats = F.col("known") | (F.first("doc").over(group) < F.col("doc"))
-    return collected_spans(spans.withColumn("_repeats", repeats).where("_repeats"))
-
-
-def collected_spans(spans: DataFrame) -> DataFrame:
-    return spans.groupBy("doc").agg(F.collect_list(F.struct("tie", "start", "length")).alias("spans"))
+    return spans.withColumn("_repeats", repeats).where("_repeats").select("doc", "tie", "start", "length")
 
 
 def removed_mask(spans: list[dict], n: int) -> np.ndarray:
@@ -144,12 +169,12 @@ def removed_mask(spans: list[dict], n: int) -> np.ndarray:
     if spans:
         starts = np.array([s["start"] for s in spans])
         np.add.at(edge, starts, 1)
-        np.add.at(edge, starts + np.array([s["length"] for s in spans]), -1)
+        np.add.at(edge, np.minimum(starts + np.array([s["length"] for s in spans]), n), -1)
     return np.cumsum(edge[:n]) > 0
 
 
 def without_spans(bodies: DataFrame, spans: DataFrame, id_kind: str, cut) -> DataFrame:
-    """Every row of ``bodies`` with its spans cut out by ``cut(body, spans) -> (n_units, n_removed, n_spans, kept)``."""
+    """Every row of ``bodies`` with its spans (doc, tie, start, length) cut out by ``cut(body, spans) -> (n_units, n_removed, n_spans, kept)``."""
     kind = bodies.schema["body"].dataType.simpleString()
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,6 +195,7 @@ def without_spans(bodies: DataFrame, spans: DataFrame, id_kind: str, cut) -> Dat
             )
 
     # by doc alone, like the join before it, so that the texts move once for both
+    spans = spans.groupBy("doc").agg(F.collect_list(F.struct("tie", "start", "length")).alias("spans"))
     joined = bodies.join(spans, "doc", "left").select("doc", "tie", "body", "spans")
     cleaned = joined.mapInArrow(remove, f"doc long, tie int, n_units long, n_removed long, n_spans long, kept {kind}")
     return cleaned.withColumn("doc", F.col("doc").cast(id_kind))

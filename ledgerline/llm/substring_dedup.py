@@ -1,6 +1,7 @@
 """Exact substring deduplication: remove bytes that an earlier document already has, found with suffix arrays.
 
-A 50-byte window is filed under the smallest hash among its 16-byte substrings,
+Texts that repeat as a whole are found by their digest first. Of the others, a
+50-byte window is filed under the smallest hash among its 16-byte substrings,
 so equal windows are filed alike wherever they stand. Pieces of text filed
 under a hash that only one document has need no further look. The others meet
 in shards by hash; each shard's pieces are joined into one string, whose suffix
@@ -60,7 +61,7 @@ def _blocks(batch: pa.RecordBatch, column: int) -> Iterator[tuple[slice, bytes,
 def _send_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         docs = batch.column(0).to_numpy()
-        for block, _, at, files, row in _blocks(batch, 1):
+        for block, _, at, files, row in _blocks(batch, 2):
             if len(at):
                 first = np.ones(len(at), bool)
                 first[1:] = (files[1:] != files[:-1]) | (row[1:] != row[:-1])
@@ -198,8 +199,11 @@ def remove_repeated_substrings(docs: DataFrame, *, id_col: str = "doc_id", text_
     each other.
     """
     bodies = repeats.keyed_bodies(docs, id_col, whole_text(text_col).cast("binary"))
-    files = bodies.select("doc", "body").mapInArrow(_send_files, repeats.ANCHOR_SCHEMA)
-    told = bodies.join(repeats.shared_anchors(files), "doc").select("doc", "tie", "body", "hashes")
+    # an exact copy goes as a whole, and what else it repeats or is repeated by, its first copy shows as well
+    copies = repeats.exact_copies(bodies)
+    others = repeats.without_copies(bodies, copies)
+    files = others.select("doc", "tie", "body").mapInArrow(_send_files, repeats.ANCHOR_SCHEMA)
+    told = others.join(repeats.shared_anchors(files), "doc").select("doc", "tie", "body", "hashes")
     found = (
         told.mapInArrow(_send_pieces, PIECE_SCHEMA)
         .repartition("key")
@@ -207,13 +211,13 @@ def remove_repeated_substrings(docs: DataFrame, *, id_col: str = "doc_id", text_
         .mapInArrow(_search_shards, "doc long, tie int, start long, length long")
     )
     kind = docs.schema[id_col].dataType.simpleString()
-    return repeats.without_spans(bodies, repeats.collected_spans(found), kind, _cut).select(
+    return repeats.without_spans(bodies, found.union(copies), kind, _cut).select(
         F.col("doc").alias(id_col), F.col("n_units").alias("n_bytes"), "n_removed", "n_spans", "kept"
     )
 
 
 def _cut(body: bytes, spans: list[dict]) -> tuple[int, int, int, bytes]:
-    if not spans:
+    if not spans or len(body) < WINDOW:
         return len(body), 0, 0, body
     gone = repeats.removed_mask(spans, len(body))
     n_spans = int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())
