@@ -28,9 +28,10 @@ def tokenizer(name):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"])
 def test_word_by_word_equals_whole_texts(name):
     tokens = WordTokens(tokenizer(name))
+    texts = [*ODD, "Größe, naïve... THE caf\u00e9! end's x<|endoftext|> it'LL (so) a1b, I. \u00cdO"]
     for _ in range(2):  # the second time from memory
-        ids, counts = tokens.encode(ODD)
-        whole = [tokens._encode([text])[0] for text in ODD]
+        ids, counts = tokens.encode(texts)
+        whole = [tokens._encode([text])[0] for text in texts]
         assert counts.tolist() == [len(x) for x in whole] and ids.tolist() == [i for x in whole for i in x]
 
 
