@@ -27,12 +27,15 @@ def _share(count: str) -> Column:
 
 
 def text_features() -> list[tuple[Column, float]]:
-    """Statistics compared between documents, each with the spread below which a difference means nothing."""
+    """Statistics compared between documents, each with the spread below which a difference means nothing.
+
+    The spreads are small enough for each statistic to reject a text by itself.
+    """
     return [
         (F.log(F.greatest(_share("word_chars"), F.lit(1.0))), 0.15),
-        (_share("n_symbols"), 0.25),
-        (F.log1p(100 * _share("n_dup_lines")), 1.0),
-        (_share("n_repeat_words"), 0.15),
+        (_share("n_symbols"), 0.05),
+        (F.log1p(100 * _share("n_dup_lines")), 0.5),
+        (_share("n_repeat_words"), 0.1),
     ]
 
 

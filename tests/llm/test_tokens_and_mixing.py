@@ -147,6 +147,22 @@ def test_quality_rejects_symbol_soup_and_keeps_prose(spark):
     assert found[423].n_repeat_words == 120 and found[423].base_failed and not found[400].base_failed
 
 
+def made_up_prose(rng, n, letters="abcdefgh"):
+    return [[letters[: rng.integers(2, len(letters))] + str(rng.integers(999)) for _ in range(80)] for _ in range(n)]
+
+
+def test_each_statistic_can_reject_a_text(spark):
+    rng = np.random.default_rng(4)
+    prose = made_up_prose(rng, 400)
+    # made up for the test: tables with a bar after every word, and short lines of which a third come twice
+    tables = [" | ".join(words) for words in prose[:20]]
+    lines = [[f"{a} {b}" for a, b in zip(words[::2], words[1::2])] for words in prose[:20]]
+    twice = ["\n".join([*own, *rng.permutation(own[:20])]) for own in lines]
+    rows = [(i, t, "en", "s", 0) for i, t in enumerate([*map(" ".join, prose), *tables, *twice])]
+    found = quality_verdicts(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert not any(r.base_failed for r in found) and {r.doc_id for r in found if r.kept} == set(range(400))
+
+
 def test_languages_are_told_apart(spark):
     rng = np.random.default_rng(3)
     say = lambda parts: " ".join("".join(rng.choice(parts, 3)) for _ in range(30))
