@@ -97,11 +97,14 @@ def text_counts(docs: DataFrame, *, keep: list[str], text_col: str = "text") ->
     return rows.select(*keep, *COUNTS[:4], covered.alias("n_repeat_words"))
 
 
-#: Middle and 0.9999 quantile of the chi-square distribution with as many degrees as there are statistics.
-CHI2_MEDIAN, CHI2_CUT = 3.357, 23.51
+#: The 0.9999 quantile of the chi-square distribution with as many degrees as there are statistics.
+CHI2_CUT = 23.51
 
-#: Share of a group that its estimates rest on, concentration steps taken, and the smallest group with its own estimates.
-CORE_SHARE, STEPS, LEAST_GROUP = 0.75, 3, 200
+#: Share of a group that decides, steps that concentrate on it, and steps that then take in all rows within the cut.
+CORE_SHARE, STEPS, WIDENING_STEPS = 0.5, 3, 2
+
+#: The smallest group with its own estimates.
+LEAST_GROUP = 200
 
 
 def _factor(spreads: list[float], cov) -> list[list[Column]]:
@@ -143,7 +146,9 @@ def outlier_distances(rows: DataFrame, spreads: list[float]) -> DataFrame:
 
     Minimum covariance determinant by concentration steps: from medians and
     spreads between quartiles, keep the nearest rows, estimate centre and
-    covariance from them, and repeat; each step lowers the determinant.
+    covariance from them, and repeat; each step lowers the determinant. The
+    core varies less than its group, so the last steps estimate from all rows
+    within the chi-square cut.
     ``rows`` is read several times, so pass a checkpointed table.
     """
     d = len(spreads)
@@ -160,10 +165,11 @@ def outlier_distances(rows: DataFrame, spreads: list[float]) -> DataFrame:
         ],
     )
     estimates = _with_factor(start, spreads)
-    for _ in range(STEPS):
+    for step in range(STEPS + WIDENING_STEPS):
         measured = rows.join(estimates, "_group").select(*rows.columns, _distance(d).alias("_distance"))
         cuts = measured.groupBy("_group").agg(F.percentile_approx("_distance", CORE_SHARE, 1000).alias("_cut"))
-        core = measured.join(cuts, "_group").where(F.col("_distance") <= F.col("_cut"))
+        cut = F.col("_cut") if step < STEPS else F.greatest("_cut", F.lit(CHI2_CUT))
+        core = measured.join(cuts, "_group").where(F.col("_distance") <= cut)
         estimates = _with_factor(
             core.groupBy("_group").agg(
                 *[F.avg(f"_x{i}").alias(f"_m{i}") for i in range(d)],
@@ -171,12 +177,7 @@ def outlier_distances(rows: DataFrame, spreads: list[float]) -> DataFrame:
             ),
             spreads,
         )
-    measured = rows.join(estimates, "_group").select(*rows.columns, _distance(d).alias("_distance"))
-    # the core varies less than its group: widen so that a group's middle distance is that of a normal one
-    middles = measured.groupBy("_group").agg(
-        F.greatest(F.percentile_approx("_distance", 0.5, 1000) / CHI2_MEDIAN, F.lit(1.0)).alias("_wide")
-    )
-    return measured.join(middles, "_group").withColumn("_distance", F.col("_distance") / F.col("_wide")).drop("_wide")
+    return rows.join(estimates, "_group").select(*rows.columns, _distance(d).alias("_distance"))
 
 
 def quality_verdicts(

@@ -163,6 +163,14 @@ def test_each_statistic_can_reject_a_text(spark):
     assert not any(r.base_failed for r in found) and {r.doc_id for r in found if r.kept} == set(range(400))
 
 
+def test_common_junk_is_rejected(spark):
+    prose = made_up_prose(np.random.default_rng(5), 500)
+    # made up for the test: two fifths of the texts have three symbols after every word
+    texts = [("%%% " if i < 200 else " ").join(words) for i, words in enumerate(prose)]
+    found = quality_verdicts(spark.createDataFrame([(i, t, "en", "s", 0) for i, t in enumerate(texts)], SCHEMA)).collect()
+    assert {r.doc_id for r in found if r.kept} == set(range(200, 500))
+
+
 def test_languages_are_told_apart(spark):
     rng = np.random.default_rng(3)
     say = lambda parts: " ".join("".join(rng.choice(parts, 3)) for _ in range(30))
