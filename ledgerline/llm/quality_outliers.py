@@ -194,27 +194,44 @@ def quality_verdicts(
     A text fails the base rules with fewer than ``min_words`` words or more
     than ``most_repeated`` of them in repeated windows; it takes no part in the
     estimates and has no distance. Others are kept if their distance is within
-    the chi-square cut. Null group values form groups of their own; groups of
-    fewer than ``LEAST_GROUP`` texts are measured against all small groups
-    together. Repeated rows stay repeated.
+    the chi-square cut. Null group values form groups of their own. Texts of a
+    group of fewer than ``LEAST_GROUP`` are measured against all texts that
+    share its first group value, the language, however few: never against
+    other languages. Repeated rows stay repeated.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    named = docs.select(F.col(id_col).alias("_id"), F.struct(*group_cols).alias("_own"), F.col(text_col).alias("_body"))
+    named = docs.select(
+        F.col(id_col).alias("_id"),
+        F.to_json(F.struct(*group_cols)).alias("_own"),
+        F.to_json(F.struct(F.lit("all").alias("of"), group_cols[0])).alias("_all"),
+        F.col(text_col).alias("_body"),
+    )
     repeated = F.col("n_repeat_words") > F.lit(most_repeated) * F.col("n_words")
     features = text_features()
     counted = (
-        text_counts(named.withColumn("_own", F.to_json("_own")), keep=["_id", "_own"], text_col="_body")
+        text_counts(named, keep=["_id", "_own", "_all"], text_col="_body")
         .withColumn("base_failed", (F.col("n_words") < min_words) | repeated)
         .select("*", *[x.alias(f"_x{i}") for i, (x, _) in enumerate(features)])
         .checkpoint()
     )
     passed = counted.where(~F.col("base_failed"))
-    sizes = passed.groupBy("_own").agg(F.count("*").alias("_size"))
-    grouped = passed.join(sizes, "_own").withColumn(
-        "_group", F.when(F.col("_size") >= LEAST_GROUP, F.col("_own")).otherwise(F.lit(""))
+    sizes = passed.groupBy("_all", "_own").agg(F.count("*").alias("_size"))
+    least = sizes.groupBy("_all").agg(F.min("_size").alias("_least"))
+    large = F.col("_size") >= LEAST_GROUP
+    # a text of a large group also counts for its language where a small group needs that
+    groups = sizes.join(least, "_all").select(
+        "_own",
+        large.alias("_large"),
+        F.explode(
+            F.when(large & (F.col("_least") >= LEAST_GROUP), F.array("_own"))
+            .when(large, F.array("_own", "_all"))
+            .otherwise(F.array("_all"))
+        ).alias("_group"),
     )
+    judged = F.col("_large") == (F.col("_group") == F.col("_own"))
+    grouped = passed.join(groups, "_own").withColumn("_judged", judged)
     columns = [F.col("_id").alias(id_col), *COUNTS, "base_failed"]
-    measured = outlier_distances(grouped, [spread for _, spread in features]).select(
+    measured = outlier_distances(grouped, [spread for _, spread in features]).where("_judged").select(
         *columns, F.col("_distance").alias("distance"), (F.col("_distance") <= CHI2_CUT).alias("kept")
     )
     failed = counted.where("base_failed").select(

@@ -171,6 +171,18 @@ def test_common_junk_is_rejected(spark):
     assert {r.doc_id for r in found if r.kept} == set(range(200, 500))
 
 
+def test_small_groups_are_measured_within_their_language(spark):
+    rng = np.random.default_rng(6)
+    usual, few = made_up_prose(rng, 500), made_up_prose(rng, 60, "abcdefgh" * 4)
+    rows = [(" ".join(words), "en", "s" if i < 300 else f"s{i % 5}") for i, words in enumerate(usual)]
+    # made up for the test: the last five texts of either language have a bar after every word
+    rows += [((" | " if i >= 55 else " ").join(words), "th", f"s{i % 3}") for i, words in enumerate(few)]
+    rows += [(" | ".join(words), "en", "s1") for words in usual[:5]]
+    docs = spark.createDataFrame([(i, *row, 0) for i, row in enumerate(rows)], SCHEMA)
+    found = quality_verdicts(docs).collect()
+    assert len(found) == 565 and {r.doc_id for r in found if r.kept} == set(range(555))
+
+
 def test_languages_are_told_apart(spark):
     rng = np.random.default_rng(3)
     say = lambda parts: " ".join("".join(rng.choice(parts, 3)) for _ in range(30))
