@@ -58,33 +58,27 @@ def text_counts(docs: DataFrame, *, keep: list[str], text_col: str = "text") ->
         F.length(F.regexp_replace("_text", f"[^{SYMBOLS}]+", "")).cast("long").alias("n_symbols"),
         (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
         F.transform("_words", lambda w: F.xxhash64(w)).alias("_hashes"),
-        # the low bits that a place in the text needs
-        F.expr("shiftleft(1L, ceil(log2(size(_words) + 1)))").alias("_places"),
     )
-    # Each three-word window as one number: a hash in the high bits, its place in the low bits. Sorted, equal
-    # windows are neighbours. 64 bits leave a false match one chance in millions even in a text of 20,000 words.
+    # Each three-word window as its hash and its place. Sorted, equal windows are neighbours.
     window = lambda h, i: F.xxhash64(h, F.get("_hashes", i + 1), F.get("_hashes", i + 2))
     rows = rows.select(
         *keep,
         *COUNTS[:4],
-        "_places",
         F.sort_array(
             F.transform(
                 F.slice("_hashes", 1, F.greatest(F.size("_hashes") - 2, F.lit(0))),
-                lambda h, i: window(h, i).bitwiseAND(-F.col("_places")).bitwiseOR(i.cast("long")),
+                lambda h, i: F.struct(window(h, i).alias("hash"), i.alias("place")),
             )
         ).alias("_windows"),
     )
-    same = lambda a, b: a.bitwiseXOR(b).between(F.lit(0), F.col("_places") - 1)
+    same = lambda w, i: w["hash"] == F.get("_windows", i)["hash"]
     rows = rows.select(
         *keep,
         *COUNTS[:4],
         F.sort_array(
             F.transform(
-                F.filter(
-                    "_windows", lambda w, i: same(w, F.get("_windows", i + 1)) | same(w, F.get("_windows", i - 1))
-                ),
-                lambda w: w.bitwiseAND(F.col("_places") - 1),
+                F.filter("_windows", lambda w, i: same(w, i + 1) | same(w, i - 1)),
+                lambda w: w["place"],
             )
         ).alias("_at"),
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerline.llm import fingerprints, language_id
 from ledgerline.llm.mixing import fit_lengths, mix_to_budget
 from ledgerline.llm.packing import best_fit, empty_by_swaps, pack_sequences, tokenized_pieces
-from ledgerline.llm.quality_outliers import quality_verdicts
+from ledgerline.llm.quality_outliers import quality_verdicts, text_counts
 from ledgerline.llm.token_cache import token_counts
 from ledgerline.llm.token_files import EliasFano, read_token_files, write_token_files
 from ledgerline.llm.word_tokens import WordTokens
@@ -183,6 +183,13 @@ def test_small_groups_are_measured_within_their_language(spark):
     assert len(found) == 565 and {r.doc_id for r in found if r.kept} == set(range(555))
 
 
+def test_repeated_words_are_exact_in_long_texts(spark):
+    # the hashes of "a b 416618" and "a b 13736994" agree in their first 48 bits
+    words = ["a", "b", "416618", *(f"w{i}" for i in range(40_000)), "a", "b", "13736994"]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join([*words, "w7", "w8", "w9", "w10"]))], "id long, text string")
+    assert {r.id: r.n_repeat_words for r in text_counts(docs, keep=["id"]).collect()} == {1: 0, 2: 8}
+
+
 def test_languages_are_told_apart(spark):
     rng = np.random.default_rng(3)
     say = lambda parts: " ".join("".join(rng.choice(parts, 3)) for _ in range(30))
