@@ -21,7 +21,7 @@ from ledgerline.llm.word_tokens import text_blocks
 BUCKETS = 1 << 16
 DIMENSIONS = 16
 
-#: Texts learned from per language, and the longest: together they bound the sample.
+#: Texts learned from per language, and characters of each: together they bound the sample.
 SAMPLE_TEXTS, SAMPLE_CHARS = 1_000, 20_000
 
 #: Share of right answers on held-back texts that the rejection threshold may cost.
@@ -101,10 +101,16 @@ def train(texts: list[str], labels: list[str], *, epochs: int = 3, rate: float =
 
 
 def training_sample(docs: DataFrame, *, text_col: str = "text", lang_col: str = "lang") -> tuple[list[str], list[str]]:
-    """Texts and languages to learn from: per language, ``SAMPLE_TEXTS`` texts drawn by their hash."""
-    usable = docs.where(
-        F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}") & (F.length(text_col) <= SAMPLE_CHARS)
-    ).select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"), F.xxhash64(text_col).alias("draw"))
+    """Texts and languages to learn from: per language, ``SAMPLE_TEXTS`` texts drawn by their hash.
+
+    Of a text over ``SAMPLE_CHARS`` characters, as many from its first letter on are learned from.
+    """
+    excerpt = F.when(F.length(text_col) <= SAMPLE_CHARS, F.col(text_col)).otherwise(
+        F.regexp_extract(text_col, rf"(?s)\p{{L}}.{{0,{SAMPLE_CHARS - 1}}}", 0)
+    )
+    usable = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}")).select(
+        excerpt.alias("text"), F.col(lang_col).alias("lang"), F.xxhash64(text_col).alias("draw")
+    )
     drawn = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
     ids = usable.select("lang", "draw").withColumn("_n", drawn).where(F.col("_n") <= SAMPLE_TEXTS)
     # at most SAMPLE_TEXTS rows a language

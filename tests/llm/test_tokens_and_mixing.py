@@ -202,3 +202,10 @@ def test_languages_are_told_apart(spark):
         language_id.predict_language(docs.where("score = 'und'"), None, keep={"truth": F.col("score")}),
     ):
         assert all(r.lang_pred == r.truth and 0 <= r.score <= 1 for r in found.collect())
+
+
+def test_languages_of_long_texts_are_learned(spark):
+    long = "1 " * 15_000 + "eau réou " * 5_000
+    docs = spark.createDataFrame([("the thing", "en"), (long, "fr"), ("12", "de"), ("who", None)], "text string, lang string")
+    sample = dict(zip(*reversed(language_id.training_sample(docs))))
+    assert sample == {"en": "the thing", "fr": long[30_000:50_000]}
