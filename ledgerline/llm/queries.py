@@ -20,6 +20,7 @@ from ledgerline.llm.ngram_join import near_duplicate_groups
 from ledgerline.llm.packing import pack_sequences, tokenized_pieces
 from ledgerline.llm.passage_dedup import remove_repeated_passages
 from ledgerline.llm.quality_outliers import quality_verdicts
+from ledgerline.llm.sketch_dedup import sketch_duplicate_groups
 from ledgerline.llm.substring_dedup import remove_repeated_substrings
 from ledgerline.llm.token_cache import token_counts
 from ledgerline.llm.token_files import read_token_files, write_token_files
@@ -139,3 +140,8 @@ def run_passage_dedup(spark: SparkSession, root: str) -> DataFrame:
         "n_removed",
         F.sha2(F.array_join("_words", " "), 256).alias("kept_sha256"),
     )
+
+
+def run_sketch_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents whose four-word shingles overlap by 80 % or more, and the one of each group to keep."""
+    return sketch_duplicate_groups(_documents(spark, root))
