@@ -26,7 +26,7 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m ledgerline", description="Run a report or load job.")
     parser.add_argument("job", nargs="?", help="job name, e.g. top_markets_per_region")
     parser.add_argument("root", nargs="?", help="folder holding {table}.parquet for the nine base tables")
-    parser.add_argument("--out", help="write the result as Parquet to this path (replacing it)")
+    parser.add_argument("--out", help="write the result as Parquet to this path, which must not exist yet")
     parser.add_argument("--show", type=int, help="print this many rows")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     parser.add_argument("--scale", action="store_true", help="apply the large-input session settings first")

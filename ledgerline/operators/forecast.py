@@ -2,13 +2,17 @@
 
 All of them start from :func:`actuals_forecast`, one row per (date, product,
 customer) with both quantities, restricted by date range when a report covers
-given fiscal years. Errors are summed per row first (so the absolute error
+given fiscal years. ``actuals`` is that table if it has been stored; without
+it the rows are built from the feeds. Errors are summed per row first (so the absolute error
 sees each row), aggregated per customer or product and year, and only then
 joined to a dimension: the joins see aggregates, never feed rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,20 +39,22 @@ def _error_percentages(df: DataFrame) -> DataFrame:
     ).withColumn("abs_error_pct", ratio_percent("abs_error", "total_forecast_quantity", 2))
 
 
-def _rows_in_years(t: StarTables, years: list[int], start_month: int) -> DataFrame:
-    where: Column | None = None
-    for y in years:
-        p = in_fiscal_period("date", y, start_month=start_month)
-        where = p if where is None else (where | p)
+def _rows(t: StarTables, actuals: DataFrame | None, start_month: int, years: Iterable[int] = ()) -> DataFrame:
+    years = list(years)
+    if actuals is not None:
+        return actuals.where(F.col("fiscal_year").isin(years)) if years else actuals
+    where = reduce(Column.__or__, [in_fiscal_period("date", y, start_month=start_month) for y in years]) if years else None
     return actuals_forecast(t.fact_sales_monthly, t.fact_forecast_monthly, where=where, start_month=start_month)
 
 
-def forecast_error(t: StarTables, fiscal_year: int, start_month: int = FISCAL_START_MONTH) -> DataFrame:
+def forecast_error(
+    t: StarTables, fiscal_year: int, start_month: int = FISCAL_START_MONTH, *, actuals: DataFrame | None = None
+) -> DataFrame:
     """Sold, forecast, net and absolute error per customer of the dimension for one fiscal year.
 
     Percentages divide by the forecast total and are NULL when it is 0.
     """
-    rows = _rows_in_years(t, [fiscal_year], start_month)
+    rows = _rows(t, actuals, start_month, [fiscal_year])
     per_customer = _error_percentages(_error_sums(rows, ["customer_code"]))
     customers = t.dim_customer.select("customer_code", F.col("customer").alias("customer_name"), "market")
     return per_customer.join(customers, "customer_code").select(
@@ -68,25 +74,32 @@ def accuracy_column(fiscal_year: int) -> str:
     return f"forecast_accuracy_{fiscal_year}"
 
 
-def forecast_accuracy(t: StarTables, fiscal_year: int, start_month: int = FISCAL_START_MONTH) -> DataFrame:
+def forecast_accuracy(
+    t: StarTables, fiscal_year: int, start_month: int = FISCAL_START_MONTH, *, actuals: DataFrame | None = None
+) -> DataFrame:
     """Forecast error per customer plus accuracy, 100 minus the absolute error percentage, floored at 0."""
     name = accuracy_column(fiscal_year)
     return (
-        forecast_error(t, fiscal_year, start_month)
+        forecast_error(t, fiscal_year, start_month, actuals=actuals)
         .withColumn(name, floored_accuracy("abs_error_pct"))
         .orderBy(F.col(name).desc_nulls_last(), "customer_code")
     )
 
 
 def forecast_accuracy_drop(
-    t: StarTables, from_year: int, to_year: int, start_month: int = FISCAL_START_MONTH
+    t: StarTables,
+    from_year: int,
+    to_year: int,
+    start_month: int = FISCAL_START_MONTH,
+    *,
+    actuals: DataFrame | None = None,
 ) -> DataFrame:
     """Customers whose accuracy in ``to_year`` is strictly below that in ``from_year``.
 
     Both years are scored in one pass over the rows of the two years; customers
     missing a year, or with a NULL accuracy in either, drop out.
     """
-    rows = _rows_in_years(t, [from_year, to_year], start_month)
+    rows = _rows(t, actuals, start_month, [from_year, to_year])
     a, b = accuracy_column(from_year), accuracy_column(to_year)
 
     def year_sum(year: int, value) -> F.Column:
@@ -114,8 +127,8 @@ def forecast_accuracy_drop(
     )
 
 
-def _accuracy_by(t: StarTables, dim: DataFrame, code: str, attribute: str, start_month: int) -> DataFrame:
-    rows = actuals_forecast(t.fact_sales_monthly, t.fact_forecast_monthly, start_month=start_month)
+def _accuracy_by(t: StarTables, dim: DataFrame, code: str, attribute: str, start_month: int, actuals: DataFrame | None) -> DataFrame:
+    rows = _rows(t, actuals, start_month)
     per_code = _error_sums(rows, [code, "fiscal_year"])
     grouped = per_code.join(dim.select(code, attribute), code).groupBy(attribute, "fiscal_year").agg(
         F.sum("total_sold_quantity").cast("long").alias("total_sold_quantity"),
@@ -126,29 +139,30 @@ def _accuracy_by(t: StarTables, dim: DataFrame, code: str, attribute: str, start
     return grouped.withColumn("abs_error_pct", pct).withColumn("forecast_accuracy", floored_accuracy("abs_error_pct"))
 
 
-def forecast_accuracy_by_market(t: StarTables, start_month: int = FISCAL_START_MONTH) -> DataFrame:
+def forecast_accuracy_by_market(
+    t: StarTables, start_month: int = FISCAL_START_MONTH, *, actuals: DataFrame | None = None
+) -> DataFrame:
     """Forecast totals, absolute error and accuracy per market and fiscal year."""
-    return _accuracy_by(t, t.dim_customer, "customer_code", "market", start_month)
+    return _accuracy_by(t, t.dim_customer, "customer_code", "market", start_month, actuals)
 
 
-def forecast_accuracy_by_division(t: StarTables, start_month: int = FISCAL_START_MONTH) -> DataFrame:
+def forecast_accuracy_by_division(
+    t: StarTables, start_month: int = FISCAL_START_MONTH, *, actuals: DataFrame | None = None
+) -> DataFrame:
     """Forecast totals, absolute error and accuracy per product division and fiscal year."""
-    return _accuracy_by(t, t.dim_product, "product_code", "division", start_month)
+    return _accuracy_by(t, t.dim_product, "product_code", "division", start_month, actuals)
 
 
 def forecast_accuracy_by_month(
-    t: StarTables, actuals: DataFrame | None = None, start_month: int = FISCAL_START_MONTH
+    t: StarTables, start_month: int = FISCAL_START_MONTH, *, actuals: DataFrame | None = None
 ) -> DataFrame:
     """Monthly and rolling three-month forecast accuracy per market.
 
-    ``actuals`` is the written table of actuals beside forecasts; without it
-    the rows are built from the feeds. The rolling figure covers the month and
+    The rolling figure covers the month and
     the two calendar months before it, across fiscal years; months without
     rows add nothing.
     """
-    rows = actuals
-    if rows is None:
-        rows = actuals_forecast(t.fact_sales_monthly, t.fact_forecast_monthly, start_month=start_month)
+    rows = _rows(t, actuals, start_month)
     per_customer = _error_sums(rows, ["customer_code", "date"])
     monthly = per_customer.join(t.dim_customer.select("customer_code", "market"), "customer_code").groupBy(
         "market", "date"
@@ -168,9 +182,11 @@ def forecast_accuracy_by_month(
     )
 
 
-def forecast_bias_by_month(t: StarTables, start_month: int = FISCAL_START_MONTH) -> DataFrame:
+def forecast_bias_by_month(
+    t: StarTables, start_month: int = FISCAL_START_MONTH, *, actuals: DataFrame | None = None
+) -> DataFrame:
     """Company-wide over- (positive) or under-forecasting per month."""
-    rows = actuals_forecast(t.fact_sales_monthly, t.fact_forecast_monthly, start_month=start_month)
+    rows = _rows(t, actuals, start_month)
     totals = rows.groupBy("date").agg(
         F.sum("sold_quantity").cast("long").alias("total_sold_quantity"),
         F.sum("forecast_quantity").cast("long").alias("total_forecast_quantity"),
@@ -181,15 +197,19 @@ def forecast_bias_by_month(t: StarTables, start_month: int = FISCAL_START_MONTH)
     )
 
 
-def sales_forecast_keys(t: StarTables, start_month: int = FISCAL_START_MONTH) -> DataFrame:
+def sales_forecast_keys(
+    t: StarTables, start_month: int = FISCAL_START_MONTH, *, actuals: DataFrame | None = None
+) -> DataFrame:
     """Every key of current sales or current forecasts once, flagged by the side(s) holding it."""
-    rows = actuals_forecast(t.fact_sales_monthly, t.fact_forecast_monthly, start_month=start_month)
+    rows = _rows(t, actuals, start_month)
     return rows.select("date", "product_code", "customer_code", "in_sales", "in_forecast")
 
 
-def forecast_coverage(t: StarTables, start_month: int = FISCAL_START_MONTH) -> DataFrame:
+def forecast_coverage(
+    t: StarTables, start_month: int = FISCAL_START_MONTH, *, actuals: DataFrame | None = None
+) -> DataFrame:
     """Per market and fiscal year: units sold without a forecast, forecast without a sale, matched keys."""
-    rows = actuals_forecast(t.fact_sales_monthly, t.fact_forecast_monthly, start_month=start_month)
+    rows = _rows(t, actuals, start_month)
     per_customer = rows.groupBy("customer_code", "fiscal_year").agg(
         F.sum(F.when(~F.col("in_forecast"), F.col("sold_quantity")).otherwise(0)).alias("unforecast"),
         F.sum(F.when(~F.col("in_sales"), F.col("forecast_quantity")).otherwise(0)).alias("unsold"),

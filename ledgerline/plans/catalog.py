@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.plans.storage import replace_table
+from ledgerline.plans.storage import publish_table
 
 
 def create_view(df: DataFrame, name: str) -> DataFrame:
@@ -23,8 +23,7 @@ def materialize_report(spark: SparkSession, df: DataFrame, name: str, path: str
     blocks are lost.
     """
     if path is not None:
-        replace_table(df, path)
-        kept = spark.read.parquet(path)
+        kept = publish_table(df, path)
     else:
         kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     kept.createOrReplaceTempView(name)

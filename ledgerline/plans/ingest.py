@@ -1,14 +1,16 @@
 """Loading jobs: raw feeds and dimensions into clean, keyed tables.
 
 The clean sales table holds one current row per (date, product_code,
-customer_code) and is partitioned by fiscal_year and month, so that merging a
-batch of corrections rewrites only the months the batch touches. Rows that
-fail validation are written to a quarantine table with their reason.
+customer_code) and is partitioned by fiscal_year and month. Merging a batch of
+corrections writes just the batch; the table is compacted once enough of them
+have gathered. Rows that fail validation are written to a quarantine table with
+their reason.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from ledgerline.functions.fiscal import FISCAL_START_MONTH, fiscal_month, fiscal_quarter, fiscal_year
 from ledgerline.operators.current import SALES_KEY, current_sales, latest_versions
 from ledgerline.operators.quality import normalize_code, sales_rejection_reason, tidy_name
-from ledgerline.plans.storage import read_if_exists, replace_partitions, replace_table, written_out
+from ledgerline.plans.storage import publish_changes, publish_table, read_parts, size_of, table_parts
 from ledgerline.sources.schemas import DIM_CUSTOMER, DIM_PRODUCT, FACT_FORECAST_MONTHLY, FACT_SALES_MONTHLY
 from ledgerline.sources.tables import StarTables
 
@@ -89,53 +91,59 @@ def ingest_sales_monthly(
     Returns the written table, read back.
     """
     result = clean_sales(t, start_month=start_month)
-    replace_table(result.quarantine, quarantine_path)
-    replace_table(_by_month(result.table), table_path, SALES_PARTITIONS)
-    return spark.read.schema(CLEAN_SALES_SCHEMA).parquet(table_path).select(*CLEAN_SALES_COLUMNS)
+    publish_table(result.quarantine, quarantine_path)
+    return publish_table(_by_month(result.table), table_path, SALES_PARTITIONS)
 
 
-def merge_versions(
-    existing: DataFrame | None, batch: DataFrame, columns: list[str], start_month: int = FISCAL_START_MONTH
-) -> DataFrame:
-    """Union a batch of versions with the existing rows of the same months and keep the winners.
+def current_rows(spark: SparkSession, table_path: str, schema: StructType, start_month: int = FISCAL_START_MONTH) -> DataFrame:
+    """The latest version of every key in the table at ``table_path`` and in the batches merged into it.
 
-    The winner per key has the latest loaded_at, ties to the larger quantity,
-    so merging the same batch again gives the same rows.
+    A table without newer batches has one row per key already and is read as it is.
     """
-    if existing is None:
-        merged = batch
-    else:
-        months = batch.select("date").distinct()
-        # a semi-join on the partition column lets Spark prune the untouched months
-        touched = existing.join(months, "date", "left_semi").select(*columns)
-        merged = touched.unionByName(batch.select(*columns))
-    out = latest_versions(merged, SALES_KEY)
-    if "fiscal_year" in columns:
-        out = out.withColumn("fiscal_year", fiscal_year("date", start_month))
-    return out.select(*columns)
-
-
-def upsert_versions(
-    spark: SparkSession,
-    batch: DataFrame,
-    table_path: str,
-    schema: StructType,
-    start_month: int = FISCAL_START_MONTH,
-) -> None:
-    """Merge a batch of sales versions into the table at ``table_path``, rewriting only touched months.
+    parts = read_parts(spark, table_path, schema)
+    if len(parts) == 1:
+        return parts[0]
+    if not parts:
+        return spark.createDataFrame([], schema)
+    return _winners(reduce(DataFrame.unionByName, parts), schema, start_month)
+
+
+def _winners(rows: DataFrame, schema: StructType, start_month: int) -> DataFrame:
+    winners = latest_versions(rows, SALES_KEY)
+    if "fiscal_year" in schema.fieldNames():
+        winners = winners.withColumn("fiscal_year", fiscal_year("date", start_month))
+    return winners.select(schema.fieldNames())
+
+
+def _partitions(schema: StructType) -> list[str]:
+    return SALES_PARTITIONS if "fiscal_year" in schema.fieldNames() else ["date"]
+
+
+def upsert_versions(batch: DataFrame, table_path: str, schema: StructType, key: str) -> None:
+    """Merge a batch, one sales version per key, into the table at ``table_path``.
+
+    Only the batch's own rows are written; readers settle which version of a
+    key is the latest. Merging a batch again, under its key or another, changes nothing.
+    """
+    publish_changes(_by_month(batch.select(schema.fieldNames())), table_path, key, _partitions(schema))
+
+
+def compact_versions(
+    spark: SparkSession, table_path: str, schema: StructType, start_month: int = FISCAL_START_MONTH, least_share: float = 0.25
+) -> bool:
+    """Write the table at ``table_path`` anew with all merged batches, once these have grown to a share of its size.
 
-    The merged months are written to the shared folder before the overwrite,
-    so the write never reads the files it replaces. ``start_month`` must be the
-    one that the table was built with.
+    So each row is rewritten a few times in the table's life, however many
+    batches arrive. Batches merged meanwhile stay on top. Returns whether it was written.
     """
-    columns = schema.fieldNames()
-    existing = read_if_exists(spark, table_path, schema)
-    kept = batch.persist()
-    try:
-        with written_out(merge_versions(existing, kept, columns, start_month)) as merged:
-            replace_partitions(_by_month(merged), table_path, SALES_PARTITIONS if "fiscal_year" in columns else ["date"])
-    finally:
-        kept.unpersist()
+    parts = table_parts(spark, table_path)
+    changes = [p for p in parts if not p.whole]
+    if len(parts) < 2 or sum(size_of(spark, p) for p in changes) < least_share * sum(size_of(spark, p) for p in parts if p.whole):
+        return False
+    read = [spark.read.schema(schema).parquet(p.folder).select(schema.fieldNames()) for p in parts]
+    rows = _winners(reduce(DataFrame.unionByName, read), schema, start_month)
+    publish_table(_by_month(rows), table_path, _partitions(schema), number=parts[-1].number)
+    return True
 
 
 def upsert_sales_corrections(
@@ -155,10 +163,10 @@ def upsert_sales_corrections(
     Applying the same batch again changes nothing. Returns the table read back.
     """
     result = clean_sales(t, sales=batch, start_month=start_month)
-    quarantine = result.quarantine.withColumn("batch_id", F.lit(str(batch_id)))
-    replace_partitions(quarantine, quarantine_path, ["batch_id"])
-    upsert_versions(spark, result.table, table_path, CLEAN_SALES_SCHEMA, start_month)
-    return spark.read.schema(CLEAN_SALES_SCHEMA).parquet(table_path).select(*CLEAN_SALES_COLUMNS)
+    publish_changes(result.quarantine, quarantine_path, batch_id)
+    upsert_versions(result.table, table_path, CLEAN_SALES_SCHEMA, batch_id)
+    compact_versions(spark, table_path, CLEAN_SALES_SCHEMA, start_month)
+    return current_rows(spark, table_path, CLEAN_SALES_SCHEMA, start_month)
 
 
 def clean_forecasts(t: StarTables, start_month: int = FISCAL_START_MONTH) -> IngestResult:
@@ -202,9 +210,8 @@ def ingest_forecast_monthly(
 ) -> DataFrame:
     """Build the clean forecast table and its quarantine, replacing both; returns the table read back."""
     result = clean_forecasts(t, start_month)
-    replace_table(result.quarantine, quarantine_path)
-    replace_table(_by_month(result.table), table_path, SALES_PARTITIONS)
-    return spark.read.schema(CLEAN_FORECAST_SCHEMA).parquet(table_path).select(*CLEAN_FORECAST_COLUMNS)
+    publish_table(result.quarantine, quarantine_path)
+    return publish_table(_by_month(result.table), table_path, SALES_PARTITIONS)
 
 
 def _fail_on_repeated_key(df: DataFrame, key: str, what: str) -> None:
@@ -239,8 +246,7 @@ def load_dim_customer(spark: SparkSession, t: StarTables, table_path: str) -> Da
     """
     tidy = tidy_customers(t.dim_customer)
     _fail_on_repeated_key(tidy, "customer_code", "dim_customer")
-    replace_table(tidy, table_path)
-    return spark.read.schema(DIM_CUSTOMER).parquet(table_path)
+    return publish_table(tidy, table_path)
 
 
 def load_dim_product(spark: SparkSession, t: StarTables, table_path: str) -> DataFrame:
@@ -250,8 +256,7 @@ def load_dim_product(spark: SparkSession, t: StarTables, table_path: str) -> Dat
     """
     tidy = tidy_products(t.dim_product)
     _fail_on_repeated_key(tidy, "product_code", "dim_product")
-    replace_table(tidy, table_path)
-    return spark.read.schema(DIM_PRODUCT).parquet(table_path)
+    return publish_table(tidy, table_path)
 
 
 def add_fiscal_columns(sales: DataFrame, start_month: int = FISCAL_START_MONTH) -> DataFrame:
@@ -283,6 +288,4 @@ def build_date_dimension(
     spark: SparkSession, sales: DataFrame, table_path: str, start_month: int = FISCAL_START_MONTH
 ) -> DataFrame:
     """Write the month table and return it read back."""
-    dim = date_dimension(sales, start_month)
-    replace_table(dim, table_path)
-    return spark.read.parquet(table_path).select("date", "fiscal_year", "fiscal_quarter", "fiscal_month")
+    return publish_table(date_dimension(sales, start_month), table_path)

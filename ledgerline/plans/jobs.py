@@ -18,7 +18,7 @@ from ledgerline.operators.current import actuals_forecast
 from ledgerline.functions.sql import register_fiscal_functions, register_report_functions
 from ledgerline.plans import ingest
 from ledgerline.plans.catalog import create_view
-from ledgerline.plans.storage import job_dir, read_if_exists, replace_table
+from ledgerline.plans.storage import job_dir, kept_table, publish_table, read_published
 from ledgerline.sources.tables import StarTables
 from ledgerline.streaming import sales_stream
 
@@ -146,54 +146,62 @@ def run_customer_product_mix(spark: SparkSession, root: str) -> DataFrame:
 # Forecasts
 
 
+def _stored_actuals(spark: SparkSession, root: str, t: StarTables) -> DataFrame:
+    """Actuals beside forecasts from the table that all accuracy reports share; it is built anew once a feed has changed."""
+    feeds = [t.fact_sales_monthly, t.fact_forecast_monthly]
+    return kept_table(f"{job_dir(spark, 'actuals_forecast', root)}/table", feeds, lambda: actuals_forecast(*feeds), ["fiscal_year"])
+
+
 def run_actuals_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Actuals beside forecasts, written as a table partitioned by fiscal year for the accuracy reports."""
-    t = _tables(spark, root)
-    rows = actuals_forecast(t.fact_sales_monthly, t.fact_forecast_monthly).select(
+    return _stored_actuals(spark, root, _tables(spark, root)).select(
         "date", "fiscal_year", "product_code", "customer_code", "sold_quantity", "forecast_quantity"
     )
-    path = f"{job_dir(spark, 'actuals_forecast', root)}/table"
-    replace_table(rows, path, ["fiscal_year"])
-    return spark.read.parquet(path).select(
-        "date", F.col("fiscal_year").cast("int"), "product_code", "customer_code", "sold_quantity", "forecast_quantity"
-    )
 
 
 def run_forecast_error(spark: SparkSession, root: str) -> DataFrame:
-    return forecast.forecast_error(_tables(spark, root), DEFAULT_YEAR)
+    t = _tables(spark, root)
+    return forecast.forecast_error(t, DEFAULT_YEAR, actuals=_stored_actuals(spark, root, t))
 
 
 def run_forecast_accuracy(spark: SparkSession, root: str) -> DataFrame:
-    return forecast.forecast_accuracy(_tables(spark, root), DEFAULT_YEAR)
+    t = _tables(spark, root)
+    return forecast.forecast_accuracy(t, DEFAULT_YEAR, actuals=_stored_actuals(spark, root, t))
 
 
 def run_forecast_accuracy_drop(spark: SparkSession, root: str) -> DataFrame:
-    return forecast.forecast_accuracy_drop(_tables(spark, root), DEFAULT_FROM_YEAR, DEFAULT_TO_YEAR)
+    t = _tables(spark, root)
+    return forecast.forecast_accuracy_drop(t, DEFAULT_FROM_YEAR, DEFAULT_TO_YEAR, actuals=_stored_actuals(spark, root, t))
 
 
 def run_forecast_accuracy_by_market(spark: SparkSession, root: str) -> DataFrame:
-    return forecast.forecast_accuracy_by_market(_tables(spark, root))
+    t = _tables(spark, root)
+    return forecast.forecast_accuracy_by_market(t, actuals=_stored_actuals(spark, root, t))
 
 
 def run_forecast_accuracy_by_division(spark: SparkSession, root: str) -> DataFrame:
-    return forecast.forecast_accuracy_by_division(_tables(spark, root))
+    t = _tables(spark, root)
+    return forecast.forecast_accuracy_by_division(t, actuals=_stored_actuals(spark, root, t))
 
 
 def run_forecast_accuracy_by_month(spark: SparkSession, root: str) -> DataFrame:
-    """Accuracy per market and month, computed from the written table of actuals beside forecasts."""
-    return forecast.forecast_accuracy_by_month(_tables(spark, root), run_actuals_forecast(spark, root))
+    t = _tables(spark, root)
+    return forecast.forecast_accuracy_by_month(t, actuals=_stored_actuals(spark, root, t))
 
 
 def run_forecast_bias_by_month(spark: SparkSession, root: str) -> DataFrame:
-    return forecast.forecast_bias_by_month(_tables(spark, root))
+    t = _tables(spark, root)
+    return forecast.forecast_bias_by_month(t, actuals=_stored_actuals(spark, root, t))
 
 
 def run_sales_forecast_keys(spark: SparkSession, root: str) -> DataFrame:
-    return forecast.sales_forecast_keys(_tables(spark, root))
+    t = _tables(spark, root)
+    return forecast.sales_forecast_keys(t, actuals=_stored_actuals(spark, root, t))
 
 
 def run_forecast_coverage(spark: SparkSession, root: str) -> DataFrame:
-    return forecast.forecast_coverage(_tables(spark, root))
+    t = _tables(spark, root)
+    return forecast.forecast_coverage(t, actuals=_stored_actuals(spark, root, t))
 
 
 def run_demand_forecast_model(spark: SparkSession, root: str) -> DataFrame:
@@ -274,9 +282,7 @@ def run_stratified_sales_sample(spark: SparkSession, root: str) -> DataFrame:
 def run_validate_sales_rows(spark: SparkSession, root: str) -> DataFrame:
     """Rejected raw sales rows, written to the quarantine table and returned from it."""
     rejected = quality.validate_sales_rows(_tables(spark, root))
-    path = f"{job_dir(spark, 'validate_sales_rows', root)}/quarantine"
-    replace_table(rejected, path)
-    return spark.read.schema(ingest.SALES_QUARANTINE_SCHEMA).parquet(path)
+    return publish_table(rejected, f"{job_dir(spark, 'validate_sales_rows', root)}/quarantine")
 
 
 def run_validate_lookup_tables(spark: SparkSession, root: str) -> DataFrame:
@@ -383,56 +389,50 @@ def run_sql_report_functions(spark: SparkSession, root: str) -> DataFrame:
 # Streams
 
 
-def _feed_source(spark: SparkSession, root: str) -> tuple[str, str | None]:
-    """Folder and file-name pattern from which to stream the sales table.
+def _feed_source(spark: SparkSession, root: str) -> dict[str, str | None]:
+    """Where to stream the sales table from: the feed's folder, a pattern for its file names, and the delivery's name.
 
-    A table written by Spark is a folder and is streamed as such. A table kept
-    as a single file is streamed from its parent folder, filtered to that
-    file's name. The table's own file system is asked which of the two it is.
+    A table written by Spark is a folder to which files are added. A table kept
+    as a single file is streamed from its parent folder by its name; when the
+    file is replaced, its time of change and length name a new delivery. The
+    table's own file system is asked which of the two it is.
     """
     table = f"{root.rstrip('/')}/fact_sales_monthly.parquet"
     path = spark._jvm.org.apache.hadoop.fs.Path(table)
-    files = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-    if files.getFileStatus(path).isFile():
-        return root, "fact_sales_monthly.parquet"
-    return table, None
+    status = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).getFileStatus(path)
+    if not status.isFile():
+        return {"feed_path": table}
+    delivery = f"{status.getModificationTime()}_{status.getLen()}"
+    return {"feed_path": root, "file_pattern": "fact_sales_monthly.parquet", "delivery": delivery}
 
 
 def run_stream_sales_ingest(spark: SparkSession, root: str) -> DataFrame:
-    t = _tables(spark, root)
     base = job_dir(spark, "stream_sales_ingest", root)
-    feed, pattern = _feed_source(spark, root)
-    query = sales_stream.stream_sales_ingest(
-        spark, t, feed, f"{base}/table", f"{base}/quarantine", f"{base}/checkpoint", file_pattern=pattern
-    )
-    query.awaitTermination()
-    return _read_or_empty(spark, f"{base}/table", ingest.CLEAN_SALES_SCHEMA).select(*ingest.CLEAN_SALES_COLUMNS)
+    paths = {"table_path": f"{base}/table", "quarantine_path": f"{base}/quarantine", "checkpoint_path": f"{base}/checkpoint"}
+    sales_stream.stream_sales_ingest(spark, _tables(spark, root), **_feed_source(spark, root), **paths).awaitTermination()
+    return ingest.current_rows(spark, paths["table_path"], ingest.CLEAN_SALES_SCHEMA)
 
 
 def run_stream_late_arrivals(spark: SparkSession, root: str) -> DataFrame:
     base = job_dir(spark, "stream_late_arrivals", root)
-    feed, pattern = _feed_source(spark, root)
-    query = sales_stream.stream_late_arrivals(
-        spark, feed, f"{base}/alerts", f"{base}/checkpoint", late_after_days=DEFAULT_LATE_DAYS, file_pattern=pattern
-    )
+    paths = {"alerts_path": f"{base}/alerts", "checkpoint_path": f"{base}/checkpoint"}
+    query = sales_stream.stream_late_arrivals(spark, **_feed_source(spark, root), **paths, late_after_days=DEFAULT_LATE_DAYS)
     query.awaitTermination()
-    return _read_or_empty(spark, f"{base}/alerts", sales_stream.LATE_ROW_SCHEMA)
+    return read_published(spark, paths["alerts_path"], sales_stream.LATE_ROW_SCHEMA)
 
 
 def run_stream_monthly_gross_sales(spark: SparkSession, root: str) -> DataFrame:
-    t = _tables(spark, root)
     base = job_dir(spark, "stream_monthly_gross_sales", root)
-    feed, pattern = _feed_source(spark, root)
-    query = sales_stream.stream_monthly_gross_sales(
-        spark, t.fact_gross_price, feed, f"{base}/versions", f"{base}/totals", f"{base}/checkpoint",
-        file_pattern=pattern,
-    )
-    query.awaitTermination()
-    return _read_or_empty(spark, f"{base}/totals", sales_stream.MONTHLY_GROSS_SCHEMA)
-
-
-def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
-    """The table at ``path``, or an empty one with ``schema`` when the stream has written nothing yet."""
-    found = read_if_exists(spark, path, schema)
-    table = found if found is not None else spark.createDataFrame([], schema)
-    return table.select(*schema.fieldNames())
+    paths = {"versions_path": f"{base}/versions", "totals_path": f"{base}/totals", "checkpoint_path": f"{base}/checkpoint"}
+    prices = _tables(spark, root).fact_gross_price
+    sales_stream.stream_monthly_gross_sales(spark, prices, **_feed_source(spark, root), **paths).awaitTermination()
+    return sales_stream.read_monthly_gross_sales(spark, paths["totals_path"])
+
+
+def run_stream_sales_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each sales figure with the time it was in force, from the feed as streamed so far."""
+    base = job_dir(spark, "stream_sales_history", root)
+    paths = {"versions_path": f"{base}/versions", "checkpoint_path": f"{base}/checkpoint"}
+    sales_stream.stream_sales_history(spark, **_feed_source(spark, root), **paths).awaitTermination()
+    sales_stream.compact_history(spark, paths["versions_path"])
+    return sales_stream.sales_history(spark, paths["versions_path"])

@@ -64,10 +64,8 @@ class StarTables:
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write ``df`` as Parquet, replacing whatever ``path`` held, so reruns never append."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
+    """Write ``df`` as Parquet to ``path``, which must not exist yet."""
+    writer = df.write.partitionBy(*partition_by) if partition_by else df.write
     writer.parquet(path)
 
 

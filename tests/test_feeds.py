@@ -10,6 +10,7 @@ from fixtures import golden_tables
 from ledgerline.operators.current import current_sales
 from ledgerline.operators.quality import correction_audit, duplicate_key_report, validate_sales_rows
 from ledgerline.plans import ingest
+from ledgerline.plans.storage import kept_table, read_published
 from ledgerline.sources.schemas import DIM_PRODUCT, FACT_SALES_MONTHLY
 from ledgerline.sources.tables import StarTables
 
@@ -67,10 +68,11 @@ def test_ingest_normalizes_codes_and_merges_versions(spark, tmp_path):
     t = t.replace(fact_sales_monthly=feed(spark, rows))
     out = ingest.ingest_sales_monthly(spark, t, str(tmp_path / "table"), str(tmp_path / "quarantine"))
     assert [(r.product_code, r.sold_quantity, r.fiscal_year) for r in out.collect()] == [("P1", 9, 2022)]
-    quarantine = spark.read.parquet(str(tmp_path / "quarantine")).collect()
+    quarantine = read_published(spark, str(tmp_path / "quarantine"), ingest.SALES_QUARANTINE_SCHEMA).collect()
     assert [(r.product_code, r.reason) for r in quarantine] == [("P9", "unknown_product")]
     again = ingest.ingest_sales_monthly(spark, t, str(tmp_path / "table"), str(tmp_path / "quarantine"))
     assert again.count() == 1
+    assert out.count() == 1  # a result held from before the rerun can still be read
 
 
 def test_duplicate_and_correction_reports(spark):
@@ -117,3 +119,20 @@ def test_upsert_equals_full_load_and_is_idempotent(spark, tmp_path):
     assert once_rows == sorted(map(tuple, full.collect()))
     twice = ingest.upsert_sales_corrections(spark, t, batch, table, str(tmp_path / "bq"), "b1")
     assert sorted(map(tuple, twice.collect())) == once_rows
+
+
+def test_a_kept_table_is_built_again_only_once_a_source_has_changed(spark, tmp_path):
+    source, path, built = str(tmp_path / "source"), str(tmp_path / "kept"), []
+
+    def rows():
+        table = spark.read.parquet(source)
+        build = lambda: table.groupBy().sum("id").withColumn("run", F.lit(len(built)))
+        return kept_table(path, [table], build)
+
+    spark.range(3).write.parquet(source)
+    first = rows()
+    built.append("once")
+    assert [tuple(r) for r in rows().collect()] == [(3, 0)]
+    spark.range(3).write.mode("append").parquet(source)
+    assert [tuple(r) for r in rows().collect()] == [(6, 1)]
+    assert [tuple(r) for r in first.collect()] == [(3, 0)]
