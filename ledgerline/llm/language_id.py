@@ -101,21 +101,23 @@ def train(texts: list[str], labels: list[str], *, epochs: int = 3, rate: float =
 
 
 def training_sample(docs: DataFrame, *, text_col: str = "text", lang_col: str = "lang") -> tuple[list[str], list[str]]:
-    """Texts and languages to learn from: per language, ``SAMPLE_TEXTS`` texts drawn by their hash.
+    """Texts and languages to learn from: per language, ``SAMPLE_TEXTS`` different texts drawn by their hash.
 
     Of a text over ``SAMPLE_CHARS`` characters, as many from its first letter on are learned from.
     """
     excerpt = F.when(F.length(text_col) <= SAMPLE_CHARS, F.col(text_col)).otherwise(
         F.regexp_extract(text_col, rf"(?s)\p{{L}}.{{0,{SAMPLE_CHARS - 1}}}", 0)
     )
-    usable = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}")).select(
-        excerpt.alias("text"), F.col(lang_col).alias("lang"), F.xxhash64(text_col).alias("draw")
-    )
-    drawn = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    ids = usable.select("lang", "draw").withColumn("_n", drawn).where(F.col("_n") <= SAMPLE_TEXTS)
-    # at most SAMPLE_TEXTS rows a language
-    rows = usable.join(F.broadcast(ids.select("lang", "draw").distinct()), ["lang", "draw"]).dropDuplicates(["draw"])
-    found = sorted(rows.select("draw", "text", "lang").collect())
+    labelled = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}"))
+    draw = F.xxhash64(text_col).alias("draw")
+    # a text counts once, however often it repeats; of several labels the commonest holds, ties to the first
+    counts = labelled.select(F.col(lang_col).alias("lang"), draw).groupBy("draw", "lang").count()
+    distinct = counts.groupBy("draw").agg(F.min_by("lang", F.struct(-F.col("count"), "lang")).alias("lang"))
+    order = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
+    drawn = distinct.withColumn("_n", order).where(F.col("_n") <= SAMPLE_TEXTS).select("draw", "lang")
+    # at most SAMPLE_TEXTS rows a language, and equal texts have equal excerpts
+    texts = labelled.select(draw, excerpt.alias("text")).join(F.broadcast(drawn), "draw")
+    found = sorted(texts.groupBy("draw", "lang").agg(F.min("text").alias("text")).collect())
     return [r["text"] for r in found], [r["lang"] for r in found]
 
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from ledgerline.llm import repeats
 from ledgerline.llm.components import connected_components
 from ledgerline.llm.words import whole_text
+from ledgerline.plans.storage import written_out
 
 #: Words in a shingle, and the percentage of two sets' union that must be shared.
 SHINGLE, LEAST_PERCENT = 5, 80
@@ -221,14 +222,16 @@ def near_duplicate_groups(docs: DataFrame, *, id_col: str = "doc_id", text_col:
         .agg(F.collect_list(F.xxhash64("block", F.least("_own", "_other"), F.greatest("_own", "_other"))).alias("blocks"))
     )
 
-    links = (
-        bodies.join(tiles, "doc")
-        .select(F.explode("blocks").alias("block"), "doc", "body")
-        .repartition("block")
-        .sortWithinPartitions("block", "doc")
-        .mapInArrow(_search_blocks, "a long, b long")
-    )
-    groups = connected_components(links)
+    # a written table's size is known, so while it is small it goes to the texts and not they to it
+    with written_out(tiles) as tiles:
+        links = (
+            bodies.join(tiles, "doc")
+            .select(F.explode("blocks").alias("block"), "doc", "body")
+            .repartition("block")
+            .sortWithinPartitions("block", "doc")
+            .mapInArrow(_search_blocks, "a long, b long")
+        )
+        groups = connected_components(links)
 
     def sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

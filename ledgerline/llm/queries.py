@@ -98,9 +98,10 @@ def run_packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     return packed(spark, _documents(spark, root))
 
 
-def packed(spark: SparkSession, docs: DataFrame) -> DataFrame:
+def packed(spark: SparkSession, docs: DataFrame, *, with_ids: bool = False) -> DataFrame:
+    """Tokenized pieces of ``docs`` with their places in sequences; with their token ids if these are wanted."""
     ensure_checkpoint_dir(spark)
-    pieces = tokenized_pieces(docs, _tokenizer("byte_bpe_50k.json"), SEQUENCE_TOKENS, end_id=0, with_ids=False)
+    pieces = tokenized_pieces(docs, _tokenizer("byte_bpe_50k.json"), SEQUENCE_TOKENS, end_id=0, with_ids=with_ids)
     return pack_sequences(pieces.checkpoint(), SEQUENCE_TOKENS)
 
 

@@ -27,7 +27,7 @@ from ledgerline.llm.repeats import mixed
 from ledgerline.plans.storage import ensure_checkpoint_dir
 
 #: Words that a task counts before it passes its counts on, and pair entries that one task joins.
-COUNTED, JOINED = 500_000, 2_000_000
+COUNTED, JOINED = 250_000, 1_000_000
 
 #: What a pair entry says of its word: two nodes that meet, a skipped letter, a skipped letter that ends a run of its like.
 MEETS, SKIPS, SKIPS_RUN = 0, 1, 2

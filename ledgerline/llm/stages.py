@@ -7,6 +7,8 @@ treated like one more id.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from ledgerline.llm.quality_outliers import quality_verdicts
 from ledgerline.llm.queries import packed
 from ledgerline.llm.repeats import text_hash
 from ledgerline.llm.words import whole_text, word_array
+from ledgerline.plans.storage import publish_table, shared_dir
 
 
 def _of_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -32,31 +35,39 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates; documents without an id all stay."""
-    groups = near_duplicate_groups(docs)
-    return _of_ids(docs, groups.where(F.col("component_id").eqNullSafe(F.col("doc_id"))))
+    copies = near_duplicate_groups(docs).where("component_id < doc_id").select("doc_id").distinct()
+    # those to drop are the shorter list; once written, its size tells whether it can go to the documents
+    dropped = publish_table(copies, f"{shared_dir(spark)}/ledgerline/copies-{uuid.uuid4().hex}")
+    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that an earlier document has; a text that loses nothing stays as it is, one that loses all goes."""
-    rest = remove_repeated_passages(docs).withColumnRenamed("doc_id", "_id")
-    own = docs.withColumn("_hash", text_hash(whole_text("text"))).drop("text", "n_chars").dropDuplicates(["doc_id", "_hash"])
-    joined = rest.join(own, F.col("_id").eqNullSafe(F.col("doc_id")) & (F.col("text_hash") == F.col("_hash")))
-    kind = docs.schema["n_chars"].dataType
-    cut = joined.where((F.col("n_removed") == 0) | (F.length("kept_text") > 0))
-    return cut.withColumn("text", F.col("kept_text")).withColumn("n_chars", F.length("text").cast(kind)).select(docs.columns)
+    rest = remove_repeated_passages(docs)
+    # in a column each, so that no column of the documents clashes with what was found
+    found = rest.select(F.struct(*rest.columns).alias("_found"))
+    others = [c for c in docs.columns if c not in ("text", "n_chars")]
+    own = docs.select(
+        F.struct(*others).alias("_row"), F.col("doc_id").alias("_id"), text_hash(whole_text("text")).alias("_hash")
+    ).dropDuplicates(["_id", "_hash"])
+    joined = found.join(own, F.col("_found.doc_id").eqNullSafe(F.col("_id")) & (F.col("_found.text_hash") == F.col("_hash")))
+    text = F.col("_found.kept_text")
+    columns = {c: F.col("_row")[c] for c in others}
+    columns |= {"text": text, "n_chars": F.length(text).cast(docs.schema["n_chars"].dataType)}
+    cut = joined.where((F.col("_found.n_removed") == 0) | (F.length(text) > 0))
+    return cut.select(*[columns[c].alias(c) for c in docs.columns])
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take every document as often as the mix does: not at all, once or twice."""
     mix = mix_to_budget(docs, F.size(word_array("text")))
     times = mix.where("repeats > 0").groupBy(F.col("doc_id").alias("_id")).agg(F.max("repeats").alias("_repeats"))
-    return (
-        docs.join(times, F.col("doc_id").eqNullSafe(F.col("_id")))
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_repeats")))
-        .select(docs.columns)
-    )
+    rows = docs.select(F.struct(*docs.columns).alias("_row"))
+    taken = rows.join(times, F.col("_row.doc_id").eqNullSafe(F.col("_id")))
+    copies = taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_repeats")))
+    return copies.select(*[F.col("_row")[c].alias(c) for c in docs.columns])
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize and pack what the mix took into training sequences."""
-    return packed(spark, docs)
+    """Tokenize and pack what the mix took into training sequences, token ids included."""
+    return packed(spark, docs, with_ids=True)

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.word_tokens import text_blocks, word_tokens
 from ledgerline.llm.words import whole_text
-from ledgerline.plans.storage import replace_table
 
 #: One select sample per this many boundaries.
 SAMPLE_EVERY = 64
@@ -82,21 +81,19 @@ class EliasFano:
 def write_token_files(
     docs: DataFrame, tokenizer_path: str, end_id: int, path: str, *, id_col: str = "doc_id", text_col: str = "text"
 ) -> None:
-    """Write every whole text's ids plus ``end_id`` to ``path`` in ascending id order, replacing what is there.
+    """Write every whole text's ids plus ``end_id`` in ascending id order to ``path``, which must not exist yet.
 
-    Blocks are numbered by (part, block): parts are ranges of ids, so their
-    order is the documents' order. Null texts count as empty, null ids come
-    first, and rows with equal ids are ordered by their text's hash.
+    Parts are ranges of document ids, so their order is the documents' order;
+    every block knows how many token ids of its part come before it. Null texts
+    count as empty, null ids come first, and rows with equal ids are ordered by
+    their text's hash. An empty table gives empty files.
     """
     kind = docs.schema[id_col].dataType.simpleString()
-    names = ["part", "block", "ids_per_doc", "width", "ids", "low_bits", "low", "high", "docs"]
-    schema = (
-        "part int, block int, ids_per_doc double, width int, ids binary, low_bits int, low binary, high binary, "
-        f"docs array<{kind}>"
-    )
+    names = ["part", "first", "n_ids", "width", "ids", "low_bits", "low", "high", "docs"]
+    schema = f"part int, first long, n_ids long, width int, ids binary, low_bits int, low binary, high binary, docs array<{kind}>"
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, part, number = word_tokens(tokenizer_path), TaskContext.get().partitionId(), 0
+        tokens, part, first = word_tokens(tokenizer_path), TaskContext.get().partitionId(), 0
         for batch in batches:
             keys, texts = batch.column(0), batch.column(1).to_pylist()
             for block in text_blocks(texts):
@@ -105,17 +102,25 @@ def write_token_files(
                 ids = np.insert(ids, np.cumsum(counts), end_id)
                 width = 2 if ids.max(initial=0) < 1 << 16 else 4
                 ef = EliasFano.encode(ends)
-                row = [part, number, len(ids) / len(counts), width, ids.astype(f"<u{width}").tobytes(), ef.low_bits]
+                row = [part, first, len(ids), width, ids.astype(f"<u{width}").tobytes(), ef.low_bits]
                 own = pa.array([keys.slice(block.start, len(counts)).to_pylist()], pa.list_(keys.type))
-                types = [pa.int32(), pa.int32(), pa.float64(), pa.int32(), pa.binary(), pa.int32()]
+                types = [pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.int32()]
                 arrays = [pa.array([v], t) for v, t in zip(row, types)]
                 yield pa.RecordBatch.from_arrays(
                     [*arrays, pa.array([ef.low], pa.binary()), pa.array([ef.high], pa.binary()), own], names=names
                 )
-                number += 1
+                first += len(ids)
 
     ordered = docs.select(id_col, whole_text(text_col).alias("_text")).repartitionByRange(id_col)
-    replace_table(ordered.sortWithinPartitions(id_col, F.xxhash64("_text")).mapInArrow(blocks, schema), path)
+    ordered.sortWithinPartitions(id_col, F.xxhash64("_text")).mapInArrow(blocks, schema).write.parquet(path)
+
+
+def _documents(batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, np.ndarray, EliasFano]]:
+    """Per block of ``batch``, which ends with width, ids, low_bits, low, high and docs: its documents, ids and boundaries."""
+    for i in range(batch.num_rows):
+        width, ids, low_bits, low, high = (batch.column(k)[i].as_py() for k in range(-6, -1))
+        keys = batch.column(-1)[i].values
+        yield keys, np.frombuffer(ids, f"<u{width}"), EliasFano(len(keys), low_bits, low, high)
 
 
 def read_token_files(spark: SparkSession, path: str, *, id_col: str = "doc_id") -> DataFrame:
@@ -126,33 +131,40 @@ def read_token_files(spark: SparkSession, path: str, *, id_col: str = "doc_id")
     """
     table = spark.read.parquet(path)
     kind = table.schema["docs"].dataType.elementType.simpleString()
-    sizes = table.select("part", "block", (F.octet_length("ids") / F.col("width")).cast("long").alias("_n"))
-    # offsets of parts first, then of blocks within a part: no task sees more rows than there are parts or blocks in one
-    parts = sizes.groupBy("part").agg(F.sum("_n").alias("_part_n"))
     ahead = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = parts.select("part", F.coalesce(F.sum("_part_n").over(ahead), F.lit(0)).alias("_before_part"))
-    within = Window.partitionBy("part").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    before = sizes.select("part", "block", F.coalesce(F.sum("_n").over(within), F.lit(0)).alias("_before_block"))
-    first = before.join(parts, "part").select(
-        "part", "block", (F.col("_before_part") + F.col("_before_block")).alias("_first")
-    )
+    # one row for each task that wrote, so small whatever the corpus
+    parts = table.groupBy("part").agg(F.sum("n_ids").alias("_n"))
+    before = parts.select("part", F.coalesce(F.sum("_n").over(ahead), F.lit(0)).alias("_before"))
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i in range(batch.num_rows):
-                first, width, ids, low_bits, low, high = (batch.column(k)[i].as_py() for k in range(6))
-                keys = batch.column(6)[i].values
-                ends = EliasFano(len(keys), low_bits, low, high).values()
-                starts = np.concatenate([[0], ends[:-1]])
-                array = np.frombuffer(ids, f"<u{width}").astype("<u4")
-                crc = [zlib.crc32(array[a:b].tobytes()) for a, b in zip(starts.tolist(), ends.tolist())]
+            for first, (keys, ids, ends) in zip(batch.column(0).to_pylist(), _documents(batch)):
+                ids, bounds = memoryview(ids.astype("<u4")).cast("B"), [0, *map(ends.select, range(len(keys)))]
+                crc = [zlib.crc32(ids[4 * a : 4 * b]) for a, b in zip(bounds, bounds[1:])]
+                starts = np.array(bounds)
                 yield pa.RecordBatch.from_arrays(
-                    [keys, pa.array(first + starts), pa.array(ends - starts), pa.array(crc, pa.int64())],
+                    [keys, pa.array(first + starts[:-1]), pa.array(np.diff(starts)), pa.array(crc, pa.int64())],
                     names=[id_col, "start", "n_tokens", "ids_crc32"],
                 )
 
     return (
-        table.join(first, ["part", "block"])
-        .select("_first", "width", "ids", "low_bits", "low", "high", "docs")
+        table.join(F.broadcast(before), "part")
+        .select((F.col("_before") + F.col("first")).alias("_first"), "width", "ids", "low_bits", "low", "high", "docs")
         .mapInArrow(documents, f"`{id_col}` {kind}, start long, n_tokens long, ids_crc32 long")
     )
+
+
+def read_documents(spark: SparkSession, path: str, wanted: list, *, id_col: str = "doc_id") -> DataFrame:
+    """Token ids, end id included, of the ``wanted`` documents: id_col and ids. Only their own ids are unpacked."""
+    table = spark.read.parquet(path)
+    kind = table.schema["docs"].dataType.elementType.simpleString()
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for keys, ids, ends in _documents(batch):
+                at = [i for i, key in enumerate(keys.to_pylist()) if key in wanted]
+                found = [ids[ends.select(i - 1) if i else 0 : ends.select(i)].astype(np.int64) for i in at]
+                yield pa.RecordBatch.from_arrays([keys.take(pa.array(at, pa.int64())), pa.array(found, pa.list_(pa.int64()))], names=[id_col, "ids"])
+
+    holds = F.arrays_overlap("docs", F.array(*[F.lit(key).cast(kind) for key in wanted]))
+    return table.where(holds).select("width", "ids", "low_bits", "low", "high", "docs").mapInArrow(cut, f"`{id_col}` {kind}, ids array<long>")

@@ -12,7 +12,7 @@ from ledgerline.llm.mixing import fit_lengths, mix_to_budget
 from ledgerline.llm.packing import best_fit, empty_by_swaps, pack_sequences, tokenized_pieces
 from ledgerline.llm.quality_outliers import quality_verdicts, text_counts
 from ledgerline.llm.token_cache import token_counts
-from ledgerline.llm.token_files import EliasFano, read_token_files, write_token_files
+from ledgerline.llm.token_files import EliasFano, read_documents, read_token_files, write_token_files
 from ledgerline.llm.word_tokens import WordTokens
 from ledgerline.llm.words import word_array
 
@@ -82,6 +82,9 @@ def test_token_files_read_back_what_was_written(spark, tmp_path):
         expected.append((doc, at, len(ids), zlib.crc32(ids.tobytes())))
         at += len(ids)
     assert sorted(map(tuple, read_token_files(spark, path).collect()), key=lambda r: r[1]) == expected
+    wanted = [doc for doc, *_ in DOCS[:3]]
+    for r in read_documents(spark, path, wanted).collect():
+        assert (len(r.ids), zlib.crc32(np.array(r.ids, "<u4").tobytes())) in [e[2:] for e in expected if e[0] == r.doc_id]
 
 
 @pytest.mark.parametrize("values", [[], [0], [5], [0, 0, 0], [1, 2, 3], list(range(0, 90_000, 7)), [1, 1 << 40]])
@@ -209,3 +212,14 @@ def test_languages_of_long_texts_are_learned(spark):
     docs = spark.createDataFrame([("the thing", "en"), (long, "fr"), ("12", "de"), ("who", None)], "text string, lang string")
     sample = dict(zip(*reversed(language_id.training_sample(docs))))
     assert sample == {"en": "the thing", "fr": long[30_000:50_000]}
+
+
+def test_language_sample_holds_each_text_once(spark):
+    # made-up texts: a few that repeat very often, many that occur once, one with two labels
+    rows = [(i, f"copy number {i % 20}", "en", "s", 0) for i in range(4000)] + [(i, f"single text {i}", "en", "s", 0) for i in range(1500)]
+    rows += [(1, "two labels", "de", "s", 0), (2, "two labels", "de", "s", 0), (3, "two labels", "aa", "s", 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    texts, labels = language_id.training_sample(docs)
+    assert len(texts) == len(set(texts)) == language_id.SAMPLE_TEXTS + 1
+    assert labels[texts.index("two labels")] == "de"
+    assert language_id.training_sample(docs.repartition(7)) == (texts, labels)
