@@ -8,11 +8,12 @@ return the columns of the documents table.
 from __future__ import annotations
 
 import uuid
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.llm import stages
-from ledgerline.plans.storage import shared_dir
+from ledgerline.plans.storage import publish_table, shared_dir, written_out
 
 STAGES = [
     ("quality rules", stages.keep_good_texts),
@@ -26,12 +27,12 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents table in ``sf_dir``; returns the packed pieces.
 
-    Stage results go to a folder of this run under the session's shared folder.
+    Stage results go to folders under the session's shared folder, which are
+    deleted once the last stage is written.
     """
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    folder = f"{shared_dir(spark)}/ledgerline/corpus-{uuid.uuid4().hex}"
-    for number, (_, stage) in enumerate(STAGES):
-        path = f"{folder}/{number}"
-        stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
-    return docs
+    *others, (_, last) = STAGES
+    with ExitStack() as tables:
+        for _, stage in others:
+            docs = tables.enter_context(written_out(stage(spark, docs, sf_dir)))
+        return publish_table(last(spark, docs, sf_dir), f"{shared_dir(spark)}/ledgerline/corpus-{uuid.uuid4().hex}")
