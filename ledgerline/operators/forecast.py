@@ -127,6 +127,18 @@ def forecast_accuracy_drop(
     )
 
 
+REPORT_TOTALS = (
+    "report_name string, fiscal_year int, customers long, total_sold_quantity long, total_forecast_quantity long, abs_error long"
+)
+
+
+def report_totals(report: DataFrame, name: str, fiscal_year: int) -> DataFrame:
+    """One row about an accuracy report: its name and year, its customers and the sums over them."""
+    sums = [F.sum(c).alias(c) for c in ("total_sold_quantity", "total_forecast_quantity", "abs_error")]
+    totals = report.agg(F.count("*").alias("customers"), *sums)
+    return totals.select(F.lit(name).alias("report_name"), F.lit(fiscal_year).alias("fiscal_year"), "*")
+
+
 def _accuracy_by(t: StarTables, dim: DataFrame, code: str, attribute: str, start_month: int, actuals: DataFrame | None) -> DataFrame:
     rows = _rows(t, actuals, start_month)
     per_code = _error_sums(rows, [code, "fiscal_year"])

@@ -9,14 +9,15 @@ return the written table read back.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators import approx, forecast, models, quality, ranking, revenue, trends
+from ledgerline.operators import approx, forecast, models, planning, quality, ranking, reach, recommend, revenue, trends
 from ledgerline.operators.current import actuals_forecast
 from ledgerline.functions.sql import register_fiscal_functions, register_report_functions
-from ledgerline.plans import ingest
+from ledgerline.plans import ingest, spreadsheets, warehouse
 from ledgerline.plans.catalog import create_view
 from ledgerline.plans.storage import job_dir, kept_table, publish_table, read_published
 from ledgerline.sources.tables import StarTables
@@ -204,6 +205,29 @@ def run_forecast_coverage(spark: SparkSession, root: str) -> DataFrame:
     return forecast.forecast_coverage(t, actuals=_stored_actuals(spark, root, t))
 
 
+def run_store_accuracy_reports(spark: SparkSession, root: str) -> DataFrame:
+    """One stored accuracy report per fiscal year, with its totals; reports are rebuilt only once a source has changed."""
+    t = _tables(spark, root)
+    actuals, base = _stored_actuals(spark, root, t), job_dir(spark, "store_accuracy_reports", root)
+    sources = [t.fact_sales_monthly, t.fact_forecast_monthly, t.dim_customer]
+    known = actuals.join(t.dim_customer.select("customer_code"), "customer_code", "left_semi")
+    years = kept_table(f"{base}/years", sources, lambda: known.select("fiscal_year").distinct())
+    totals = []
+    for year in sorted(r["fiscal_year"] for r in years.collect()):
+        name = f"forecast_accuracy_report_{year}"
+        report = kept_table(f"{base}/{name}", sources, lambda: forecast.forecast_accuracy(t, year, actuals=actuals))
+        totals.append(forecast.report_totals(create_view(report, name), name, year))
+    return reduce(DataFrame.unionByName, totals) if totals else spark.createDataFrame([], forecast.REPORT_TOTALS)
+
+
+def run_forecast_value_added(spark: SparkSession, root: str) -> DataFrame:
+    return planning.forecast_value_added(_tables(spark, root), DEFAULT_YEAR)
+
+
+def run_safety_stock_by_product(spark: SparkSession, root: str) -> DataFrame:
+    return planning.safety_stock_by_product(_tables(spark, root), DEFAULT_YEAR)
+
+
 def run_demand_forecast_model(spark: SparkSession, root: str) -> DataFrame:
     """Forecast the latest fiscal year of the data from the years before it, beside the stored forecasts."""
     t = _tables(spark, root)
@@ -257,6 +281,11 @@ def run_price_elasticity_by_segment(spark: SparkSession, root: str) -> DataFrame
     return models.price_elasticity_by_segment(_tables(spark, root))
 
 
+def run_recommend_products(spark: SparkSession, root: str) -> DataFrame:
+    """Ten products for every customer that it has never bought and is likeliest to take up."""
+    return recommend.recommend_products(_tables(spark, root), 10)
+
+
 # Approximate aggregates and samples
 
 
@@ -276,6 +305,12 @@ def run_stratified_sales_sample(spark: SparkSession, root: str) -> DataFrame:
     return approx.stratified_sales_sample(_tables(spark, root), 0.1)
 
 
+def run_active_customers_any_period(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct customers in the 1, 3 and 12 months up to each month, from one stored summary per division and month."""
+    path = f"{job_dir(spark, 'active_customers_any_period', root)}/sketches"
+    return reach.active_customers_any_period(publish_table(reach.monthly_customer_sketches(_tables(spark, root)), path))
+
+
 # Data quality
 
 
@@ -309,6 +344,19 @@ def run_late_arrival_summary(spark: SparkSession, root: str) -> DataFrame:
     return quality.late_arrival_summary(_tables(spark, root), DEFAULT_LATE_DAYS)
 
 
+def run_restate_closed_months(spark: SparkSession, root: str) -> DataFrame:
+    return planning.restate_closed_months(_tables(spark, root), DEFAULT_LATE_DAYS)
+
+
+# Exports
+
+
+def run_export_sales_for_spreadsheets(spark: SparkSession, root: str) -> DataFrame:
+    """Write all priced sales lines as CSV files and return their manifest."""
+    path = f"{job_dir(spark, 'export_sales_for_spreadsheets', root)}/files"
+    return spreadsheets.export_sales(spark, _tables(spark, root), path)
+
+
 # Loads
 
 
@@ -322,6 +370,11 @@ def run_ingest_forecast_monthly(spark: SparkSession, root: str) -> DataFrame:
     return ingest.ingest_forecast_monthly(spark, _tables(spark, root), f"{base}/table", f"{base}/quarantine")
 
 
+def run_refresh_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild the clean and derived tables from the raw feeds and return the balance of their rows."""
+    return warehouse.refresh_warehouse(spark, _tables(spark, root), job_dir(spark, "refresh_warehouse", root))
+
+
 def run_load_dim_customer(spark: SparkSession, root: str) -> DataFrame:
     return ingest.load_dim_customer(spark, _tables(spark, root), f"{job_dir(spark, 'load_dim_customer', root)}/table")
 

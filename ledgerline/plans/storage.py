@@ -101,10 +101,14 @@ def table_parts(spark: SparkSession, path: str) -> list[Part]:
     return whole + sorted(changes.values(), key=lambda p: p.number)
 
 
-def _publish(df: DataFrame, path: str, whole: bool, key: str, partition_by: list[str] | None, number: int | None = None) -> str:
+def new_part(spark: SparkSession, path: str, *, whole: bool, key: str = "", number: int | None = None) -> str:
+    """The folder for the next part of the table at ``path``; it counts once a write to it has finished."""
     if number is None:
-        number = max((p.number for p in _all_parts(df.sparkSession, path)), default=0) + 1
-    folder = f"{path}/{number:010d}-{'table' if whole else 'changes'}-{key.replace('-', '_')}-{uuid.uuid4().hex}"
+        number = max((p.number for p in _all_parts(spark, path)), default=0) + 1
+    return f"{path}/{number:010d}-{'table' if whole else 'changes'}-{key.replace('-', '_')}-{uuid.uuid4().hex}"
+
+
+def _publish(df: DataFrame, folder: str, partition_by: list[str] | None) -> str:
     writer = df.write.partitionBy(*partition_by) if partition_by else df.write
     writer.parquet(folder)
     return folder
@@ -120,13 +124,13 @@ def publish_table(
     ``df`` may itself be computed from the table. ``number`` is that of the
     last part which ``df`` takes in, if others may have been published since.
     """
-    folder = _publish(df, path, True, key, partition_by, number)
+    folder = _publish(df, new_part(df.sparkSession, path, whole=True, key=key, number=number), partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(folder).select(df.columns)
 
 
 def publish_changes(df: DataFrame, path: str, key: str, partition_by: list[str] | None = None) -> None:
     """Write ``df`` beside the table at ``path``; publishing under the same key again replaces it."""
-    _publish(df, path, False, key.replace("-", "_"), partition_by)
+    _publish(df, new_part(df.sparkSession, path, whole=False, key=key), partition_by)
 
 
 def read_parts(spark: SparkSession, path: str, schema: StructType) -> list[DataFrame]:
