@@ -60,6 +60,24 @@ def written_out(df: DataFrame) -> Iterator[DataFrame]:
         files.delete(path, True)
 
 
+def drop_at_exit(spark: SparkSession, folder: str) -> None:
+    """Have ``folder``, which this run has written, deleted when the driver process ends."""
+    path, files = _folder(spark, folder)
+    files.deleteOnExit(path)
+
+
+def for_this_run(df: DataFrame, name: str) -> DataFrame:
+    """``df`` as a table written to a new folder under the shared one, which is deleted when the driver process ends.
+
+    Unlike a checkpoint it has a known size, which tells Spark whether it is small enough to broadcast.
+    """
+    spark = df.sparkSession
+    folder = f"{shared_dir(spark)}/ledgerline/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    drop_at_exit(spark, folder)
+    return spark.read.schema(df.schema).parquet(folder)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point the context's checkpoints at the shared folder so ``DataFrame.checkpoint`` works."""
     if not spark.sparkContext.getCheckpointDir():
