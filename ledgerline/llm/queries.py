@@ -25,7 +25,7 @@ from ledgerline.llm.substring_dedup import remove_repeated_substrings
 from ledgerline.llm.token_cache import token_counts
 from ledgerline.llm.token_files import read_token_files, write_token_files
 from ledgerline.llm.words import whole_text, word_array
-from ledgerline.plans.storage import ensure_checkpoint_dir, shared_dir
+from ledgerline.plans.storage import drop_at_exit, ensure_checkpoint_dir, for_this_run, shared_dir
 
 SEQUENCE_TOKENS = 2048
 COUNT_LIMIT = 4096
@@ -89,22 +89,31 @@ def run_token_counts(spark: SparkSession, root: str) -> DataFrame:
     Starts with an empty cache in the shared folder. A recurring job should
     call ``token_counts`` with a lasting cache path instead.
     """
-    counts = token_counts(_documents(spark, root), _tokenizer("piece_bpe_32k.model"), _new_folder(spark, "token-cache"))
+    cache = _new_folder(spark, "token-cache")
+    counts = token_counts(_documents(spark, root), _tokenizer("piece_bpe_32k.model"), cache)
+    drop_at_exit(spark, cache)
     return counts.withColumn("over_limit", F.col("n_tokens") > COUNT_LIMIT)
 
 
 def run_packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """All documents tokenized and packed into sequences of 2048 tokens."""
-    return packed(spark, _documents(spark, root))
-
-
-def packed(spark: SparkSession, docs: DataFrame, *, with_ids: bool = False) -> DataFrame:
-    """Tokenized pieces of ``docs`` with their places in sequences; with their token ids if these are wanted."""
     ensure_checkpoint_dir(spark)
-    pieces = tokenized_pieces(docs, _tokenizer("byte_bpe_50k.json"), SEQUENCE_TOKENS, end_id=0, with_ids=with_ids)
+    pieces = tokenized_pieces(_documents(spark, root), _tokenizer("byte_bpe_50k.json"), SEQUENCE_TOKENS, end_id=0, with_ids=False)
     return pack_sequences(pieces.checkpoint(), SEQUENCE_TOKENS)
 
 
+def packed_with_ids(docs: DataFrame) -> DataFrame:
+    """Pieces of ``docs`` with their token ids and their places in sequences of 2048 tokens.
+
+    Only lengths are packed; the ids stay in the table they were written to until the places are known.
+    """
+    pieces = tokenized_pieces(docs, _tokenizer("byte_bpe_50k.json"), SEQUENCE_TOKENS, end_id=0)
+    pieces = for_this_run(pieces.withColumn("_row", F.monotonically_increasing_id()), "pieces")
+    places = pack_sequences(pieces.select("doc_id", "piece", "length", "_row"), SEQUENCE_TOKENS)
+    places = for_this_run(places.select("_row", "sequence_id", "offset"), "places")
+    return pieces.join(places, "_row").drop("_row")
+
+
 def run_quality_rules(spark: SparkSession, root: str) -> DataFrame:
     """Text statistics of all documents and the verdict of the quality rules."""
     return quality_verdicts(_documents(spark, root))
@@ -128,6 +137,7 @@ def run_token_files(spark: SparkSession, root: str) -> DataFrame:
     """Write the tokenized corpus to files in the shared folder and report every document as read back from them."""
     path = _new_folder(spark, "token-files")
     write_token_files(_documents(spark, root), _tokenizer("word_bpe_49k.json"), 1, path)
+    drop_at_exit(spark, path)
     return read_token_files(spark, path)
 
 

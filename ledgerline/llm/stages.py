@@ -7,8 +7,6 @@ treated like one more id.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,10 +14,10 @@ from ledgerline.llm.mixing import mix_to_budget
 from ledgerline.llm.ngram_join import near_duplicate_groups
 from ledgerline.llm.passage_dedup import remove_repeated_passages
 from ledgerline.llm.quality_outliers import quality_verdicts
-from ledgerline.llm.queries import packed
+from ledgerline.llm.queries import packed_with_ids
 from ledgerline.llm.repeats import text_hash
 from ledgerline.llm.words import whole_text, word_array
-from ledgerline.plans.storage import publish_table, shared_dir
+from ledgerline.plans.storage import for_this_run
 
 
 def _of_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -37,8 +35,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Keep the document with the smallest id of each group of near duplicates; documents without an id all stay."""
     copies = near_duplicate_groups(docs).where("component_id < doc_id").select("doc_id").distinct()
     # those to drop are the shorter list; once written, its size tells whether it can go to the documents
-    dropped = publish_table(copies, f"{shared_dir(spark)}/ledgerline/copies-{uuid.uuid4().hex}")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(for_this_run(copies, "copies"), "doc_id", "left_anti").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,4 +67,4 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize and pack what the mix took into training sequences, token ids included."""
-    return packed(spark, docs, with_ids=True)
+    return packed_with_ids(docs)
