@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ledgerline.llm import repeats
 from ledgerline.llm.components import connected_components
 from ledgerline.llm.words import whole_text
-from ledgerline.plans.storage import written_out
+from ledgerline.plans.storage import ensure_checkpoint_dir, written_out
 
 #: Words in a shingle, and the percentage of two sets' union that must be shared.
 SHINGLE, LEAST_PERCENT = 5, 80
@@ -105,28 +105,39 @@ def shingle_frequencies(bodies: DataFrame, bits: int) -> np.ndarray:
 def links_in_block(docs: np.ndarray, sets: np.ndarray, sizes: np.ndarray) -> list[tuple[int, int]]:
     """Links that join up the documents of a block whose sets overlap enough; pairs already joined are left out.
 
-    One row of the product at a time: the overlaps of one document with all.
-    Jaccard distance obeys the triangle inequality, so a document linked to an
-    earlier one needs a row of its own only if something outside is near enough.
+    The block's matrix is kept by columns: each shingle with the documents that
+    hold it. A row of the product then adds up only the columns of one
+    document's shingles. Jaccard distance obeys the triangle inequality, so a
+    document linked to an earlier one needs a row of its own only if something
+    outside is near enough.
     """
     n = len(docs)
+    order = np.argsort(sets, kind="stable")
+    holders = np.repeat(np.arange(n), sizes)[order]
+    fresh = np.ones(len(sets), bool)
+    fresh[1:] = sets[order][1:] != sets[order][:-1]
+    tops, heights = repeats.runs(fresh)
+    column = np.empty(len(sets), np.int64)
+    column[order] = np.cumsum(fresh) - 1
     starts = np.cumsum(sizes) - sizes
     group = np.arange(n)
-    needed = np.ones(n, bool)
+    needed = sizes > 0
     links = []
     reach = 1 - LEAST_PERCENT / 100
     for x in range(n):
         if not needed[x]:
             continue
-        own = sets[starts[x] : starts[x] + sizes[x]]
-        overlap = np.add.reduceat(own[np.minimum(np.searchsorted(own, sets), len(own) - 1)] == sets, starts, dtype=np.int64)
-        union = sizes[x] + sizes - overlap
-        linked = 100 * overlap >= LEAST_PERCENT * union
+        own = column[starts[x] : starts[x] + sizes[x]]
+        ends = np.cumsum(heights[own])
+        entries = np.arange(ends[-1]) + np.repeat(tops[own] - ends + heights[own], heights[own])
+        overlap = np.bincount(holders[entries], minlength=n)
+        # the overlap that two sets need follows from their sizes alone
+        linked = (100 + LEAST_PERCENT) * overlap >= LEAST_PERCENT * (sizes[x] + sizes)
         for g in np.unique(group[linked]).tolist():
             if g != group[x]:
                 links.append((int(docs[x]), int(docs[g])))
                 group[group == g] = group[x]
-        distance = 1 - overlap / union
+        distance = 1 - overlap / (sizes[x] + sizes - overlap)
         outside = distance[group != group[x]]
         nearest = outside.min() if len(outside) else 2.0
         # those this near to x can't reach anything outside
@@ -170,17 +181,55 @@ def _then_none(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | N
     yield None
 
 
+def summaries(rows: DataFrame) -> DataFrame:
+    """Per row of ``rows`` (doc, body): doc, n_shingles and two hashes of its whole set."""
+
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, shingles, sizes in _sets(batch, 1):
+                ends = np.cumsum(sizes)
+                hashes = []
+                for seed in (1, 2):
+                    total = np.cumsum(repeats.mixed(shingles ^ repeats._ODD[seed]), dtype=np.uint64)
+                    total = np.concatenate([np.zeros(1, np.uint64), total])
+                    hashes.append(pa.array((total[ends] - total[ends - sizes]).view(np.int64)))
+                own = batch.column(0).slice(block.start, len(sizes))
+                yield pa.RecordBatch.from_arrays([own, pa.array(sizes, pa.int64()), *hashes], names=["doc", "n_shingles", "set1", "set2"])
+
+    return rows.mapInArrow(summarize, "doc long, n_shingles long, set1 long, set2 long")
+
+
+def with_first_holder(found: DataFrame) -> DataFrame:
+    """``found`` (from ``summaries``) with first: the smallest document with the same set, null if that is the row itself.
+
+    The copies of one set are spread over several tasks, however many there are.
+    """
+    held = found.where("doc IS NOT NULL AND n_shingles > 0")
+    first = held.groupBy("set1", "set2").agg(F.min("doc").alias("first"), F.max("doc").alias("_last")).where("first < _last")
+    first = first.drop("_last").withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(repeats.SALTS - 1))))
+    salted = held.withColumn("_salt", F.pmod(F.xxhash64("doc"), F.lit(repeats.SALTS)).cast("int"))
+    joined = salted.join(first, ["set1", "set2", "_salt"], "left")
+    return joined.select("doc", F.when(F.col("first") < F.col("doc"), F.col("first")).alias("first"))
+
+
 def near_duplicate_groups(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row of ``docs``: id_col (integer), n_shingles and component_id, the smallest id that links lead to.
 
     Exact: no linked pair is missed, and every link is checked on whole sets.
     Texts without words are linked with nothing. Rows with equal ids count as
-    one document; rows without an id take no part and have no component.
+    one document; rows without an id take no part and have no component. An
+    empty table gives an empty result.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(id_col).cast("long").alias("doc"), whole_text(text_col).cast("binary").alias("body"))
     bodies = rows.where(F.col("doc").isNotNull())
-    bits = min(24, max(16, docs.count().bit_length() + 2))
+    ensure_checkpoint_dir(spark)
+    found = summaries(rows).checkpoint()
+    # of equal sets only the first document's takes part; the others are linked to it
+    holders_of_sets = with_first_holder(found)
+    copies = holders_of_sets.where("first IS NOT NULL").select(F.col("first").alias("a"), F.col("doc").alias("b"))
+    only_copies = holders_of_sets.groupBy("doc").agg(F.count("*").alias("_n"), F.count("first").alias("_copies")).where("_n = _copies")
+    bits = min(24, max(16, found.count().bit_length() + 2))
     frequency = spark.sparkContext.broadcast(shingle_frequencies(bodies, bits))
 
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -210,6 +259,7 @@ def near_duplicate_groups(docs: DataFrame, *, id_col: str = "doc_id", text_col:
         .where("_near")
         .select("doc", "block")
         .distinct()
+        .join(only_copies, "doc", "left_anti")
     )
     # in a block too large for one task, every two parts meet in a tile
     large = met.groupBy("block").agg(F.ceil(F.count("*") / TILE_DOCS).cast("int").alias("_parts")).where("_parts > 1")
@@ -231,19 +281,9 @@ def near_duplicate_groups(docs: DataFrame, *, id_col: str = "doc_id", text_col:
             .sortWithinPartitions("block", "doc")
             .mapInArrow(_search_blocks, "a long, b long")
         )
-        groups = connected_components(links)
-
-    def sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block, _, n in _sets(batch, 1):
-                own = batch.column(0).slice(block.start, len(n))
-                yield pa.RecordBatch.from_arrays([own, pa.array(n, pa.int64())], names=["doc", "n_shingles"])
+        groups = connected_components(links.unionByName(copies))
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return (
-        rows.mapInArrow(sizes, "doc long, n_shingles long")
-        .join(groups.withColumnRenamed("node", "doc"), "doc", "left")
-        .select(
-            F.col("doc").cast(kind).alias(id_col), "n_shingles", F.coalesce("component", "doc").cast(kind).alias("component_id")
-        )
+    return found.join(groups.withColumnRenamed("node", "doc"), "doc", "left").select(
+        F.col("doc").cast(kind).alias(id_col), "n_shingles", F.coalesce("component", "doc").cast(kind).alias("component_id")
     )

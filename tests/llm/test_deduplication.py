@@ -82,6 +82,13 @@ def test_near_duplicates_match_brute_force(spark):
         assert r.doc_id is None or r.n_shingles == len(sets[r.doc_id])
 
 
+def test_copies_link_through_every_text_of_an_id(spark):
+    one, two = (" ".join(f"{letter}{i}" for i in range(40)) for letter in "xy")
+    rows = [(1, one), (2, one.upper()), (2, two), (3, f"{two} end"), (4, ""), (5, None), (6, one), (6, "")]
+    found = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.component_id) for r in found) == [(1, 1), (2, 1), (2, 1), (3, 1), (4, 4), (5, 5), (6, 1), (6, 1)]
+
+
 @pytest.mark.parametrize("operator", [remove_repeated_passages, remove_repeated_substrings, near_duplicate_groups])
 def test_no_rows_give_no_rows(spark, operator):
     assert operator(spark.createDataFrame([], SCHEMA)).count() == 0
