@@ -261,13 +261,14 @@ def near_duplicate_groups(docs: DataFrame, *, id_col: str = "doc_id", text_col:
         .distinct()
         .join(only_copies, "doc", "left_anti")
     )
-    # in a block too large for one task, every two parts meet in a tile
-    large = met.groupBy("block").agg(F.ceil(F.count("*") / TILE_DOCS).cast("int").alias("_parts")).where("_parts > 1")
+    # a block that keeps one document has nothing to compare; in one too large for a task, every two parts meet in a tile
+    parts = F.ceil(F.count("*") / TILE_DOCS).cast("int").alias("_parts")
+    shared = met.groupBy("block").agg(parts, F.count("*").alias("_docs")).where("_docs > 1").drop("_docs")
     own = F.pmod(F.xxhash64("doc"), F.col("_parts")).cast("int")
     other = F.explode(F.when(F.col("_parts") > 1, F.sequence(F.lit(0), F.col("_parts") - 1)).otherwise(F.array(F.lit(0))))
     tiles = (
-        met.join(large, "block", "left")
-        .select("doc", "block", F.coalesce(own, F.lit(0)).alias("_own"), other.alias("_other"))
+        met.join(shared, "block")
+        .select("doc", "block", own.alias("_own"), other.alias("_other"))
         .groupBy("doc")
         .agg(F.collect_list(F.xxhash64("block", F.least("_own", "_other"), F.greatest("_own", "_other"))).alias("blocks"))
     )
