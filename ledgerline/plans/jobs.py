@@ -14,7 +14,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators import approx, forecast, models, planning, quality, ranking, reach, recommend, revenue, trends
+from ledgerline.operators import accounts, approx, baskets, forecast, models, planning, quality, ranking, reach, recommend
+from ledgerline.operators import returns, revenue, targets, trends
 from ledgerline.operators.current import actuals_forecast
 from ledgerline.functions.sql import register_fiscal_functions, register_report_functions
 from ledgerline.plans import ingest, spreadsheets, warehouse
@@ -228,6 +229,22 @@ def run_safety_stock_by_product(spark: SparkSession, root: str) -> DataFrame:
     return planning.safety_stock_by_product(_tables(spark, root), DEFAULT_YEAR)
 
 
+def run_allocate_sales_target(spark: SparkSession, root: str) -> DataFrame:
+    return targets.allocate_sales_target(_tables(spark, root), DEFAULT_YEAR)
+
+
+def run_match_returns(spark: SparkSession, root: str) -> DataFrame:
+    return returns.match_returns(_tables(spark, root))
+
+
+def run_products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    return baskets.products_bought_together(_tables(spark, root), DEFAULT_YEAR)
+
+
+def run_link_customer_accounts(spark: SparkSession, root: str) -> DataFrame:
+    return accounts.link_customer_accounts(_tables(spark, root))
+
+
 def run_demand_forecast_model(spark: SparkSession, root: str) -> DataFrame:
     """Forecast the latest fiscal year of the data from the years before it, beside the stored forecasts."""
     t = _tables(spark, root)
