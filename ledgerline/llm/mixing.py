@@ -5,6 +5,8 @@ source are taken first; for what then remains of the budget, a bounded
 knapsack over the lengths decides how many documents of each length to add.
 Which ones is settled by a seeded hash of their id. Only counts by length ever
 meet in one task: n distinct lengths need over n*n/2 words, so they stay few.
+The knapsack's table is as long as a few of its longest documents, so very long
+ones are settled before it, and the others fill what they leave.
 """
 
 from __future__ import annotations
@@ -19,6 +21,9 @@ from ledgerline.plans.storage import ensure_checkpoint_dir
 #: Documents of one source and length are spread over this many slices, so that no task must rank a huge group.
 SLICES = 4096
 
+#: Documents of more words than this don't enter the knapsack.
+LONGEST_FITTED = 50_000
+
 
 def source_targets(totals: DataFrame, weights: tuple[float, ...], share: float, most: float) -> DataFrame:
     """Add target to one row per source (columns source, total).
@@ -45,16 +50,44 @@ def source_targets(totals: DataFrame, weights: tuple[float, ...], share: float,
     return rows.select("source", "total", F.least(F.col("_cap"), level * F.col("_w")).alias("target"))
 
 
-def fit_lengths(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
+def settle_longest(lengths: np.ndarray, counts: np.ndarray, shorter: int, budget: int) -> np.ndarray:
+    """How many documents of each length to take so that other, shorter ones can fill the rest of ``budget``, if possible.
+
+    ``shorter`` is what those others have in words. From the longest down, each
+    length gives its share of what is still open, rounded up or down by chance
+    in proportion, but more where the shorter documents could not make up for
+    it, and none that exceeds the budget.
+    """
+    taken = np.zeros(len(lengths), np.int64)
+    chance = np.random.default_rng(len(lengths)).random(len(lengths))
+    left = shorter + int(lengths @ counts)
+    for i in np.argsort(-lengths, kind="stable").tolist():
+        length, count = int(lengths[i]), int(counts[i])
+        share = budget / left
+        left -= length * count
+        least = -(-max(budget - left, 0) // length)
+        taken[i] = min(max(int(count * share + chance[i]), least), budget // length, count)
+        budget -= length * int(taken[i])
+    return taken
+
+
+def fit_lengths(lengths: np.ndarray, counts: np.ndarray, budget: int, longest: int = LONGEST_FITTED) -> np.ndarray:
     """How many documents of each length to take, at most ``counts``, for a sum as near below ``budget`` as there is.
 
-    Each length first gives its even share of all but a few documents' worth.
+    Documents of more than ``longest`` words are settled first, see
+    :func:`settle_longest`. Of the others, each length first gives its even share of all but a few documents' worth.
     The rest is filled by bounded knapsack: a dynamic program over reachable
     sums that remembers how each was reached.
     """
     total = int(lengths @ counts)
     if budget >= total:
         return counts.copy()
+    long = lengths > longest
+    if long.any():
+        taken = np.zeros(len(lengths), np.int64)
+        taken[long] = settle_longest(lengths[long], counts[long], int(lengths[~long] @ counts[~long]), budget)
+        taken[~long] = fit_lengths(lengths[~long], counts[~long], budget - int(lengths @ taken), longest)
+        return taken
     slack = 4 * int(lengths.max())
     share = max(budget - slack, 0) / total
     taken = (counts * share).astype(np.int64)

@@ -103,6 +103,23 @@ def test_knapsack_reaches_the_budget():
         assert (taken >= 0).all() and (taken <= counts).all() and 0 <= budget - taken @ lengths <= 2
 
 
+@pytest.mark.parametrize("longest", [0, 5, 60])
+def test_long_documents_leave_what_others_can_fill(longest):
+    lengths, counts = np.array([2, 3, 5, 50, 70, 1000]), np.array([9, 4, 10, 3, 2, 2])
+    for budget in range(0, 2400, 7):
+        taken = fit_lengths(lengths, counts, budget, longest)
+        left = budget - taken @ lengths
+        assert (taken >= 0).all() and (taken <= counts).all() and left >= 0
+        assert (taken == counts).all() or left < lengths[taken < counts].min()
+
+
+def test_a_huge_document_costs_no_huge_table():
+    lengths, counts = np.array([100, 101, 10_000_000, 3_000_000_000]), np.array([40_000, 70_000, 2, 1])
+    taken = fit_lengths(lengths, counts, 1_520_000_000)
+    assert taken.tolist() == [40_000, 70_000, 2, 0]
+    assert 0 <= 3_015_000_050 - fit_lengths(lengths, counts, 3_015_000_050) @ lengths < 100
+
+
 def test_mix_meets_targets(spark):
     rows = [(i, "w " * (i % 40), "en", [None, "a", "b", "c"][i % 4], 0) for i in range(800)] + [(None, None, None, "empty", 0)]
     docs = spark.createDataFrame(rows, SCHEMA).withColumnRenamed("length", "size")
