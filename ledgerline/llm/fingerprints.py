@@ -12,8 +12,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.words import whole_text
@@ -91,41 +90,22 @@ def as_text(hashes: Column | str) -> Column:
     return F.array_join(F.transform(hashes, lambda h: F.coalesce(digits(h), F.lit("-"))), ".")
 
 
-def with_next(docs: DataFrame, order_col: str, value: Column, name: str, *, rows_a_range: int = 2000) -> DataFrame:
-    """Add ``value`` of the row that follows in ascending ``order_col``; the last row gets the first row's.
+def compare_fingerprints(
+    rows: DataFrame, others: list[str], *, text_col: str = "text", corpus: DataFrame | None = None
+) -> DataFrame:
+    """``rows`` plus the fingerprint of each text, and for each text column in ``others`` its fingerprint and likeness.
 
-    Nulls come last and ties follow the hash of ``value``. Rows are dealt into
-    ranges of the order by sampled bounds, so no task sees all of them; the
-    last row of a range takes the first of the next one.
+    Adds fingerprint, and <other>_fingerprint and <other>_near per column. The
+    lexicon is that of ``corpus``, a table with a ``text_col``, or else of
+    ``rows``. Null texts count as empty; no rows give no rows.
     """
-    ranges = min(20_000, docs.count() // rows_a_range)
-    bounds = docs.approxQuantile(order_col, [i / ranges for i in range(1, ranges)], 0.1 / ranges) if ranges > 1 else []
-    # a null goes to a range of its own after the others
-    splits = [-math.inf, *sorted(set(bounds)), math.inf]
-    if len(splits) == 2:
-        splits.insert(1, 0.0)
-    order = F.coalesce(F.col(order_col).cast("double"), F.lit(math.nan))
-    ranged = Bucketizer(splits=splits, inputCol="_order", outputCol="_range", handleInvalid="keep").transform(
-        docs.withColumn("_value", value).withColumn("_order", order).withColumn("_tie", F.xxhash64("_value"))
-    ).drop("_order")
-    place = F.struct(F.col(order_col).isNull().alias("n"), F.col(order_col).alias("o"), F.col("_tie").alias("t"))
-    first = ranged.groupBy("_range").agg(F.min(place).alias("_place"))
-    # one row a range, so at most 20,001: each range is handed the first place of the one after it
-    after = F.lead("_place").over(Window.orderBy("_range"))
-    start = F.min("_place").over(Window.partitionBy())
-    turns = first.select(F.col("_range").alias("_to"), F.coalesce(after, start).alias("_place"))
-    heads = (
-        ranged.select(place.alias("_place"), F.col("_value").alias("_head"))
-        .join(F.broadcast(turns), "_place")
-        .dropDuplicates(["_to"])
-        .select(F.col("_to").alias("_range"), "_head")
-    )
-    follows = F.lead("_value").over(Window.partitionBy("_range").orderBy(F.col(order_col).asc_nulls_last(), "_tie"))
-    last = F.lead(F.lit(True)).over(Window.partitionBy("_range").orderBy(F.col(order_col).asc_nulls_last(), "_tie"))
-    return (
-        ranged.withColumn(name, follows)
-        .withColumn("_inner", last)
-        .join(heads, "_range", "left")
-        .withColumn(name, F.when(F.col("_inner"), F.col(name)).otherwise(F.col("_head")))
-        .drop("_value", "_tie", "_range", "_inner", "_head")
+    terms = lexicon(rows if corpus is None else corpus, text_col=text_col)
+    found = with_fingerprint(rows, terms, "_own", text_col=text_col)
+    for other in others:
+        found = with_fingerprint(found, terms, f"_{other}", text_col=other)
+    return found.select(
+        *rows.columns,
+        as_text("_own").alias("fingerprint"),
+        *[as_text(f"_{other}").alias(f"{other}_fingerprint") for other in others],
+        *[likeness("_own", f"_{other}").alias(f"{other}_near") for other in others],
     )

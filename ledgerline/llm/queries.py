@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import fingerprints, language_id
+from ledgerline.llm import language_id
 from ledgerline.llm.mixing import mix_to_budget
 from ledgerline.llm.ngram_join import near_duplicate_groups
 from ledgerline.llm.packing import pack_sequences, tokenized_pieces
@@ -24,7 +24,7 @@ from ledgerline.llm.sketch_dedup import sketch_duplicate_groups
 from ledgerline.llm.substring_dedup import remove_repeated_substrings
 from ledgerline.llm.token_cache import token_counts
 from ledgerline.llm.token_files import read_token_files, write_token_files
-from ledgerline.llm.words import whole_text, word_array
+from ledgerline.llm.words import word_array
 from ledgerline.plans.storage import drop_at_exit, ensure_checkpoint_dir, for_this_run, shared_dir
 
 SEQUENCE_TOKENS = 2048
@@ -48,35 +48,6 @@ def run_source_mix(spark: SparkSession, root: str) -> DataFrame:
     return mix_to_budget(_documents(spark, root), F.size(word_array("text")))
 
 
-def run_fingerprints(spark: SparkSession, root: str) -> DataFrame:
-    """Fingerprints of all texts, and how well they hold when the last quarter of a text is overwritten.
-
-    The replacement is the beginning of the next document, so near_edited
-    shows the fingerprint's tolerance and near_next its power to tell texts apart.
-    """
-    docs = _documents(spark, root)
-    terms = fingerprints.lexicon(docs)
-    marked = fingerprints.with_fingerprint(docs.select("doc_id", whole_text("text").alias("text")), terms, "_own")
-    paired = fingerprints.with_next(marked, "doc_id", F.struct("text", "_own"), "_next")
-    n, quarter = F.length("text"), F.floor(F.length("text") / 4).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), n - quarter), F.substring("_next.text", F.lit(1), quarter))
-    both = fingerprints.with_fingerprint(
-        paired.select("doc_id", n.cast("long").alias("n_chars"), edited.alias("_edited"), "_own", F.col("_next._own").alias("_after")),
-        terms,
-        "_changed",
-        text_col="_edited",
-    )
-    return both.select(
-        "doc_id",
-        "n_chars",
-        F.sha2("_edited", 256).alias("edited_sha256"),
-        fingerprints.as_text("_own").alias("fingerprint"),
-        fingerprints.as_text("_changed").alias("edited_fingerprint"),
-        fingerprints.likeness("_own", "_changed").alias("near_edited"),
-        fingerprints.likeness("_own", "_after").alias("near_next"),
-    )
-
-
 def run_substring_dedup(spark: SparkSession, root: str) -> DataFrame:
     """Bytes left of each text once 50-byte strings of earlier documents are gone."""
     kept = remove_repeated_substrings(_documents(spark, root))

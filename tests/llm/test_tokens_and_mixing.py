@@ -134,26 +134,17 @@ def test_mix_meets_targets(spark):
     assert sum(r.taken for r in found) == pytest.approx(1.5 * total, abs=4)
 
 
-def test_next_row_wraps_around_and_survives_ranges(spark):
-    docs = spark.createDataFrame([(i * i, str(i)) for i in range(50)] + [(None, "none")], "doc_id long, text string")
-    paired = fingerprints.with_next(docs, "doc_id", F.col("text"), "_next", rows_a_range=7).collect()
-    assert {r.text: r._next for r in paired} == {**{str(i): str(i + 1) for i in range(49)}, "49": "none", "none": "0"}
-
-
 def test_fingerprints_hold_against_edits(spark):
     rng = np.random.default_rng(1)
     words = np.array([f"w{i}" for i in range(600)])
     texts = [" ".join(rng.choice(words, 60)) for _ in range(200)]
     rows = [(t, t + " and more", texts[i - 1]) for i, t in enumerate(texts)] + [(None, "", "...")]
     docs = spark.createDataFrame(rows, "text string, edited string, other string")
-    terms = fingerprints.lexicon(docs)
-    assert terms
-    for name in ("text", "edited", "other"):
-        docs = fingerprints.with_fingerprint(docs, terms, f"f_{name}", text_col=name)
-    near = docs.select(
-        fingerprints.likeness("f_text", "f_edited"), fingerprints.likeness("f_text", "f_other"), fingerprints.as_text("f_text")
-    ).collect()
+    assert fingerprints.lexicon(docs)
+    found = fingerprints.compare_fingerprints(docs, ["edited", "other"])
+    near = found.select("edited_near", "other_near", "fingerprint").collect()
     assert all(r[0] == 1 for r in near) and np.mean([r[1] for r in near[:-1]]) < 0.3 and len({r[2] for r in near}) == 201
+    assert fingerprints.compare_fingerprints(docs.limit(0), ["edited"]).count() == 0
 
 
 def test_quality_rejects_symbol_soup_and_keeps_prose(spark):
