@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.fiscal import FISCAL_START_MONTH, fiscal_month, fiscal_year, fiscal_year_start, in_fiscal_period
 from ledgerline.operators.current import current_sales, current_forecasts, priced_sales
+from ledgerline.plans.storage import for_this_run
 from ledgerline.sources.tables import StarTables
 
 
@@ -69,13 +70,9 @@ def customer_segments(
     """
     features, share_names = customer_year_features(t, start_month)
     inputs = ["log_units", "log_gross", "discount_rate", *share_names]
-    # one row per customer and year: computed once and kept for the scaler, the
-    # restarts and the returned assignment
-    assembled = (
-        VectorAssembler(inputCols=inputs, outputCol="raw_features")
-        .transform(features)
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
+    # one row per customer and year: written once for the scaler, the restarts and the returned assignment
+    kept = for_this_run(features, "customer-features")
+    assembled = VectorAssembler(inputCols=inputs, outputCol="raw_features").transform(kept)
     scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True)
     scaled = scaler.fit(assembled).transform(assembled)
     best = None
@@ -84,8 +81,6 @@ def customer_segments(
         cost = model.summary.trainingCost
         if best is None or cost < best[0]:
             best = (cost, model)
-    # the result is computed from the features again, so the kept copy can go
-    assembled.unpersist()
     assigned = best[1].transform(scaled)
     return assigned.select("customer_code", "fiscal_year", F.col("segment").cast("int").alias("segment"), *inputs)
 
