@@ -7,7 +7,6 @@ and no rows pass through the driver.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -150,7 +149,42 @@ def _monthly_series(t: StarTables, target_year: int, start_month: int) -> DataFr
 def _stored_forecasts(t: StarTables, year: int, start_month: int) -> DataFrame:
     return current_forecasts(
         t.fact_forecast_monthly, where=in_fiscal_period("date", year, start_month=start_month), start_month=start_month
-    ).select("date", *PAIR, "forecast_quantity")
+    ).select(*PAIR, fiscal_month("date", start_month).alias("fiscal_month"), "forecast_quantity")
+
+
+def pair_features(series: DataFrame, target_year: int, planned: DataFrame) -> DataFrame:
+    """One row per pair of :func:`demand_features`: its yearly features, and in ``months`` those months that have figures.
+
+    Most pairs sell in few months, so this is far smaller than a row for each month.
+    """
+
+    def in_year(offset: int):
+        return F.when(F.col("fiscal_year") == target_year - offset, F.col("quantity"))
+
+    by_month = {"same_month_1y": in_year(1), "same_month_2y": in_year(2), "label": in_year(0)}
+    sold = series.select(*PAIR, "fiscal_month", *[value.alias(name) for name, value in by_month.items()])
+    # a pair's rows meet in one place, where both aggregates find them
+    rows = sold.unionByName(planned.select(*PAIR, "fiscal_month", "forecast_quantity"), allowMissingColumns=True).repartition(*PAIR)
+    figures = [*by_month, "forecast_quantity"]
+    monthly = rows.groupBy(*PAIR, "fiscal_month").agg(*[F.sum(name).alias(name) for name in figures])
+    pairs = monthly.groupBy(*PAIR).agg(
+        (F.sum("same_month_1y") / 12).alias("mean_month_1y"),
+        (F.sum("same_month_2y") / 12).alias("mean_month_2y"),
+        F.count("same_month_1y").cast("double").alias("active_months_1y"),
+        (F.count(F.coalesce("same_month_1y", "same_month_2y", "forecast_quantity")) > 0).alias("foreseen"),
+        F.map_from_entries(F.collect_list(F.struct("fiscal_month", F.struct(*figures)))).alias("months"),
+    )
+    pairs = for_this_run(pairs, "demand-pairs")
+    per_product = pairs.groupBy("product_code").agg(F.avg("mean_month_1y").alias("product_mean_1y"))
+    per_customer = pairs.groupBy("customer_code").agg(F.avg("mean_month_1y").alias("customer_mean_1y"))
+    return pairs.join(per_product, "product_code", "left").join(per_customer, "customer_code", "left")
+
+
+def _every_month(pairs: DataFrame, target_year: int) -> DataFrame:
+    """The twelve months of ``target_year`` for each row of :func:`pair_features`."""
+    rows = pairs.withColumn("fiscal_month", F.explode(F.sequence(F.lit(1), F.lit(12))))
+    rows = rows.withColumn("_month", F.try_element_at("months", "fiscal_month")).select("*", "_month.*").drop("_month", "months")
+    return rows.fillna(0.0, subset=[*FORECAST_FEATURES, "label"]).withColumn("fiscal_year", F.lit(target_year))
 
 
 def demand_features(series: DataFrame, target_year: int, planned: DataFrame) -> DataFrame:
@@ -163,55 +197,25 @@ def demand_features(series: DataFrame, target_year: int, planned: DataFrame) ->
     months of the last year had a sale, and what a pair of the same product and
     of the same customer sold a month on average last year, which speaks for
     pairs without history. ``label`` is the actual quantity of the target month
-    (0 when nothing was sold) and never enters a feature. Monthly demand per
+    (0 when nothing was sold) and never enters a feature; neither does
+    ``forecast_quantity``, the month's stored forecast. Monthly demand per
     pair is sparse, so the model estimates the mean: it is meant for squared
     error and for totals over months or pairs, not for guessing which single
     months will sell.
     """
-    keys = [*PAIR, "fiscal_month"]
-
-    def in_year(offset: int):
-        return F.sum(F.when(F.col("fiscal_year") == target_year - offset, F.col("quantity")))
-
-    # one pass over the series: a month's quantity in each of the three years (NULL: no sale row)
-    monthly = series.groupBy(*keys).agg(
-        in_year(1).alias("same_month_1y"), in_year(2).alias("same_month_2y"), in_year(0).alias("label")
-    )
-    sold = monthly.groupBy(*PAIR).agg(
-        (F.sum("same_month_1y") / 12).alias("mean_month_1y"),
-        (F.sum("same_month_2y") / 12).alias("mean_month_2y"),
-        F.count("same_month_1y").cast("double").alias("active_months_1y"),
-        (F.count("same_month_1y") + F.count("same_month_2y") > 0).alias("_history"),
-    )
-    pairs = sold.join(planned.select(*PAIR, F.lit(True).alias("_planned")).distinct(), PAIR, "full_outer")
-    per_product = sold.groupBy("product_code").agg(F.avg("mean_month_1y").alias("product_mean_1y"))
-    per_customer = sold.groupBy("customer_code").agg(F.avg("mean_month_1y").alias("customer_mean_1y"))
-    grid = (
-        pairs.join(per_product, "product_code", "left")
-        .join(per_customer, "customer_code", "left")
-        .withColumn("foreseen", F.coalesce(F.col("_history"), F.lit(False)) | F.col("_planned").isNotNull())
-        .withColumn("fiscal_month", F.explode(F.sequence(F.lit(1), F.lit(12))))
-        .drop("_history", "_planned")
-    )
-    rows = grid.join(monthly, keys, "left")
-    return rows.fillna(0.0, subset=[*FORECAST_FEATURES, "label"]).withColumn("fiscal_year", F.lit(target_year))
+    return _every_month(pair_features(series, target_year, planned), target_year)
 
 
 def train_demand_model(t: StarTables, train_year: int, start_month: int = FISCAL_START_MONTH):
     """Fit a linear model of monthly demand on what was known before ``train_year``."""
     series, planned = _monthly_series(t, train_year, start_month), _stored_forecasts(t, train_year, start_month)
-    train = demand_features(series, train_year, planned).where("foreseen")
-    assembled = VectorAssembler(inputCols=FORECAST_FEATURES, outputCol="features").transform(train)
+    # the fit passes over its rows more than once: pairs are kept for that, their months made anew each time
+    pairs = for_this_run(pair_features(series, train_year, planned).where("foreseen"), "training-pairs")
+    rows = VectorAssembler(inputCols=FORECAST_FEATURES, outputCol="features").transform(_every_month(pairs, train_year))
     # few features: the normal equations give the exact ridge solution from one
-    # distributed aggregate instead of one job per optimizer iteration; the rows
-    # are kept for the fit's passes (statistics, solve, summary) instead of being
-    # recomputed from the raw feed each time
-    rows = assembled.select("features", "label").persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        regression = LinearRegression(featuresCol="features", labelCol="label", regParam=0.01, solver="normal")
-        return regression.fit(rows)
-    finally:
-        rows.unpersist()
+    # distributed aggregate instead of one job per optimizer iteration
+    regression = LinearRegression(featuresCol="features", labelCol="label", regParam=0.01, solver="normal")
+    return regression.fit(rows.select("features", "label"))
 
 
 def latest_fiscal_year(t: StarTables, start_month: int = FISCAL_START_MONTH) -> int:
@@ -239,8 +243,7 @@ def demand_forecast_model(t: StarTables, target_year: int, start_month: int = FI
     dated = predicted.withColumn(
         "date", F.add_months(F.make_date(F.lit(target_year), F.lit(1), F.lit(1)), F.col("fiscal_month") - 1 - shift)
     )
-    out = dated.join(stored, ["date", "product_code", "customer_code"], "left")
-    return out.select(
+    return dated.select(
         "date",
         "product_code",
         "customer_code",

@@ -1,5 +1,6 @@
 """Approximate aggregates, the sample and the learned models, against brute force on the sf0.01 tables."""
 
+import datetime as dt
 import math
 
 import numpy as np
@@ -8,7 +9,8 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from ledgerline.operators import approx, models
-from ledgerline.operators.current import current_sales
+from ledgerline.operators.current import actuals_forecast, current_sales
+from ledgerline.sources.schemas import FACT_SALES_MONTHLY
 from ledgerline.sources.tables import StarTables
 
 
@@ -126,6 +128,24 @@ def test_demand_model_beats_naive_forecasts_on_a_held_out_year(t):
     assert model_wape < naive_wape
 
 
+def test_months_of_a_pair_are_made_where_the_pair_is(spark, t):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        features = models.demand_features(models._monthly_series(t, 2024, 9), 2024, models._stored_forecasts(t, 2024, 9))
+        after, explode, _ = features._jdf.queryExecution().executedPlan().toString().partition("Generate explode")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert explode and "Exchange" not in after and "Sort" not in after
+
+
+def test_demand_forecasts_keep_all_sales_and_stored_forecasts(t):
+    out = models.demand_forecast_model(t, 2024).groupBy("product_code", "customer_code", "date")
+    found = {tuple(r)[:3]: tuple(r)[3:] for r in out.sum("sold_quantity", "stored_forecast_quantity").collect() if any(tuple(r)[3:])}
+    both = actuals_forecast(t.fact_sales_monthly, t.fact_forecast_monthly).where("fiscal_year = 2024")
+    rows = both.select("product_code", "customer_code", "date", "sold_quantity", "forecast_quantity").collect()
+    assert found == {tuple(r)[:3]: tuple(r)[3:] for r in rows if any(tuple(r)[3:])}
+
+
 def test_every_large_stratum_is_sampled_at_the_fraction(t):
     fraction = 0.25
     sample = approx.stratified_sales_sample(t, fraction, seed=11)
