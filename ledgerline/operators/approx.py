@@ -1,12 +1,14 @@
 """Approximate aggregates and sampling over current sales.
 
-Sketch-based aggregates (HyperLogLog++ for distinct counts, Greenwald-Khanna
+Sketch-based aggregates (HyperLogLog for distinct counts, Greenwald-Khanna
 for percentiles) merge partial sketches across tasks, so a group holding a
 third of all rows costs no more memory than any other group.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,14 +20,17 @@ from ledgerline.sources.tables import StarTables
 def approx_distinct_customers_per_product(
     t: StarTables, relative_sd: float = 0.01, start_month: int = FISCAL_START_MONTH
 ) -> DataFrame:
-    """Estimated distinct customers per product code and fiscal year (HyperLogLog++).
+    """Estimated distinct customers per product code and fiscal year (HyperLogLog).
 
     ``relative_sd`` is the sketch's relative standard deviation; 0.01 keeps
-    estimates well inside a 5 percent error.
+    estimates well inside a 5 percent error. Sketches grow with the customers
+    they hold, so the many products with few customers take little memory.
     """
+    # merged sketches deviate by 1.04 / sqrt(registers)
+    registers = min(max(math.ceil(2 * math.log2(1.04 / relative_sd)), 4), 21)
     current = current_sales(t.fact_sales_monthly, start_month=start_month)
     return current.groupBy("product_code", "fiscal_year").agg(
-        F.approx_count_distinct("customer_code", rsd=relative_sd).cast("double").alias("approx_customers")
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_code", F.lit(registers))).cast("double").alias("approx_customers")
     )
 
 

@@ -30,6 +30,14 @@ def test_distinct_customers_within_five_percent(t):
     assert all(abs(estimate[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
 
 
+def test_few_customers_take_small_sketches_that_count_exactly(spark):
+    loaded = dt.datetime(2021, 7, 1)
+    sales = [(dt.date(2021, 5, 1), f"P{p}", 1000 * p + c, 1, 2021, loaded) for p in range(5) for c in range(500)]
+    t = StarTables(fact_sales_monthly=spark.createDataFrame(sales, FACT_SALES_MONTHLY))
+    found = approx.approx_distinct_customers_per_product(t).collect()
+    assert {r.product_code: r.approx_customers for r in found} == {f"P{p}": 500.0 for p in range(5)}
+
+
 def test_percentiles_within_one_percent_of_rank(t):
     current = current_sales(t.fact_sales_monthly).join(t.dim_product.select("product_code", "division"), "product_code")
     groups = {}
