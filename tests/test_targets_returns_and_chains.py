@@ -1,7 +1,10 @@
 """Sales targets, matched returns, baskets and chains on small made-up tables with values worked out by hand."""
 
 import datetime as dt
+import re
+from collections import Counter
 from decimal import Decimal
+from itertools import combinations
 
 from fixtures import golden_tables
 from ledgerline.operators import accounts, baskets, returns, targets
@@ -73,6 +76,21 @@ def test_pairs_found_together(spark):
     assert baskets.products_bought_together(tables(spark), 2021).count() == 0
 
 
+def test_pairs_are_counted_without_sending_them(spark):
+    bought = {c: [p for p in range(40) if (7 * c + p * p) % 5 < 2] for c in range(12)}
+    t = tables(
+        spark,
+        [(2021, 5, f"P{p:02}", c, 1) for c, held in bought.items() for p in held],
+        [(c, "x", "m") for c in bought],
+        [(f"P{p:02}", f"name {p:02}") for p in range(40)],
+    )
+    pairs = Counter((f"name {a:02}", f"name {b:02}") for held in bought.values() for a, b in combinations(held, 2))
+    found = baskets.products_bought_together(t, 2021, 0.25)
+    assert {(r.product_a, r.product_b): r.baskets_together for r in found.collect()} == {k: n for k, n in pairs.items() if n >= 3}
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\(a#\d+L?, b#\d+L?,", plan)
+
+
 def test_chains_go_by_whole_words(spark):
     names = ["Orbit Mart", " ORBIT  Mart ", "orbit mart\tHoldings Limited", "Orbit Martin", "Élan", "ÉLAN SA", "Elan"]
     t = tables(spark, customers=[(c, name, "north" if c % 2 else "south") for c, name in enumerate(names)])
