@@ -21,6 +21,9 @@ from ledgerline.sources.tables import StarTables
 #: Customers and products scored together in one task.
 CUSTOMERS, PRODUCTS = 2_000, 10_000
 
+#: Customers of a block whose scores are in memory at a time.
+TOGETHER = 100
+
 
 def numbered(values: DataFrame, column: str, name: str) -> DataFrame:
     """The distinct values of ``column``, each with an integer ``name`` from 0 without gaps.
@@ -86,12 +89,8 @@ def best_new_products(customers: DataFrame, products: DataFrame, pairs: DataFram
     right = products.select(F.pmod(F.xxhash64("id"), F.lit(n_products)).cast("int").alias("_p"), "id", "features")
     right = right.select("*", blocks(n_customers).alias("_c"))
 
-    def score(who: pd.DataFrame, what: pd.DataFrame) -> pd.DataFrame:
-        if who.empty or what.empty:
-            return pd.DataFrame({"_customer": [], "_product": [], "score": []}).astype({"_customer": "int32", "_product": "int32"})
-        what = what.sort_values("id")
-        ids = what["id"].to_numpy()
-        scores = np.stack(who["features"]).astype(float) @ np.stack(what["features"]).astype(float).T
+    def best(who: pd.DataFrame, ids: np.ndarray, factors: np.ndarray) -> pd.DataFrame:
+        scores = np.stack(who["features"]).astype(float) @ factors
         for row, own in zip(scores, who["bought"]):
             row[np.isin(ids, own)] = -np.inf
         top = np.argsort(-scores, axis=1, kind="stable")[:, :k]
@@ -99,6 +98,14 @@ def best_new_products(customers: DataFrame, products: DataFrame, pairs: DataFram
         rows = pd.DataFrame({"_customer": np.repeat(who["id"].to_numpy(), top.shape[1]), "_product": ids[top.ravel()], "score": found.ravel()})
         return rows[np.isfinite(rows["score"])]
 
+    def score(who: pd.DataFrame, what: pd.DataFrame) -> pd.DataFrame:
+        if who.empty or what.empty:
+            return pd.DataFrame({"_customer": [], "_product": [], "score": []}).astype({"_customer": "int32", "_product": "int32"})
+        what = what.sort_values("id")
+        ids, factors = what["id"].to_numpy(), np.stack(what["features"]).astype(float).T
+        # some customers at a time: their scores for all products of the block are the largest thing in memory
+        return pd.concat([best(who.iloc[i : i + TOGETHER], ids, factors) for i in range(0, len(who), TOGETHER)])
+
     scored = left.groupBy("_c", "_p").cogroup(right.groupBy("_c", "_p")).applyInPandas(score, "_customer int, _product int, score double")
     order = Window.partitionBy("_customer").orderBy(F.desc("score"), "_product")
     return scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)

@@ -3,10 +3,13 @@
 import datetime as dt
 from decimal import Decimal
 
+import numpy as np
+from pyspark.sql import functions as F
+
 from fixtures import golden_tables
 from ledgerline.operators import planning, reach, recommend
 from ledgerline.operators.current import current_sales
-from ledgerline.plans import spreadsheets
+from ledgerline.plans import spreadsheets, warehouse
 from ledgerline.sources.schemas import DIM_CUSTOMER, DIM_PRODUCT, FACT_FORECAST_MONTHLY, FACT_GROSS_PRICE, FACT_SALES_MONTHLY
 from ledgerline.sources.tables import StarTables
 from conftest import data_dir
@@ -91,6 +94,18 @@ def test_recommendations_follow_taste_rather_than_popularity(spark):
     assert recommend.recommend_products(feeds(spark), 2).count() == 0
 
 
+def test_customers_are_scored_some_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(recommend, "TOGETHER", 3)
+    who, what = np.random.default_rng(1).normal(size=(2, 8, 4))
+    factors = lambda x: spark.createDataFrame([(i, f.tolist()) for i, f in enumerate(x)], "id int, features array<float>")
+    pairs = spark.createDataFrame([(i, i) for i in range(8)], "_customer int, _product int")
+    scores = who @ what.T
+    np.fill_diagonal(scores, -np.inf)
+    rows = recommend.best_new_products(factors(who), factors(what), pairs, 2).collect()
+    found = {(r._customer, r["rank"]): r._product for r in rows}
+    assert found == {(i, k + 1): p for i, row in enumerate(scores) for k, p in enumerate(np.argsort(-row)[:2])}
+
+
 def test_export_reads_back_as_written(spark, tmp_path):
     # made-up names with everything that CSV files tend to lose
     names = ['  "Quoted", with comma  ', "Élan 数码\nsecond line", "=1+1", "\\back\\slash\\", "'", "semi;colon\ttab"]
