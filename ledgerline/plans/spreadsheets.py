@@ -33,6 +33,15 @@ CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreT
 BYTE_ORDER_MARK = "﻿"
 
 
+def into_files(lines: DataFrame, file_lines: int) -> DataFrame:
+    """``lines`` with the number of each one's _file in its folder."""
+    # an even deal may fill some files a little more than others, so it leaves them room
+    files = F.ceil(F.count("*") / (0.9 * file_lines)).cast("int").alias("_files")
+    # there is one count per folder: it goes to the lines, which need not move to meet it
+    dealt = lines.join(F.broadcast(lines.groupBy(*FOLDERS).agg(files)), FOLDERS)
+    return dealt.withColumn("_file", F.pmod(F.xxhash64(*SALES_KEY), F.col("_files")))
+
+
 def export_sales(spark: SparkSession, t: StarTables, path: str, file_lines: int = FILE_LINES) -> DataFrame:
     """Write all priced sales lines to CSV files in a folder per market and fiscal year; returns the manifest.
 
@@ -48,10 +57,7 @@ def export_sales(spark: SparkSession, t: StarTables, path: str, file_lines: int
     )
     folder = new_part(spark, path, whole=True)
     with written_out(lines) as lines:
-        # an even deal may fill some files a little more than others, so it leaves them room
-        files = F.ceil(F.count("*") / (0.9 * file_lines)).cast("int").alias("_files")
-        dealt = lines.join(lines.groupBy(*FOLDERS).agg(files), FOLDERS)
-        dealt = dealt.withColumn("_file", F.pmod(F.xxhash64(*SALES_KEY), F.col("_files"))).repartition(*FOLDERS, "_file")
+        dealt = into_files(lines, file_lines).repartition(*FOLDERS, "_file")
         first, *others = COLUMNS
         marked = dealt.sortWithinPartitions(*FOLDERS, "_file", *SALES_KEY).select(
             *FOLDERS, F.col(first).alias(BYTE_ORDER_MARK + first), *others

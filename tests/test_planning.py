@@ -106,6 +106,18 @@ def test_customers_are_scored_some_at_a_time(spark, monkeypatch):
     assert found == {(i, k + 1): p for i, row in enumerate(scores) for k, p in enumerate(np.argsort(-row)[:2])}
 
 
+def test_lines_stay_in_place_until_they_are_dealt(spark):
+    lines = spark.range(10).selectExpr(
+        "'m' || id % 2 AS market", "2021 AS fiscal_year", "current_date() AS date", "'P' AS product_code", "id AS customer_code"
+    )
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = spreadsheets.into_files(lines, 2)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_export_reads_back_as_written(spark, tmp_path):
     # made-up names with everything that CSV files tend to lose
     names = ['  "Quoted", with comma  ', "Élan 数码\nsecond line", "=1+1", "\\back\\slash\\", "'", "semi;colon\ttab"]
