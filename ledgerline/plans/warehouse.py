@@ -43,7 +43,8 @@ def _clean_feed(raw: DataFrame, quarantine: DataFrame, table: DataFrame, path: s
     """Write a feed's quarantine and clean table; ``table`` says in _rows how many raw rows each of its rows stands for."""
     one = F.lit(1)
     _, dropped = _written(quarantine, f"{path}_quarantine", rows=one)
-    spread = table.repartitionByRange(*SALES_KEY)
+    # months stay together unless they are large; ranges would be sampled first, which computes the whole table twice
+    spread = table.hint("rebalance", F.col("date"))
     clean, counts = _written(spread, path, SALES_PARTITIONS, rows=one, merged=F.col("_rows") - 1)
     return clean, {"read": raw.count(), "dropped": dropped["rows"], "merged": counts["merged"], "written": counts["rows"]}
 

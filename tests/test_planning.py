@@ -146,3 +146,17 @@ def test_export_reads_back_as_written(spark, tmp_path):
     assert max(lines.values()) <= 4
     (first, *_) = sorted(tmp_path.glob("export/*/*/*/*.csv"))
     assert first.read_bytes().startswith(b"\xef\xbb\xbfdate,customer_code,")
+
+
+def test_clean_tables_are_computed_once(spark, tmp_path):
+    computed = spark.sparkContext.accumulator(0)
+
+    def one(_):
+        computed.add(1)
+        return 1
+
+    months = spark.range(60).selectExpr("add_months(DATE'2021-01-01', int(id % 3)) AS date", "'P' || id AS product_code", "id AS customer_code")
+    table = months.select("*", F.lit(2021).alias("fiscal_year"), F.udf(one, "long").asNondeterministic()("customer_code").alias("_rows"))
+    clean, counts = warehouse._clean_feed(months, months.limit(0), table, str(tmp_path / "clean"))
+    assert counts == {"read": 60, "dropped": 0, "merged": 0, "written": 60}
+    assert clean.count() == 60 and computed.value == 60
