@@ -3,7 +3,7 @@
 import pytest
 
 from conftest import data_dir
-from ledgerline.operators import current
+from ledgerline.operators import current, forecast
 from ledgerline.plans.storage import file_bytes
 from ledgerline.sources.tables import StarTables
 
@@ -42,3 +42,11 @@ def test_actuals_meet_forecasts_in_tasks_that_grow_with_the_feeds(tables, as_if_
     assert rows(joined) == before
     found = exchanges(joined, capsys)
     assert len(found) == 2 and all(f", {current.tasks_for(*feeds)}), REPARTITION_BY_NUM" in e for e in found)
+
+
+def test_monthly_accuracy_is_the_same_over_large_feeds(tables, as_if_large, capsys):
+    before = rows(forecast.forecast_accuracy_by_month(tables))
+    as_if_large()
+    report = forecast.forecast_accuracy_by_month(tables)
+    assert rows(report) == before
+    assert sum("REPARTITION_BY_NUM" in e for e in exchanges(report, capsys)) == 2
