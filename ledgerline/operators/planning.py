@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.fiscal import FISCAL_START_MONTH, fiscal_year, in_fiscal_period
 from ledgerline.functions.money import line_total, ratio_percent, sum_amount
-from ledgerline.operators.current import SALES_KEY, current_forecasts, current_sales
+from ledgerline.operators.current import SALES_KEY, current_forecasts, current_sales, tasks_for
 from ledgerline.operators.quality import MICROS_PER_DAY, lag_micros
 from ledgerline.sources.tables import StarTables
 
@@ -84,7 +84,9 @@ def forecast_value_added(t: StarTables, year: int, start_month: int = FISCAL_STA
     where = this_year | in_fiscal_period("date", year - 1, start_month=start_month)
     none = F.lit(0).cast("long")
     quantity = F.col("sold_quantity")
-    sales = current_sales(t.fact_sales_monthly, where=where).select(
+    # dealt by pair, a month meets the same month of the year before without moving
+    pair, tasks = ["product_code", "customer_code"], tasks_for(t.fact_sales_monthly, t.fact_forecast_monthly)
+    sales = current_sales(t.fact_sales_monthly, where=where, deal_by=pair, tasks=tasks).select(
         F.when(this_year, F.col("date")).otherwise(F.add_months("date", 12)).alias("date"),
         "product_code",
         "customer_code",
@@ -92,7 +94,7 @@ def forecast_value_added(t: StarTables, year: int, start_month: int = FISCAL_STA
         F.when(this_year, none).otherwise(quantity).alias("repeated"),
         none.alias("forecast"),
     )
-    forecasts = current_forecasts(t.fact_forecast_monthly, where=this_year).select(
+    forecasts = current_forecasts(t.fact_forecast_monthly, where=this_year, deal_by=pair, tasks=tasks).select(
         *SALES_KEY, none.alias("sold"), none.alias("repeated"), F.col("forecast_quantity").alias("forecast")
     )
     series = sales.unionByName(forecasts).groupBy(*SALES_KEY).agg(*[F.sum(c).alias(c) for c in ("sold", "repeated", "forecast")])

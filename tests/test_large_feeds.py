@@ -3,7 +3,7 @@
 import pytest
 
 from conftest import data_dir
-from ledgerline.operators import current, forecast
+from ledgerline.operators import current, forecast, planning
 from ledgerline.plans.storage import file_bytes
 from ledgerline.sources.tables import StarTables
 
@@ -50,3 +50,13 @@ def test_monthly_accuracy_is_the_same_over_large_feeds(tables, as_if_large, caps
     report = forecast.forecast_accuracy_by_month(tables)
     assert rows(report) == before
     assert sum("REPARTITION_BY_NUM" in e for e in exchanges(report, capsys)) == 2
+
+
+def test_value_added_sorts_in_tasks_that_grow_with_the_feeds(tables, as_if_large, capsys):
+    before = rows(planning.forecast_value_added(tables, 2023))
+    as_if_large()
+    report = planning.forecast_value_added(tables, 2023)
+    assert rows(report) == before
+    found = exchanges(report, capsys)
+    assert sum("REPARTITION_BY_NUM" in e for e in found) == 2
+    assert not any("date" in e for e in found)  # months do not move again
