@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.fiscal import FISCAL_START_MONTH
 from ledgerline.functions.money import TOTAL_AMOUNT
-from ledgerline.operators.current import current_sales
+from ledgerline.operators.current import current_sales, tasks_for
 from ledgerline.sources.tables import StarTables
 
 
@@ -25,7 +25,7 @@ def match_returns(t: StarTables, start_month: int = FISCAL_START_MONTH) -> DataF
     key = ["product_code", "customer_code"]
     quantity, none = F.col("sold_quantity"), F.lit(0).cast("long")
     lines = (
-        current_sales(t.fact_sales_monthly, start_month=start_month)
+        current_sales(t.fact_sales_monthly, start_month=start_month, deal_by=key, tasks=tasks_for(t.fact_sales_monthly))
         .where(quantity != 0)
         .join(t.fact_gross_price.select("product_code", "fiscal_year", "gross_price"), ["product_code", "fiscal_year"], "left")
         .select(

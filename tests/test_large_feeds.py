@@ -3,7 +3,7 @@
 import pytest
 
 from conftest import data_dir
-from ledgerline.operators import current, forecast, planning
+from ledgerline.operators import current, forecast, planning, returns
 from ledgerline.plans.storage import file_bytes
 from ledgerline.sources.tables import StarTables
 
@@ -60,3 +60,12 @@ def test_value_added_sorts_in_tasks_that_grow_with_the_feeds(tables, as_if_large
     found = exchanges(report, capsys)
     assert sum("REPARTITION_BY_NUM" in e for e in found) == 2
     assert not any("date" in e for e in found)  # months do not move again
+
+
+def test_returns_are_matched_in_tasks_that_grow_with_the_feed(tables, as_if_large, capsys):
+    before = rows(returns.match_returns(tables))
+    as_if_large()
+    report = returns.match_returns(tables)
+    assert rows(report) == before
+    found = exchanges(report, capsys)
+    assert len(found) == 1 and "REPARTITION_BY_NUM" in found[0]
