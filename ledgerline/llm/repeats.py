@@ -93,8 +93,11 @@ def blocks_of(lengths: np.ndarray, most: int) -> list[slice]:
 
 
 def short(hashes: np.ndarray) -> np.ndarray:
-    """Anchor hashes cut to 48 bits, which take less room; a chance match only means a place looked at in vain."""
-    return hashes >> np.uint64(16)
+    """Anchor hashes cut to their last 40 bits; a chance match only means a place looked at in vain.
+
+    The bits stand in front: zero bytes at the low end join those before them in a row, and compress.
+    """
+    return hashes << np.uint64(24)
 
 
 def anchor_rows(hashes: np.ndarray, docs: np.ndarray) -> pa.RecordBatch:

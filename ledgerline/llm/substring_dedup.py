@@ -28,7 +28,8 @@ WINDOW, GRAM = 50, 16
 #: Bytes handled at once while filing, and joined into one suffix array.
 BLOCK_BYTES, SHARD_BYTES = 1_000_000, 4_000_000
 
-PIECE_SCHEMA = "key long, doc long, tie int, start long, length long, known boolean, piece binary"
+#: Pieces that are known to repeat have a length and no text, others a text alone.
+PIECE_SCHEMA = "key long, doc long, tie int, start long, length long, piece binary"
 
 
 def _files(raw: bytes) -> np.ndarray:
@@ -96,15 +97,15 @@ def _send_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             keys = np.where(known, repeats.mixed(keys ^ begin.astype(np.uint64)), keys)
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(keys.view(np.int64)),
+                    # half of the hash will do: keys that meet by chance are only searched together
+                    pa.array((keys << np.uint64(32)).view(np.int64)),
                     pa.array(doc),
                     pa.array(tie),
                     pa.array(begin - start_of_row[row[first]]),
-                    pa.array(size),
-                    pa.array(known),
+                    pa.array(size, mask=~known),
                     pa.array([None if k else p for k, p in zip(known.tolist(), pieces)], pa.binary()),
                 ],
-                names=["key", "doc", "tie", "start", "length", "known", "piece"],
+                names=["key", "doc", "tie", "start", "length", "piece"],
             )
 
 
@@ -157,9 +158,9 @@ def _search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     """Search rows that arrive in order of their key, in shards of whole keys."""
 
     def search(rows: pa.Table) -> Iterator[pa.RecordBatch]:
-        known = rows.filter(rows["known"]).select(["doc", "tie", "start", "length"])
-        yield from known.to_batches()
-        rows = rows.filter(pc.invert(rows["known"]))
+        known = pc.is_null(rows["piece"])
+        yield from rows.filter(known).select(["doc", "tie", "start", "length"]).to_batches()
+        rows = rows.filter(pc.invert(known))
         if len(rows):
             docs, ties, starts = (rows[c].to_numpy() for c in ("doc", "tie", "start"))
             piece, first, count = repeated_in_shard(rows["piece"].to_pylist(), docs)

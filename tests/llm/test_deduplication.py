@@ -4,8 +4,10 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from ledgerline.llm import repeats
 from ledgerline.llm.components import connected_components
 from ledgerline.llm.ngram_join import near_duplicate_groups
 from ledgerline.llm.passage_dedup import remove_repeated_passages
@@ -105,3 +107,12 @@ def test_suffix_arrays_match_sorting():
     for _ in range(200):
         s = [rng.randint(1, rng.choice([1, 2, 3, 90])) for _ in range(rng.randint(0, 50))] + [0]
         assert suffix_array(np.array(s)).tolist() == sorted(range(len(s)), key=lambda i: s[i:])
+
+
+def test_rows_about_anchors_compress():
+    hashes = np.random.default_rng(3).integers(0, 1 << 64, 50_000, dtype=np.uint64)
+    batch = repeats.anchor_rows(hashes, np.arange(len(hashes)))
+    # laid out as in a shuffle: eight bytes a column
+    rows = np.stack([np.zeros(len(hashes), np.int64), *(batch.column(k).to_numpy() for k in (0, 1))], axis=1)
+    assert len(np.unique(rows[:, 1])) == len(hashes)
+    assert len(pa.compress(rows.tobytes(), codec="lz4_raw", asbytes=True)) < 10 * len(hashes)
