@@ -44,6 +44,14 @@ def test_actuals_meet_forecasts_in_tasks_that_grow_with_the_feeds(tables, as_if_
     assert len(found) == 2 and all(f", {current.tasks_for(*feeds)}), REPARTITION_BY_NUM" in e for e in found)
 
 
+def test_many_rows_in_small_files_are_dealt_to_more_tasks(spark, tmp_path):
+    tasks = 2 * spark.sparkContext.defaultParallelism
+    spark.range(tasks * 500_000).selectExpr("1 AS sold_quantity").write.parquet(f"{tmp_path}/feed")
+    feed = spark.read.parquet(f"{tmp_path}/feed")
+    assert file_bytes(feed) < current.TASK_BYTES
+    assert current.tasks_for(feed) == tasks
+
+
 def test_monthly_accuracy_is_the_same_over_large_feeds(tables, as_if_large, capsys):
     before = rows(forecast.forecast_accuracy_by_month(tables))
     as_if_large()
