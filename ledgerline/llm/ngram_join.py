@@ -4,12 +4,15 @@ The documents are rows and the shingles columns of a sparse matrix; a pair's
 overlap is an entry of the matrix times its transpose. Only blocks of the
 product that can hold a link are computed. Two linked documents share one of
 their rarest shingles (how many of them must be looked at follows from the set
-size), so documents meet in blocks by those, and within a block pairs outside
-the size bounds, or decided by distances already known, are passed over.
+size), so documents meet in blocks by those. Short outlines of their sets rule
+out most of them, and only the texts of the others are sent to their blocks.
+Within a block pairs outside the size bounds, or decided by distances already
+known, are passed over.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -87,13 +90,16 @@ def shingle_frequencies(bodies: DataFrame, bits: int) -> np.ndarray:
         for batch in batches:
             for _, shingles, _ in _sets(batch, 0):
                 total += np.bincount((shingles >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits).astype(np.uint32)
-        parts = [part.tobytes() for part in np.split(total, max(1, (1 << bits) // CHUNK))]
+        # most counters of a task are small: with equal bytes of all counters side by side they take some bits each
+        planes = [part.view(np.uint8).reshape(-1, 4).T.tobytes() for part in np.split(total, max(1, (1 << bits) // CHUNK))]
+        parts = [zlib.compress(part, 1) for part in planes]
         yield pa.RecordBatch.from_arrays(
             [pa.array(range(len(parts)), pa.int32()), pa.array(parts, pa.binary())], names=["chunk", "counts"]
         )
 
     def add(rows: pd.DataFrame) -> pd.DataFrame:
-        total = sum(np.frombuffer(c, np.uint32).astype(np.int64) for c in rows["counts"])
+        planes = (np.frombuffer(zlib.decompress(c), np.uint8).reshape(4, -1) for c in rows["counts"])
+        total = sum(np.ascontiguousarray(p.T).view(np.uint32)[:, 0].astype(np.int64) for p in planes)
         total = np.minimum(total, (1 << 32) - 1).astype(np.uint32)
         return pd.DataFrame({"chunk": [rows["chunk"].iloc[0]], "counts": [total.tobytes()]})
 
@@ -147,8 +153,7 @@ def links_in_block(docs: np.ndarray, sets: np.ndarray, sizes: np.ndarray) -> lis
 
 def _search_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compute the blocks of the product from rows that arrive in order of their block."""
-
-    def search(rows: pa.Table) -> list[tuple[int, int]]:
+    for rows in _whole_blocks(batches):
         keys = rows["block"].to_numpy()
         docs, texts = rows["doc"].to_numpy(), rows["body"].to_pylist()
         edges = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist(), len(keys)]
@@ -156,24 +161,26 @@ def _search_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         for a, b in zip(edges, edges[1:]):
             if b - a > 1:
                 links += links_in_block(docs[a:b], *shingle_sets(texts[a:b]))
-        return links
+        if links:
+            a, b = zip(*links)
+            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
+
 
+def _whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows that arrive in order of their block, in tables that hold all rows of each of their blocks."""
     waiting: list[pa.Table] = []
     for batch in _then_none(batches):
         if batch is None:
-            links = search(pa.concat_tables(waiting)) if waiting else []
-        else:
-            table = pa.Table.from_batches([batch])
-            keys = table["block"].to_numpy()
-            last = int(np.searchsorted(keys, keys[-1]))  # the last block may go on in the next batch
-            links = []
-            if last or (waiting and waiting[-1]["block"][-1].as_py() != keys[0]):
-                links = search(pa.concat_tables([*waiting, table.slice(0, last)]))
-                waiting, table = [], table.slice(last)
-            waiting.append(table)
-        if links:
-            a, b = zip(*links)
-            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
+            if waiting:
+                yield pa.concat_tables(waiting)
+            return
+        table = pa.Table.from_batches([batch])
+        keys = table["block"].to_numpy()
+        last = int(np.searchsorted(keys, keys[-1]))  # the last block may go on in the next batch
+        if last or (waiting and waiting[-1]["block"][-1].as_py() != keys[0]):
+            yield pa.concat_tables([*waiting, table.slice(0, last)])
+            waiting, table = [], table.slice(last)
+        waiting.append(table)
 
 
 def _then_none(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
@@ -181,8 +188,65 @@ def _then_none(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | N
     yield None
 
 
+def outlines(shingles: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """A short bit string per set; each shingle flips one of its bits.
+
+    It has at least one bit a shingle, a power of two and 64 or more. Shingles
+    that two sets share flip the same bits, so the outlines differ in no more
+    bits than the sets in shingles. Halves laid over each other (exclusive or)
+    are the outline of half the length.
+    """
+    widths = np.maximum(64, 1 << np.ceil(np.log2(np.maximum(sizes, 1))).astype(np.int64))
+    ends = np.cumsum(widths)
+    own = np.repeat(np.arange(len(sizes)), sizes)
+    at = (shingles & (widths[own] - 1).astype(np.uint64)).astype(np.int64) + (ends - widths)[own]
+    odd = np.bincount(at, minlength=int(ends[-1]) if len(ends) else 0) & 1
+    edges = np.concatenate([[0], ends // 8]).astype(np.int32)
+    bits = np.packbits(odd.astype(np.uint8), bitorder="little")
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(edges), pa.py_buffer(bits)])
+
+
+def may_have_link(blocks: np.ndarray, sizes: np.ndarray, bits: list[bytes]) -> np.ndarray:
+    """Whether each row's outline leaves room for a link to another row of its block.
+
+    Rows come in order of block and size. No link is ruled out: two sets that
+    overlap enough differ in few shingles, and their outlines in no more bits.
+    """
+    words = np.frombuffer(b"".join(bits), np.uint64)
+    widths = np.array([len(b) // 8 for b in bits], np.int64)
+    starts = np.cumsum(widths) - widths
+    found = np.zeros(len(sizes), bool)
+    left, step = np.arange(len(sizes)), 0
+    while len(left):
+        # each row meets the next larger ones until they are too large for it
+        step += 1
+        left = left[left + step < len(sizes)]
+        right = left + step
+        left = left[(blocks[left] == blocks[right]) & (100 * sizes[left] >= LEAST_PERCENT * sizes[right])]
+        unsure = left[~(found[left] & found[left + step])]
+        for width in np.unique(widths[unsure]):
+            a = unsure[widths[unsure] == width]
+            b = a + step
+            place = np.arange(width)
+            other = words[starts[b][:, None] + place]
+            wider = widths[b] > width
+            other[wider] ^= words[starts[b[wider]][:, None] + width + place]
+            differ = np.bitwise_count(words[starts[a][:, None] + place] ^ other).sum(axis=1, dtype=np.int64)
+            near = (100 + LEAST_PERCENT) * differ <= (100 - LEAST_PERCENT) * (sizes[a] + sizes[b])
+            found[a[near]] = found[b[near]] = True
+    return found
+
+
+def _rule_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of rows (block, doc, n_shingles, outline) in order of block and size, the doc and block of those that may have a link."""
+    for rows in _whole_blocks(batches):
+        blocks = rows["block"].to_numpy()
+        found = may_have_link(blocks, rows["n_shingles"].to_numpy(), rows["outline"].to_pylist())
+        yield pa.RecordBatch.from_arrays([pa.array(rows["doc"].to_numpy()[found]), pa.array(blocks[found])], names=["doc", "block"])
+
+
 def summaries(rows: DataFrame) -> DataFrame:
-    """Per row of ``rows`` (doc, body): doc, n_shingles and two hashes of its whole set."""
+    """Per row of ``rows`` (doc, body): doc, n_shingles, two hashes of its whole set and its outline."""
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -194,9 +258,12 @@ def summaries(rows: DataFrame) -> DataFrame:
                     total = np.concatenate([np.zeros(1, np.uint64), total])
                     hashes.append(pa.array((total[ends] - total[ends - sizes]).view(np.int64)))
                 own = batch.column(0).slice(block.start, len(sizes))
-                yield pa.RecordBatch.from_arrays([own, pa.array(sizes, pa.int64()), *hashes], names=["doc", "n_shingles", "set1", "set2"])
+                yield pa.RecordBatch.from_arrays(
+                    [own, pa.array(sizes, pa.int64()), *hashes, outlines(shingles, sizes)],
+                    names=["doc", "n_shingles", "set1", "set2", "outline"],
+                )
 
-    return rows.mapInArrow(summarize, "doc long, n_shingles long, set1 long, set2 long")
+    return rows.mapInArrow(summarize, "doc long, n_shingles long, set1 long, set2 long, outline binary")
 
 
 def with_first_holder(found: DataFrame) -> DataFrame:
@@ -212,6 +279,16 @@ def with_first_holder(found: DataFrame) -> DataFrame:
     return joined.select("doc", F.when(F.col("first") < F.col("doc"), F.col("first")).alias("first"))
 
 
+def likely_among(rows: DataFrame, wanted: DataFrame, bits: int) -> DataFrame:
+    """All of ``rows`` whose doc ``wanted`` has, and few others, told by 2**``bits`` marks (15 or more) that go to the rows."""
+    slot = F.pmod(F.xxhash64("doc"), F.lit(1 << bits)) + 1
+    bit = F.bitmap_bit_position(slot)
+    marks = wanted.groupBy(F.bitmap_bucket_number(slot).alias("_part")).agg(F.bitmap_construct_agg(bit).alias("_marks"))
+    octet = F.conv(F.hex(F.substring("_marks", F.shiftright(bit, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    joined = rows.withColumn("_part", F.bitmap_bucket_number(slot)).join(F.broadcast(marks), "_part")
+    return joined.where(F.getbit(octet, (bit % 8).cast("int")) == 1).select(rows.columns)
+
+
 def near_duplicate_groups(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row of ``docs``: id_col (integer), n_shingles and component_id, the smallest id that links lead to.
 
@@ -229,7 +306,8 @@ def near_duplicate_groups(docs: DataFrame, *, id_col: str = "doc_id", text_col:
     holders_of_sets = with_first_holder(found)
     copies = holders_of_sets.where("first IS NOT NULL").select(F.col("first").alias("a"), F.col("doc").alias("b"))
     only_copies = holders_of_sets.groupBy("doc").agg(F.count("*").alias("_n"), F.count("first").alias("_copies")).where("_n = _copies")
-    bits = min(24, max(16, found.count().bit_length() + 2))
+    magnitude = found.count().bit_length()
+    bits = min(24, max(16, magnitude + 2))
     frequency = spark.sparkContext.broadcast(shingle_frequencies(bodies, bits))
 
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -243,7 +321,7 @@ def near_duplicate_groups(docs: DataFrame, *, id_col: str = "doc_id", text_col:
                 order = order[np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes) < looked_at[row]]
                 row = row[order]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(shingles[order].view(np.int64)), pa.array(docs[block][row]), pa.array(sizes[row], pa.int32())],
+                    [pa.array(repeats.short(shingles[order]).view(np.int64)), pa.array(docs[block][row]), pa.array(sizes[row], pa.int32())],
                     names=["shingle", "doc", "size"],
                 )
 
@@ -272,11 +350,23 @@ def near_duplicate_groups(docs: DataFrame, *, id_col: str = "doc_id", text_col:
         .groupBy("doc")
         .agg(F.collect_list(F.xxhash64("block", F.least("_own", "_other"), F.greatest("_own", "_other"))).alias("blocks"))
     )
+    # most documents that meet are far from linked: outlines show it, and only the texts of the others have to move
+    tiles = (
+        tiles.join(found.select("doc", "n_shingles", "outline"), "doc")
+        .select(F.explode("blocks").alias("block"), "doc", "n_shingles", "outline")
+        .repartition("block")
+        .sortWithinPartitions("block", "n_shingles")
+        .mapInArrow(_rule_out, "doc long, block long")
+        .groupBy("doc")
+        .agg(F.collect_set("block").alias("blocks"))
+    )
 
-    # a written table's size is known, so while it is small it goes to the texts and not they to it
+    # a written table's size is known, so while it is small it goes to the texts and not they to it;
+    # once it is large, texts without a possible partner still stay where they are
     with written_out(tiles) as tiles:
         links = (
-            bodies.join(tiles, "doc")
+            likely_among(bodies, tiles, min(27, max(16, magnitude + 3)))
+            .join(tiles, "doc")
             .select(F.explode("blocks").alias("block"), "doc", "body")
             .repartition("block")
             .sortWithinPartitions("block", "doc")

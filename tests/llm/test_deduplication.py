@@ -9,7 +9,7 @@ import pytest
 
 from ledgerline.llm import repeats
 from ledgerline.llm.components import connected_components
-from ledgerline.llm.ngram_join import near_duplicate_groups
+from ledgerline.llm.ngram_join import likely_among, may_have_link, near_duplicate_groups, outlines
 from ledgerline.llm.passage_dedup import remove_repeated_passages
 from ledgerline.llm.substring_dedup import remove_repeated_substrings
 from ledgerline.llm.suffix_arrays import suffix_array
@@ -91,6 +91,33 @@ def test_copies_link_through_every_text_of_an_id(spark):
     assert sorted((r.doc_id, r.component_id) for r in found) == [(1, 1), (2, 1), (2, 1), (3, 1), (4, 4), (5, 5), (6, 1), (6, 1)]
 
 
+def test_outlines_rule_out_distant_sets_and_no_links():
+    rng = np.random.default_rng(3)
+    groups = []
+    for size in (1, 4, 30, 60, 64, 65, 130, 520, 1000):
+        one, other = rng.integers(0, 1 << 63, (2, size), dtype=np.uint64)
+        just_linked = [one[: -(-size * 4 // 5)], one]
+        half_shared = [other, np.concatenate([other[: size // 2], one[size // 2 :]])]
+        groups += [(just_linked, True), (half_shared, size < 30), ([one], False)]
+    sets = [s for group, _ in groups for s in group]
+    blocks = np.repeat(np.arange(len(groups)), [len(group) for group, _ in groups])
+    sizes = np.array([len(s) for s in sets])
+    found = may_have_link(blocks, sizes, outlines(np.concatenate(sets), sizes).to_pylist())
+    for block, near in zip(blocks, found):
+        # small sets that are not linked may pass
+        assert near == groups[block][1] or len(groups[block][0][0]) < 30 and block % 3 == 1
+
+
+def test_only_texts_with_a_possible_partner_move(spark):
+    rows = spark.range(20_000).selectExpr("id - 10000 AS doc", "CAST(id AS string) AS body")
+    left = likely_among(rows, rows.where("doc % 50 = 0"), 18)
+    assert left.columns == ["doc", "body"]
+    docs = {r["doc"] for r in left.collect()}
+    assert docs >= set(range(-10_000, 10_000, 50))
+    assert len(docs) < 800
+    assert likely_among(rows, rows.where("doc > 10000"), 18).count() == 0
+
+
 @pytest.mark.parametrize("operator", [remove_repeated_passages, remove_repeated_substrings, near_duplicate_groups])
 def test_no_rows_give_no_rows(spark, operator):
     assert operator(spark.createDataFrame([], SCHEMA)).count() == 0
